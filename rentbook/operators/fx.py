@@ -1,19 +1,24 @@
 """Currency conversion with the fallback chains the metric jobs use.
 
-Rates are keyed by (currency, month). For an amount at a month the chain is:
+Rates are keyed by (currency, month). For an amount at a month the chains are:
   currency_first   own currency at the month, own currency's newest rate,
                    market currency at the month, market currency's newest, 1
   country_only     market currency at the month, its newest, 1
   country_strict   market currency at the month, its newest, else NULL
 "Newest" is the rate of the latest month on file for that currency, not an
-as-of rate. The rate table holds one row per currency and month, so it is
-bounded by (currencies x months) and is broadcast after a size check; every
-lookup is then a map-side hash join with no shuffle of the facts.
+as-of rate.
+
+The rate table is folded into one row per currency holding a month -> rate
+map and the newest rate, and into one row per market holding its currency's
+map. Both are bounded by the number of currencies and markets (they do not
+grow with the deals), so they are broadcast after a row-count check, and a
+conversion is two map-side hash joins plus a map lookup, with no shuffle of
+the facts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentbook.operators.joins import broadcast_checked
@@ -31,37 +36,53 @@ def monthly_rates(fx_rates: DataFrame) -> DataFrame:
             .groupBy("currency_code", "month_start").agg(F.max("rate").alias("rate")))
 
 
-def newest_rates(rates: DataFrame) -> DataFrame:
-    """(currency_code, newest_rate): rate of the latest month per currency."""
+def currency_lookup(rates: DataFrame) -> DataFrame:
+    """One row per currency: ``rates`` (month start -> rate) and ``newest``."""
     return rates.groupBy("currency_code").agg(
-        F.max_by("rate", "month_start").alias("newest_rate"))
-
-
-def with_fx(df: DataFrame, rates: DataFrame, countries: DataFrame, currency_col: str,
-            country_col: str, date_col: str, max_rows: int, prefix: str = "rate") -> DataFrame:
-    """Add ``{prefix}_currency_first``, ``{prefix}_country_only`` and
-    ``{prefix}_country_strict`` for the month of ``date_col``."""
-    r = broadcast_checked(rates, max_rows)
-    n = broadcast_checked(newest_rates(rates), max_rows)
-    ctry = broadcast_checked(countries.select(F.col("country").alias("_fx_country"),
-                                              F.col("currency_code").alias("_fx_ccy"))
-                             .dropDuplicates(["_fx_country"]), max_rows)
-    out = (df.withColumn("_fx_m", F.trunc(F.col(date_col), "MM"))
-           .join(ctry, F.col(country_col) == F.col("_fx_country"), "left")
-           .join(r.select(F.col("currency_code").alias("_o_c"), F.col("month_start").alias("_o_m"),
-                          F.col("rate").alias("_own_m")),
-                 (F.col(currency_col) == F.col("_o_c")) & (F.col("_fx_m") == F.col("_o_m")), "left")
-           .join(n.select(F.col("currency_code").alias("_on_c"), F.col("newest_rate").alias("_own_n")),
-                 F.col(currency_col) == F.col("_on_c"), "left")
-           .join(r.select(F.col("currency_code").alias("_c_c"), F.col("month_start").alias("_c_m"),
-                          F.col("rate").alias("_ctry_m")),
-                 (F.col("_fx_ccy") == F.col("_c_c")) & (F.col("_fx_m") == F.col("_c_m")), "left")
-           .join(n.select(F.col("currency_code").alias("_cn_c"), F.col("newest_rate").alias("_ctry_n")),
-                 F.col("_fx_ccy") == F.col("_cn_c"), "left"))
-    one = F.lit(1.0)
-    out = (out.withColumn(f"{prefix}_currency_first",
-                          F.coalesce("_own_m", "_own_n", "_ctry_m", "_ctry_n", one))
-           .withColumn(f"{prefix}_country_only", F.coalesce("_ctry_m", "_ctry_n", one))
-           .withColumn(f"{prefix}_country_strict", F.coalesce("_ctry_m", "_ctry_n")))
-    return out.drop("_fx_m", "_fx_country", "_fx_ccy", "_o_c", "_o_m", "_own_m", "_on_c", "_own_n",
-                    "_c_c", "_c_m", "_ctry_m", "_cn_c", "_ctry_n")
+        F.map_from_entries(F.collect_list(F.struct("month_start", "rate"))).alias("rates"),
+        F.max_by("rate", "month_start").alias("newest"))
+
+
+def market_lookup(countries: DataFrame, currencies: DataFrame) -> DataFrame:
+    """One row per market: its currency's month map and newest rate (NULL when none)."""
+    c = countries.select("country", "currency_code").dropDuplicates(["country"])
+    return (c.join(currencies, "currency_code", "left")
+            .select("country", F.col("rates").alias("m_rates"), F.col("newest").alias("m_newest")))
+
+
+class FxTables:
+    """The two broadcast lookups of one run."""
+
+    def __init__(self, fx_rates: DataFrame, countries: DataFrame, max_rows: int):
+        cur = currency_lookup(monthly_rates(fx_rates))
+        self.currencies = broadcast_checked(
+            cur.select(F.col("currency_code").alias("_fx_cc"), F.col("rates").alias("o_rates"),
+                       F.col("newest").alias("o_newest")), max_rows)
+        self.markets = broadcast_checked(
+            market_lookup(countries, cur).withColumnRenamed("country", "_fx_ct"), max_rows)
+
+
+def with_rates(df: DataFrame, fx: FxTables, currency_col: str | None, country_col: str,
+               date_col, policies: dict[str, str]) -> DataFrame:
+    """Add one rate column per entry of ``policies`` (output name -> policy), looked
+    up at the month of ``date_col``. ``currency_col`` is needed by currency_first."""
+    month = F.trunc(date_col if isinstance(date_col, Column) else F.col(date_col), "MM")
+    out = df.join(fx.markets, F.col(country_col) == F.col("_fx_ct"), "left")
+    need_own = "currency_first" in policies.values()
+    if need_own:
+        out = out.join(fx.currencies, F.col(currency_col) == F.col("_fx_cc"), "left")
+    m_at = F.try_element_at(F.col("m_rates"), month)
+    country = F.coalesce(m_at, F.col("m_newest"))
+    cols = {}
+    for name, policy in policies.items():
+        if policy == "currency_first":
+            own = F.coalesce(F.try_element_at(F.col("o_rates"), month), F.col("o_newest"))
+            cols[name] = F.coalesce(own, country, F.lit(1.0))
+        elif policy == "country_only":
+            cols[name] = F.coalesce(country, F.lit(1.0))
+        elif policy == "country_strict":
+            cols[name] = country
+        else:
+            raise ValueError(f"unknown rate policy {policy!r}")
+    drop = ["_fx_ct", "m_rates", "m_newest"] + (["_fx_cc", "o_rates", "o_newest"] if need_own else [])
+    return out.withColumns(cols).drop(*drop)

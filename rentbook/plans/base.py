@@ -33,6 +33,12 @@ class Inputs:
             self._memo[key] = build()
         return self._memo[key]
 
+    def small(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A dimension broadcast only when its row count is under the configured
+        bound (counted once per run); larger ones are left to a shuffle join."""
+        from rentbook.operators.joins import broadcast_checked
+        return self.memo(f"small:{key}", lambda: broadcast_checked(build(), self.cfg.broadcast_max_rows))
+
 
 def inputs(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> Inputs:
     cfg = cfg or DEFAULT

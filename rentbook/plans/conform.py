@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rentbook.config import Config
 from rentbook.functions.columns import (blank, contains_any, is_delivery, is_true, is_won,
                                         month_end, not_true)
-from rentbook.operators.fx import monthly_rates, with_fx
+from rentbook.operators.fx import FxTables, with_rates
 from rentbook.operators.joins import broadcast_checked
 from rentbook.operators.temporal import expand_active, expand_from
 from rentbook.plans.base import inputs
@@ -32,9 +32,23 @@ def in_markets(df: DataFrame, col: str, mk: DataFrame, max_rows: int) -> DataFra
                    F.col(col) == F.col("_mk"), "left_semi")
 
 
-def fx_rates_monthly(spark, base_dir, cfg=None) -> DataFrame:
+def fx_tables(spark, base_dir, cfg=None) -> FxTables:
+    """The broadcast currency and market rate lookups of this run."""
     inp = inputs(spark, base_dir, cfg)
-    return inp.memo("fx_monthly", lambda: monthly_rates(inp.table("fx_rates")))
+    key = "fx_tables"
+    if key not in inp._memo:
+        inp._memo[key] = FxTables(inp.table("fx_rates"), inp.table("countries"), inp.cfg.broadcast_max_rows)
+    return inp._memo[key]
+
+
+ALL_POLICIES = {"rate_currency_first": "currency_first", "rate_country_only": "country_only",
+                "rate_country_strict": "country_strict"}
+
+
+def rates_at(spark, base_dir, cfg, df: DataFrame, date_col, policies: dict[str, str],
+             currency_col: str = "currency_code", country_col: str = "country") -> DataFrame:
+    """``df`` with rate columns looked up at the month of ``date_col``."""
+    return with_rates(df, fx_tables(spark, base_dir, cfg), currency_col, country_col, date_col, policies)
 
 
 def site_types(spark, base_dir, cfg=None) -> DataFrame:
@@ -73,9 +87,8 @@ def kitchen_universe(spark: SparkSession, base_dir: str, cfg: Config | None = No
 def deals_with_rates(spark, base_dir, cfg=None) -> DataFrame:
     """All deals with the three win-month rate policies attached."""
     inp = inputs(spark, base_dir, cfg)
-    return inp.memo("deals_rates", lambda: with_fx(
-        inp.table("deals"), fx_rates_monthly(spark, base_dir, cfg), inp.table("countries"),
-        "currency_code", "country", "won_date", inp.cfg.broadcast_max_rows))
+    return inp.memo("deals_rates", lambda: rates_at(spark, base_dir, cfg, inp.table("deals"),
+                                                    "won_date", ALL_POLICIES))
 
 
 def fx_convert(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
@@ -279,7 +292,7 @@ REPLAY_CHURN_DATE_SQL = with_sql(MONTHS_CTE, """ch AS (
   SELECT deal_id, min(change_date) AS first_date FROM ch GROUP BY 1)""", """pairs AS (
   SELECT f.deal_id, m.month_end FROM firsts f JOIN months m ON last_day(f.first_date) <= m.month_end)""") + """
 SELECT p.deal_id, p.month_end,
-  CAST(try_strptime(arg_max(c.new_value, (c.changed_at, c.change_id)), '%Y-%m-%d') AS DATE) AS known_churn_date
+  CAST(try_strptime(arg_max_null(c.new_value, (c.changed_at, c.change_id)), '%Y-%m-%d') AS DATE) AS known_churn_date
 FROM pairs p JOIN ch c ON c.deal_id = p.deal_id AND c.change_date <= p.month_end
 GROUP BY p.deal_id, p.month_end"""
 
