@@ -53,3 +53,16 @@ def prev_month_end(col: str = "month_end") -> Column:
 
 def in_range(col: str, cfg: Config) -> Column:
     return F.col(col).between(F.lit(cfg.spine_start), F.lit(cfg.spine_end))
+
+
+def full_join(a: DataFrame, b: DataFrame, keys=("month_end", "country")) -> DataFrame:
+    """Full outer join on keys that may be NULL (a NULL market matches itself)."""
+    ra = a.select(*[F.col(k).alias(f"_l_{k}") for k in keys], *[c for c in a.columns if c not in keys])
+    rb = b.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in b.columns if c not in keys])
+    cond = None
+    for k in keys:
+        e = F.col(f"_l_{k}").eqNullSafe(F.col(f"_r_{k}"))
+        cond = e if cond is None else cond & e
+    j = ra.join(rb, cond, "full")
+    rest = [c for c in j.columns if not c.startswith("_l_") and not c.startswith("_r_")]
+    return j.select(*[F.coalesce(f"_l_{k}", f"_r_{k}").alias(k) for k in keys], *rest)

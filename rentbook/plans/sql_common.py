@@ -53,8 +53,7 @@ ku AS (
     AND NOT coalesce(k.is_retired, false)
     AND k.country IN (SELECT country FROM countries))"""
 
-DEAL_BASE_CTE = FX_CTE + ",\n" + UNIVERSE_CTE + """,
-db AS (
+DB_ONLY = """db AS (
   SELECT d.*, coalesce(lower(trim(d.stage)) = 'closed won', false) AS won,
          coalesce(CAST(d.monthly_fee AS DOUBLE), 0) * """ + rate_cf("x") + """ AS lf_usd,
          last_day(d.won_date) AS win_month, last_day(d.access_date) AS access_month,
@@ -63,11 +62,13 @@ db AS (
   WHERE (d.product IS NULL OR d.product = 'Delivery')
     AND d.kitchen_id IN (SELECT kitchen_id FROM ku WHERE NOT is_bp))"""
 
+DEAL_BASE_CTE = FX_CTE + ",\n" + UNIVERSE_CTE + ",\n" + DB_ONLY
+
 # Occupied book: one kept deal per (month end, unit) among won Delivery deals with
 # access <= m < churn; all deals without a unit share one unit.
-BOOK_CTE = FX_CTE + ",\n" + MONTHS_CTE + """,
-bk_d AS (
-  SELECT d.*, coalesce(CAST(d.monthly_fee AS DOUBLE), 0) * """ + rate_cf("x") + """ AS lf_usd
+BOOK_ONLY = """bk_d AS (
+  SELECT d.*, coalesce(CAST(d.monthly_fee AS DOUBLE), 0) * """ + rate_cf("x") + """ AS lf_usd,
+         """ + rate_cf("x") + """ AS rate
   FROM deals d""" + rates_join("x", "d.currency_code", "d.country", "d.won_date") + """
   WHERE (d.product IS NULL OR d.product = 'Delivery')
     AND coalesce(lower(trim(d.stage)) = 'closed won', false) AND d.access_date IS NOT NULL),
@@ -79,6 +80,57 @@ bk_c AS (
    AND (d.churn_date IS NULL OR d.churn_date > m.month_end)),
 book AS (SELECT * EXCLUDE (rn) FROM bk_c WHERE rn = 1)"""
 
+BOOK_CTE = FX_CTE + ",\n" + MONTHS_CTE + ",\n" + BOOK_ONLY
+
+TOTAL_SQL = "CASE WHEN grouping(country) = 1 THEN 'TOTAL' ELSE country END AS country"
+
+# Book of the previous month end, keyed by the following month.
+PRIOR_BOOK_CTE = """pb AS (
+  SELECT last_day(month_end + INTERVAL 1 MONTH) AS month_end, """ + TOTAL_SQL + """,
+    sum(lf_usd) AS pbook, count(*) AS pocc
+  FROM book GROUP BY GROUPING SETS ((month_end, country), (month_end)))"""
+
 
 def with_sql(*ctes: str) -> str:
-    return "WITH " + ",\n".join(ctes) + "\n"
+    """WITH clause of the given CTE texts; a text repeated inside a bundle appears once."""
+    parts, seen = [], set()
+    for c in ctes:
+        for piece in _split(c):
+            if piece not in seen:
+                seen.add(piece)
+                parts.append(piece)
+    return "WITH " + ",\n".join(parts) + "\n"
+
+
+def _split(bundle: str) -> list[str]:
+    """Top-level CTE definitions of a bundle (split at commas outside parentheses)."""
+    out, depth, start = [], 0, 0
+    for i, ch in enumerate(bundle):
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            out.append(bundle[start:i].strip())
+            start = i + 1
+    out.append(bundle[start:].strip())
+    return [p for p in out if p]
+
+
+def as_cte(name: str, sql: str) -> str:
+    """Turn a full ``WITH ... SELECT ...`` statement into CTE text ending in
+    ``name AS (SELECT ...)``, so one query's SQL can feed another's."""
+    s = sql.strip()
+    if not s.startswith("WITH "):
+        return f"{name} AS ({s})"
+    body = s[5:]
+    depth, cut = 0, -1
+    for i, ch in enumerate(body):
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        elif depth == 0 and body.startswith("\nSELECT ", i):
+            cut = i
+    head, sel = body[:cut], body[cut + 1:]
+    return head.rstrip().rstrip(",") + ",\n" + f"{name} AS ({sel})"
