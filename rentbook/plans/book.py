@@ -249,16 +249,16 @@ GROSS_RR_SQL = with_sql(BOOK_CTE) + f"""
 SELECT month_end, {TOTAL_SQL}, sum(lf_usd) AS gross_rr_usd, count(*) AS occupants
 FROM book GROUP BY GROUPING SETS ((month_end, country), (month_end))"""
 
-NET_RR_SQL = with_sql(BOOK_CTE, """s AS (
+NET_RR_SQL = with_sql(BOOK_CTE, """sch AS (
   SELECT deal_id, last_day(start_date) AS m, sum(CAST(net_fee AS DOUBLE)) AS f
-  FROM revenue_schedule WHERE is_deleted = false AND net_fee IS NOT NULL GROUP BY 1, 2)""", """r AS (
+  FROM revenue_schedule WHERE is_deleted = false AND net_fee IS NOT NULL GROUP BY 1, 2)""", """nrr AS (
   SELECT b.month_end, b.country, b.lf_usd,
-    coalesce(s.f, CAST(b.discounted_fee AS DOUBLE), CAST(b.monthly_fee AS DOUBLE), 0) * b.rate AS after,
+    coalesce(sch.f, CAST(b.discounted_fee AS DOUBLE), CAST(b.monthly_fee AS DOUBLE), 0) * b.rate AS after,
     coalesce(CAST(b.discounted_fee AS DOUBLE), CAST(b.monthly_fee AS DOUBLE), 0) * b.rate AS dsc
-  FROM book b LEFT JOIN s ON s.deal_id = b.deal_id AND s.m = b.month_end)""") + f"""
+  FROM book b LEFT JOIN sch ON sch.deal_id = b.deal_id AND sch.m = b.month_end)""") + f"""
 SELECT month_end, {TOTAL_SQL}, sum(lf_usd) AS gross_rr_usd, sum(after) AS rr_after_mko_mfo_usd,
   sum(dsc) AS discounted_rr_usd, (sum(lf_usd) - sum(dsc)) / nullif(sum(lf_usd), 0) AS rr_discount_pct
-FROM r GROUP BY GROUPING SETS ((month_end, country), (month_end))"""
+FROM nrr GROUP BY GROUPING SETS ((month_end, country), (month_end))"""
 
 REVENUE_CHURN_RATE_SQL = with_sql(DEAL_BASE_CTE, BOOK_CTE, PRIOR_BOOK_CTE, f"""fl AS (
   SELECT churn_month AS month_end, {TOTAL_SQL}, sum(lf_usd) AS xrrl_usd FROM (

@@ -472,7 +472,7 @@ FROM si FULL JOIN un ON si.month_end = un.month_end AND si.country IS NOT DISTIN
 
 
 LIVE_SOLD_RATES_SQL = with_sql(as_cte("dc", DECLARED_CAPACITY_SQL), as_cte("h", LIVE_STATUS_HISTORY_SQL),
-                               as_cte("v", VACANT_APPROVED_HISTORY_SQL), as_cte("sn", LIVE_STATUS_SNAPSHOT_SQL), """r AS (
+                               as_cte("v", VACANT_APPROVED_HISTORY_SQL), as_cte("sn", LIVE_STATUS_SNAPSHOT_SQL), """lsr AS (
   SELECT dc.month_end, dc.country, dc.total_kitchens_tkn,
     CASE WHEN dc.month_end < DATE '2026-11-01' AND h.contracted_k IS NOT NULL THEN h.contracted_k - h.accessed_k
          ELSE coalesce(sn.snap_sold, 0) END AS s,
@@ -489,4 +489,4 @@ SELECT month_end, country, s AS live_sold_k, o AS live_occupied_k, c AS live_chu
   CAST(s + o + c AS DOUBLE) / nullif(total_kitchens_tkn, 0) AS live_sold_rate,
   CAST(s + o + c + v AS DOUBLE) / nullif(total_kitchens_tkn, 0) AS live_sold_rate_approved,
   CAST(s + o + v AS DOUBLE) / nullif(total_kitchens_tkn, 0) AS live_true_sold_rate
-FROM r"""
+FROM lsr"""
