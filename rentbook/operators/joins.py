@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 
 def broadcast_checked(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast hint only when the frame is proven small (one count); otherwise
-    the frame is returned as is and the planner picks a shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    the frame is returned as is and the planner picks a shuffle join.
+
+    A small frame is cached by the same count, so the jobs of one run reuse it
+    instead of re-deriving it; it is recomputed from its lineage if lost."""
+    small = df.cache()
+    if small.count() <= max_rows:
+        return F.broadcast(small)
+    small.unpersist()
+    return df
 
 
 def dense_grid(markets: DataFrame, market_col: str, start: date, end: date,
