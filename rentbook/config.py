@@ -44,6 +44,8 @@ class Config:
     min_implied_base: float = 1000.0
     # Rows above which a dimension is not broadcast by hint.
     broadcast_max_rows: int = 2_000_000
+    # Independent table builds (bridge families) submitted as concurrent Spark jobs.
+    parallel_jobs: int = 8
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property
