@@ -40,6 +40,30 @@ class Inputs:
         return self.memo(f"small:{key}", lambda: broadcast_checked(build(), self.cfg.broadcast_max_rows))
 
 
+def memoized(fn):
+    """Memoize a job's lazy DataFrame per run (session, folder, configuration),
+    so jobs that build on each other share one logical plan and the Python-side
+    plan construction happens once. Only plans are kept, not data."""
+    import functools
+
+    @functools.wraps(fn)
+    def wrapper(spark, base_dir, cfg=None):
+        inp = inputs(spark, base_dir, cfg)
+        return inp.memo(f"job:{fn.__module__}.{fn.__name__}", lambda: fn(spark, base_dir, cfg))
+    return wrapper
+
+
+def reset(spark: SparkSession | None = None) -> None:
+    """Forget the memoized plans of every run (and release cached lookups), so
+    the next call builds everything afresh."""
+    for inp in list(_RUNS.values()):
+        if spark is None or inp.spark is spark:
+            for key, df in inp._memo.items():
+                if key.startswith("small:") and hasattr(df, "unpersist"):
+                    df.unpersist()
+    _RUNS.clear()
+
+
 def inputs(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> Inputs:
     cfg = cfg or DEFAULT
     key = (base_dir, cfg)

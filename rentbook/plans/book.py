@@ -20,7 +20,7 @@ from rentbook.functions.columns import (SEGMENTS, is_delivery, is_true, is_won,
                                         whole_months)
 from rentbook.operators.temporal import expand_active
 from rentbook.operators.totals import with_total
-from rentbook.plans.base import inputs
+from rentbook.plans.base import inputs, memoized
 from rentbook.plans.common import by_market, cfg_of, full_join
 from rentbook.plans.conform import deal_base_wide, deals_with_rates, kitchen_universe, site_types
 from rentbook.plans.flows import access_rr_flows
@@ -30,6 +30,7 @@ BOOK_FIELDS = ("deal_id", "country", "closer", "closer_id", "lf_usd", "rate", "m
                "discounted_fee", "term_months", "account_type", "is_cpu_hybrid")
 
 
+@memoized
 def occupied_book(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """(month_end, kitchen_id, access_date, won_date, deal fields...) of the kept occupant."""
     inp = inputs(spark, base_dir, cfg)
@@ -48,6 +49,7 @@ def occupied_book(spark: SparkSession, base_dir: str, cfg: Config | None = None)
     return inp.memo("occupied_book", build)
 
 
+@memoized
 def gross_rr(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Monthly licence-fee book in USD of occupied units at each month end, one
     occupant per unit, per market and in total."""
@@ -56,6 +58,7 @@ def gross_rr(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> D
                      [F.sum("lf_usd").alias("gross_rr_usd"), F.count("*").alias("occupants")], c)
 
 
+@memoized
 def schedule_fees(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """(deal_id, month_end, sched_fee): undeleted net schedule fees summed per
     deal and calendar month, before any join (every line counts)."""
@@ -66,6 +69,7 @@ def schedule_fees(spark: SparkSession, base_dir: str, cfg: Config | None = None)
             .agg(F.sum(F.col("net_fee").cast("double")).alias("sched_fee")))
 
 
+@memoized
 def net_rr(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """The occupied book re-priced at net schedule fees and at policy-discounted
     fees, with the discount share."""
@@ -82,6 +86,7 @@ def net_rr(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> Dat
                         ratio(F.col("gross_rr_usd") - F.col("discounted_rr_usd"), "gross_rr_usd"))
 
 
+@memoized
 def prior_book(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """(month_end, country, prior_book_usd, prior_occupants): the book of the
     previous month end, keyed by the following month."""
@@ -90,6 +95,7 @@ def prior_book(spark: SparkSession, base_dir: str, cfg: Config | None = None) ->
                     F.col("gross_rr_usd").alias("prior_book_usd"), F.col("occupants").alias("prior_occupants"))
 
 
+@memoized
 def revenue_churn_rate(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Lost move-in revenue of a month over the market's book at the previous month end."""
     f = access_rr_flows(spark, base_dir, cfg).select("month_end", "country", "xrrl_usd")
@@ -98,6 +104,7 @@ def revenue_churn_rate(spark: SparkSession, base_dir: str, cfg: Config | None =
                     ratio("xrrl_usd", "prior_book_usd").alias("xrrl_pct"))
 
 
+@memoized
 def renewals(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Renewal wins: count, renewed fee in USD, and renewed fee over the previous month's book."""
     c = cfg_of(spark, base_dir, cfg)
@@ -109,6 +116,7 @@ def renewals(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> D
     return j.select("month_end", "country", "renewal_cws", "rrr_usd", ratio("rrr_usd", "prior_book_usd").alias("rrr"))
 
 
+@memoized
 def outstanding_contract_value(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """At each month start: remaining contract value of the occupants of the
     previous month end, its fee-weighted remaining term, and the share of
@@ -133,6 +141,7 @@ def outstanding_contract_value(spark: SparkSession, base_dir: str, cfg: Config |
                     ratio("n_missing", "n").alias("pct_occupants_missing_rev"))
 
 
+@memoized
 def revenue_age(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Fee-weighted tenure in whole months of the occupied book at each month end
     and of the move-in revenue lost in each month."""
@@ -151,6 +160,7 @@ def revenue_age(spark: SparkSession, base_dir: str, cfg: Config | None = None) -
                     ratio("wb", "wlb").alias("rrl_age_months"))
 
 
+@memoized
 def segment_mix(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Customer segment and central/hybrid shares of new wins, of occupants and of the book."""
     c = cfg_of(spark, base_dir, cfg)
@@ -180,6 +190,7 @@ def segment_mix(spark: SparkSession, base_dir: str, cfg: Config | None = None) -
     return j.select(*out)
 
 
+@memoized
 def churn_breakdown(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Churn rates over the prior month's occupants with and without transfers,
     pre-access and not-yet-live churns, premature share by fee, and transfers."""
@@ -215,6 +226,7 @@ def churn_breakdown(spark: SparkSession, base_dir: str, cfg: Config | None = Non
 RETENTION_HORIZONS = (3, 6, 12, 18, 24)
 
 
+@memoized
 def cohort_retention(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Share of each win-month and move-in-month cohort's licence fee still active
     3, 6, 12, 18 and 24 months later and to date; NULL until a horizon is reached."""

@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rentbook.config import Config
 from rentbook.functions.columns import is_false, is_won, norm, not_true, ratio
@@ -117,6 +118,27 @@ def _freeze_all(families: dict[str, DataFrame], workers: int) -> dict[str, DataF
         return {name: fut.result() for name, fut in futures.items()}
 
 
+def _assemble(grid: DataFrame, families: dict[str, DataFrame], keys: list[str]) -> DataFrame:
+    """Family columns (renamed ``family__column``, as double) placed on the grid's keys.
+
+    Each family is unpivoted to narrow (keys, column, value) rows, the narrow
+    frames are stacked with one union and pivoted back with the explicit column
+    list in one aggregation, then joined to the grid once. This keeps the plan
+    small, instead of chaining one join per family."""
+    names, parts = [], []
+    for name, df in families.items():
+        cols = [f.name for f in df.schema.fields if f.name not in keys
+                and isinstance(f.dataType, (T.NumericType, T.BooleanType))]
+        names += [f"{name}__{c}" for c in cols]
+        wide = df.select(*keys, *[F.col(c).cast("double").alias(f"{name}__{c}") for c in cols])
+        parts.append(wide.unpivot(keys, [f"{name}__{c}" for c in cols], "_col", "_val"))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.union(p)
+    folded = stacked.groupBy(*keys).pivot("_col", names).agg(F.max("_val"))
+    return grid.join(folded, keys, "left")
+
+
 class _Shared:
     """Persist the large shared inputs of one bridge build, release them after."""
 
@@ -242,10 +264,7 @@ def country_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = None
             "rc": book.revenue_churn_rate(spark, base_dir, cfg),
         }
         fam = _freeze_all(fam, c.parallel_jobs)
-    g = market_grid(spark, base_dir, c)
-    for name, df in fam.items():
-        cols = [x for x in df.columns if x not in k]
-        g = g.join(df.select(*k, *[F.col(x).alias(f"{name}__{x}") for x in cols]), k, "left")
+    g = _assemble(market_grid(spark, base_dir, c), fam, k)
 
     def f(name, col):
         return F.col(f"{name}__{col}")
@@ -442,9 +461,7 @@ def facility_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = Non
          .withColumn("month_end", F.last_day("ms")).drop("ms"))
     g = g.join(acc, F.col("facility_id") == F.col("_a"), "left")
     k = ["month_end", "facility_id"]
-    for name in ("fl", "st", "ns", "lv"):
-        df = fam[name]
-        g = g.join(df.select(*k, *[F.col(x).alias(f"{name}__{x}") for x in df.columns if x not in k]), k, "left")
+    g = _assemble(g, {name: fam[name] for name in ("fl", "st", "ns", "lv")}, k)
     pb = fam["pb"].select(F.col("month_end").alias("_pm"), F.col("country").alias("_pc"), "prior_book_usd")
     g = g.join(pb, (F.col("month_end") == F.col("_pm")) & (F.col("country") == F.col("_pc")), "left")
     # Keep sites with any activity or capacity in the month.

@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from rentbook.config import Config
 from rentbook.functions.columns import blank, is_won, norm, not_true, ratio
 from rentbook.operators.temporal import expand_active, expand_from
-from rentbook.plans.base import inputs
+from rentbook.plans.base import inputs, memoized
 from rentbook.plans.common import by_market, cfg_of, full_join
 from rentbook.plans.conform import (deal_base_wide, field_changes, in_markets, kitchen_universe, markets,
                                     open_approvals, replay_churn_date, site_types)
 from rentbook.plans.sql_common import DB_ONLY, FX_CTE, MONTHS_CTE, TOTAL_SQL, UNIVERSE_CTE, as_cte, with_sql
 
 
+@memoized
 def declared_capacity(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Declared unit capacity (TKN) of live, undeleted site accounts per market
     and month end; a partial go-live counts as live."""
@@ -97,6 +98,7 @@ def with_net_sold(grid: DataFrame, deals: DataFrame, win_cond, cfg: Config) -> D
     return u.filter(F.col("_g")).drop("_g", "_w", "_c")
 
 
+@memoized
 def status_occupancy(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Units existing at each month end and how many count as occupied by current
     status or by a signed deal awaiting move-in."""
@@ -107,6 +109,7 @@ def status_occupancy(spark: SparkSession, base_dir: str, cfg: Config | None = No
     return g.withColumn("occupancy", ratio("occupied_kitchens", "total_kitchens"))
 
 
+@memoized
 def space_metrics(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Floor-area stocks (total, occupied, sold status, net sold) and flows (won,
     churned, approved) per market and month."""
@@ -141,6 +144,7 @@ def space_metrics(spark: SparkSession, base_dir: str, cfg: Config | None = None)
     return j.select("month_end", "country", *[F.col(x).cast("long").alias(x) for x in cols])
 
 
+@memoized
 def net_sold_rate(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Per site and month end: units net sold, alone and with vacant units awaiting
     move-in, over the site's capacity (declared, else its unit count)."""
@@ -160,6 +164,7 @@ def net_sold_rate(spark: SparkSession, base_dir: str, cfg: Config | None = None)
                     ratio("net_sold_approved_inc", cap).alias("net_sold_approved_rate"))
 
 
+@memoized
 def non_live_sold_rate(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Sold share of units at sites not yet live at each month end, with and
     without currently approved deals; every deal on the unit counts."""
@@ -192,6 +197,7 @@ def live_units(spark, base_dir, cfg=None) -> DataFrame:
                     .filter(F.col("site_go_live").isNotNull()))
 
 
+@memoized
 def live_status_snapshot(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Units at sites live by each month end, counted by today's status, and
     vacant units inside an open approval at that month end."""
@@ -237,6 +243,7 @@ def contract_unit_months(spark, base_dir, cfg=None) -> DataFrame:
     return inp.memo("contract_unit_months", build)
 
 
+@memoized
 def live_status_history(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Units under contract at live sites at each month end, how many had moved
     in, and how many had a churn date known then that lies after it."""
@@ -246,6 +253,7 @@ def live_status_history(spark: SparkSession, base_dir: str, cfg: Config | None =
                       F.count_if("churning").alias("churning_k")], c)
 
 
+@memoized
 def vacant_approved_history(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Units at live sites inside an open approval at each month end that are
     not under contract then."""
@@ -259,6 +267,7 @@ def vacant_approved_history(spark: SparkSession, base_dir: str, cfg: Config | No
     return by_market(oa.select("month_end", "country"), [F.count("*").alias("vacant_appr_k")], c)
 
 
+@memoized
 def live_sold_rates(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Sold, occupied, churning and vacant-approved units at live sites (history
     in closed months, today's status otherwise) as rates of declared capacity."""
@@ -285,6 +294,7 @@ def live_sold_rates(spark: SparkSession, base_dir: str, cfg: Config | None = Non
                     ratio(S + O + V, "total_kitchens_tkn").alias("live_true_sold_rate"))
 
 
+@memoized
 def footprint(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Site counts (live or not), and net-sold units and rates at live sites and
     at all sites, with vacant units awaiting move-in, per market and month."""

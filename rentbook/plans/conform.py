@@ -13,12 +13,13 @@ from rentbook.functions.columns import (blank, contains_any, is_delivery, is_tru
 from rentbook.operators.fx import FxTables, with_rates
 from rentbook.operators.joins import broadcast_checked
 from rentbook.operators.temporal import expand_active, expand_from
-from rentbook.plans.base import inputs
+from rentbook.plans.base import inputs, memoized
 from rentbook.plans.sql_common import (DEAL_BASE_CTE, FX_CTE, MONTHS_CTE, UNIVERSE_CTE,
                                        rate_cf, rate_co, rate_cs, rates_join, with_sql)
 from rentbook.sources.tables import utc_date
 
 
+@memoized
 def markets(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Distinct market names (countries.country)."""
     inp = inputs(spark, base_dir, cfg)
@@ -66,6 +67,7 @@ def site_types(spark, base_dir, cfg=None) -> DataFrame:
     return inp.memo("site_types", build)
 
 
+@memoized
 def kitchen_universe(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Units counted by the metrics: name starts with 'K' after trimming, a non-blank
     status, a known site, not retired (NULL counts as not retired), and a known
@@ -91,6 +93,7 @@ def deals_with_rates(spark, base_dir, cfg=None) -> DataFrame:
                                                     "won_date", ALL_POLICIES))
 
 
+@memoized
 def fx_convert(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """USD rate of each deal at its win month under the three fallback policies."""
     return deals_with_rates(spark, base_dir, cfg).select(
@@ -117,6 +120,7 @@ def deal_base_wide(spark, base_dir, cfg=None, include_bp: bool = False) -> DataF
     return inp.memo(f"deal_base_wide:{include_bp}", build)
 
 
+@memoized
 def deal_base(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """The common input of the market metrics: conformed Delivery deals on counted
     non-bespoke units with their licence fee in USD at the win month."""
@@ -143,6 +147,7 @@ def flag_columns(cfg: Config) -> dict:
     }
 
 
+@memoized
 def deal_flags(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Named yes/no properties of each deal; never NULL."""
     inp = inputs(spark, base_dir, cfg)
@@ -153,6 +158,7 @@ def live_condition(start, inactive, m):
     return F.coalesce((start <= m) & (inactive.isNull() | (inactive > m)), F.lit(False))
 
 
+@memoized
 def facility_live(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Liveness of each site account at each month end, by full go-live and counting
     a partial go-live (the earlier of the two dates)."""
@@ -193,6 +199,7 @@ def replay_field(spark, base_dir, cfg, field: str, parse) -> DataFrame:
     return ex.select("deal_id", "month_end", parse(F.col("new_value")).alias("value"))
 
 
+@memoized
 def replay_churn_date(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """The churn date of each deal as known at each month end, from the change log."""
     inp = inputs(spark, base_dir, cfg)
@@ -201,6 +208,7 @@ def replay_churn_date(spark: SparkSession, base_dir: str, cfg: Config | None = N
         .withColumnRenamed("value", "known_churn_date"))
 
 
+@memoized
 def fee_at_event(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Fee valid on each deal's access and churn dates: the covering fee range
     (both ends inclusive) with the latest start."""
@@ -234,6 +242,7 @@ def open_approval_deals(spark, base_dir, cfg=None) -> DataFrame:
     return d.select("deal_id", "kitchen_id", "approved_date", exit_date.alias("exit_date"))
 
 
+@memoized
 def open_approvals(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Units inside an open approval at each month end, with the number of such deals."""
     inp = inputs(spark, base_dir, cfg)

@@ -22,7 +22,7 @@ from rentbook.config import Config
 from rentbook.functions.columns import (SEGMENTS, TERM_BUCKETS, contains_any, is_false, is_true,
                                         is_won, not_true, ratio, term_bucket)
 from rentbook.operators.temporal import expand_active
-from rentbook.plans.base import inputs
+from rentbook.plans.base import inputs, memoized
 from rentbook.plans.common import by_market, cfg_of, market_grid, on_grid
 from rentbook.plans.conform import (deal_base_wide, deals_with_rates, in_markets, markets, rates_at,
                                     site_types)
@@ -55,6 +55,7 @@ def _new_wins(b: DataFrame) -> DataFrame:
     return b.filter(F.col("won_date").isNotNull() & not_true("member_transfer") & is_false("transfer_cw"))
 
 
+@memoized
 def closed_wins(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Signed deals per market and win month, member transfers excluded."""
     c = cfg_of(spark, base_dir, cfg)
@@ -71,6 +72,7 @@ def approval_candidates(deals: DataFrame) -> DataFrame:
                         & (F.coalesce(F.col("transfer_status"), F.lit("")) != "Member Transfer"))
 
 
+@memoized
 def approved_deals(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Approved deals per market and approval month: count, inbound count and
     share, count at live sites, and contract value in USD at the approval month."""
@@ -95,6 +97,7 @@ def approved_deals(spark: SparkSession, base_dir: str, cfg: Config | None = None
                     "approved_deals_live", "approved_tcv_usd")
 
 
+@memoized
 def fresh_rr_flows(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Recurring revenue added by win month and lost by churn month (USD),
     transfers excluded."""
@@ -110,6 +113,7 @@ def fresh_rr_flows(spark: SparkSession, base_dir: str, cfg: Config | None = None
     return g.withColumn("nrra_usd", F.col("rra_usd") - F.col("rrl_usd"))
 
 
+@memoized
 def access_rr_flows(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Recurring revenue gained by move-in month and lost by churn month, net of
     pre-access churns; transfers included."""
@@ -124,6 +128,7 @@ def access_rr_flows(spark: SparkSession, base_dir: str, cfg: Config | None = Non
     return g.withColumn("nrrx_usd", F.col("xrra_usd") - F.col("xrrl_usd"))
 
 
+@memoized
 def new_occupied(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Deals moving into a unit per market and month, member transfers excluded."""
     c = cfg_of(spark, base_dir, cfg)
@@ -133,6 +138,7 @@ def new_occupied(spark: SparkSession, base_dir: str, cfg: Config | None = None)
                      [F.count("*").alias("new_occupied_k")], c)
 
 
+@memoized
 def contract_value(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Total contract value (fee x contract months, uncapped) of new wins."""
     c = cfg_of(spark, base_dir, cfg)
@@ -142,6 +148,7 @@ def contract_value(spark: SparkSession, base_dir: str, cfg: Config | None = None
                      [F.sum("tcv").alias("tcv_usd")], c)
 
 
+@memoized
 def weighted_duration(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Fee-weighted contract length of new wins; terms over the plausible maximum
     are dropped, not clipped. No total row."""
@@ -154,6 +161,7 @@ def weighted_duration(spark: SparkSession, base_dir: str, cfg: Config | None = N
                  .alias("cw_duration")))
 
 
+@memoized
 def win_mix(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Mix of new wins by contract-length bucket (count and fee share), customer
     segment and central/hybrid units."""
@@ -177,6 +185,7 @@ def win_mix(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> Da
     return g.select(*out)
 
 
+@memoized
 def churns_strict(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Churns of signed deals with no transfer status, no renewal and no virtual
     retail unit, on a dense (month x market) grid with a total over the markets."""
@@ -192,6 +201,7 @@ def churns_strict(spark: SparkSession, base_dir: str, cfg: Config | None = None)
     return on_grid(g, market_grid(spark, base_dir, c), ["churns_excl_transfers"])
 
 
+@memoized
 def approved_deals_strict(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Approval count where unknown kitchen types are dropped (plain inequality),
     zero-filled on the (month x market) grid."""
@@ -206,6 +216,7 @@ def approved_deals_strict(spark: SparkSession, base_dir: str, cfg: Config | None
     return on_grid(g, market_grid(spark, base_dir, c), ["approved_deals"])
 
 
+@memoized
 def approved_tcv_by_facility(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Contract value of approved deals per site and approval month, at the
     market currency's rate of the approval month."""
@@ -221,6 +232,7 @@ def approved_tcv_by_facility(spark: SparkSession, base_dir: str, cfg: Config | N
             .agg(F.sum(tcv).alias("approved_tcv_usd")))
 
 
+@memoized
 def cloud_retail_flows(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Wins, revenue added and lost, net and contract value of the virtual product line."""
     c = cfg_of(spark, base_dir, cfg)
@@ -242,6 +254,7 @@ def cloud_retail_flows(spark: SparkSession, base_dir: str, cfg: Config | None =
                     (F.col("cr_rra_usd") - F.col("cr_rrl_usd")).alias("cr_nrra_usd"), "cr_tcv_usd")
 
 
+@memoized
 def inbound_share(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Inbound share of new wins by count and fee, per billing country of the
     site's account and win month."""
@@ -263,6 +276,7 @@ def inbound_share(spark: SparkSession, base_dir: str, cfg: Config | None = None)
                     ratio("lf_inb", "lf_all").alias("rra_pct_inbound"))
 
 
+@memoized
 def days_to_access(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Mean days from win and from approval to move-in of new wins at sites that
     were live when the deal was won, by win month."""
@@ -284,6 +298,7 @@ def days_to_access(spark: SparkSession, base_dir: str, cfg: Config | None = None
                          F.avg("ga").alias("avg_days_approved_to_access")], c)
 
 
+@memoized
 def access_rr_from_history(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Revenue gained at move-in and lost after move-in, priced at the fee valid
     on the event date (fee history) and the market currency's rate, with deal

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rentbook.config import Config
 from rentbook.functions.columns import is_delivery, is_true, is_won, norm, not_true, ratio
 from rentbook.operators.temporal import expand_active, expand_from
-from rentbook.plans.base import inputs
+from rentbook.plans.base import inputs, memoized
 from rentbook.plans.capacity import declared_capacity, live_sold_rates, live_units, with_net_sold
 from rentbook.plans.common import by_market, cfg_of
 from rentbook.plans.conform import deal_base_wide
@@ -39,6 +39,7 @@ SERIES_METRICS = ("cws", "churns", "net_adds", "occupied_kitchens", "all_kitchen
                   "rra", "rrl", "nrra")
 
 
+@memoized
 def mart_rows(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Monthly all-team market and region rows of the feed, relabelled, every measure kept."""
     inp = inputs(spark, base_dir, cfg)
@@ -55,12 +56,14 @@ def mart_rows(spark: SparkSession, base_dir: str, cfg: Config | None = None) ->
     return m.select(*cols)
 
 
+@memoized
 def mart_slice(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Monthly all-team market and region rows of the recognized feed, renamed
     for the bridge, with revenue segments defaulted to zero."""
     return mart_rows(spark, base_dir, cfg).select("month_end", "country", *MART_SLICE_COLUMNS)
 
 
+@memoized
 def occupancy(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Recognized occupied units over declared capacity, uncapped."""
     k = ["month_end", "country"]
@@ -69,6 +72,7 @@ def occupancy(spark: SparkSession, base_dir: str, cfg: Config | None = None) ->
     return j.select(*k, ratio("occupied_kitchens", "total_kitchens_tkn").alias("occupancy"))
 
 
+@memoized
 def true_sold_rate(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Committed units at live sites (net sold, or approved and not yet won) over
     the feed's count of all units."""
@@ -89,6 +93,7 @@ def true_sold_rate(spark: SparkSession, base_dir: str, cfg: Config | None = None
     return j.select(*k, n.alias("true_sold_committed_kitchens"), ratio(n, "all_kitchens").alias("true_sold_rate"))
 
 
+@memoized
 def churns_net_of_delayed(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Recognized churns minus churns of delayed transfers, never below zero."""
     inp = inputs(spark, base_dir, cfg)
@@ -102,6 +107,7 @@ def churns_net_of_delayed(spark: SparkSession, base_dir: str, cfg: Config | None
                                    F.lit(0.0)).cast("double").alias("churns_excl_transfers"))
 
 
+@memoized
 def lag_fill(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Recognized revenue flows filled with fresh figures where the late feed is
     missing (NULL or 0): added revenue up to the current month, lost revenue in any month."""
@@ -118,6 +124,7 @@ def lag_fill(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> D
     return j.select(*k, rra.alias("rra_usd"), rrl.alias("rrl_usd"), (rra - rrl).alias("nrra_usd"))
 
 
+@memoized
 def implied_base_rates(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Per market, the revenue base implied by the feed's newest month with added
     revenue and its rate both positive; missing rates become filled flows over it."""
@@ -135,6 +142,7 @@ def implied_base_rates(spark: SparkSession, base_dir: str, cfg: Config | None =
                     F.coalesce(F.col("nrra"), rra - rrl).alias("nrra_filled"))
 
 
+@memoized
 def carry_latest(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Revenue segment shares carried from each market's newest complete month
     into non-future months where the feed has none yet."""
@@ -150,6 +158,7 @@ def carry_latest(spark: SparkSession, base_dir: str, cfg: Config | None = None)
                     carried.alias("carried"))
 
 
+@memoized
 def source_cutover(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Team size from the feed before the roster cut-over date, from the roster after."""
     c = cfg_of(spark, base_dir, cfg)
@@ -162,6 +171,7 @@ def source_cutover(spark: SparkSession, base_dir: str, cfg: Config | None = None
                     F.when(old, "mart").otherwise("roster").alias("team_source"))
 
 
+@memoized
 def team_productivity(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Wins, contract value and approvals per team member and per rep, and the
     Cloud Retail equivalents, per market and month of the feed."""
@@ -190,6 +200,7 @@ def mart_long(spark: SparkSession, base_dir: str, cfg: Config | None, metrics) -
     return mart_slice(spark, base_dir, cfg).unpivot(["month_end", "country"], list(metrics), "metric", "value")
 
 
+@memoized
 def region_value(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """The region total of each metric and month as the panel shows it: the stored
     total, else the sum of markets for additive metrics, else nothing."""
@@ -204,6 +215,7 @@ def region_value(spark: SparkSession, base_dir: str, cfg: Config | None = None)
                     .otherwise("none").alias("source"))
 
 
+@memoized
 def mask_prelaunch(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Market values where missing becomes zero, but zeros before the market's
     first month with units become blank."""
@@ -218,6 +230,7 @@ def mask_prelaunch(spark: SparkSession, base_dir: str, cfg: Config | None = None
                      F.when(pre & (v == 0), F.lit(None).cast("double")).otherwise(v).alias("shown"))
 
 
+@memoized
 def series_payload(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Per metric, the month-ordered region series and a market-to-series map.
 
@@ -242,6 +255,7 @@ def series_payload(spark: SparkSession, base_dir: str, cfg: Config | None = None
                     .alias("by_country"))
 
 
+@memoized
 def total_vs_parts(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Months where the feed's region total disagrees with the sum of its markets
     by more than 0.5 for an additive metric."""
@@ -255,6 +269,7 @@ def total_vs_parts(spark: SparkSession, base_dir: str, cfg: Config | None = None
             .select("month_end", "metric", "total", "parts_sum", "diff"))
 
 
+@memoized
 def flatline_check(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Market series whose newest non-zero closed-month values are all equal
     (rounded to 6 decimals), a sign of a frozen upstream feed."""
@@ -276,6 +291,7 @@ def flatline_check(spark: SparkSession, base_dir: str, cfg: Config | None = None
     return g.filter((F.col("n") == n) & (F.col("d") == 1)).select("country", "metric", "last_month", "value")
 
 
+@memoized
 def go_live_conflicts(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Sites whose account go-live is still in the future but which already hold
     sold, occupied or churning units."""
@@ -308,6 +324,7 @@ def report_go_live_conflicts(spark: SparkSession, base_dir: str, state_dir: str,
     return spark.read.parquet(os.path.join(state_dir, nxt))
 
 
+@memoized
 def facility_dimension_copy(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """The site dimension used by the panels: every row of the site table, unchanged."""
     return inputs(spark, base_dir, cfg).table("facilities").select(

@@ -14,7 +14,7 @@ from rentbook.config import Config
 from rentbook.functions.columns import blank, is_delivery, is_won, not_true, ratio
 from rentbook.operators.temporal import expand_from, expand_overlap
 from rentbook.operators.totals import with_total
-from rentbook.plans.base import inputs
+from rentbook.plans.base import inputs, memoized
 from rentbook.plans.book import occupied_book
 from rentbook.plans.common import by_market, cfg_of, full_join
 from rentbook.plans.conform import (deals_with_rates, flag_columns, kitchen_universe, markets, rates_at)
@@ -25,6 +25,7 @@ from rentbook.plans.sql_common import (BOOK_ONLY, FX_CTE, MONTHS_CTE, TOTAL_SQL,
 ROLE_CLASSES = ("Delivery", "Manager", "CR")
 
 
+@memoized
 def roster_headcount(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Confirmed sales headcount per market and month end; the total row also
     counts each Cloud Retail manager once."""
@@ -44,6 +45,7 @@ def roster_headcount(spark: SparkSession, base_dir: str, cfg: Config | None = No
                     (F.col("cr_aes") + F.when(F.col("_tot") == 1, F.col("_cr_mgr")).otherwise(0)).alias("cr_team_size"))
 
 
+@memoized
 def producing_reps(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Reps with a strict new-business win per market and month and the units
     they won; the total counts a rep once across markets."""
@@ -57,6 +59,7 @@ def producing_reps(spark: SparkSession, base_dir: str, cfg: Config | None = None
             .agg(F.count("*").alias("producing_aes"), F.sum("k").alias("ae_kitchens")))
 
 
+@memoized
 def rep_segment(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Tag each AE Delivery or Cloud Retail by their own wins since the segment
     date, else by their manager's team tally (reports plus the manager's own),
@@ -96,6 +99,7 @@ def write_rep_segment(spark: SparkSession, base_dir: str, path: str, cfg: Config
     rep_segment(spark, base_dir, cfg).write.mode("overwrite").parquet(path)
 
 
+@memoized
 def ramped_headcount(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Non-virtual Delivery AEs employed on any day of each month, and how many
     are past their ramp date, per market."""
@@ -115,6 +119,7 @@ def ramped_headcount(spark: SparkSession, base_dir: str, cfg: Config | None = No
     return g
 
 
+@memoized
 def fte_headcount(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Headcount weighted by days in role per month (team, AEs, SDRs) and wins per weighted AE."""
     inp = inputs(spark, base_dir, cfg)
@@ -133,6 +138,7 @@ def fte_headcount(spark: SparkSession, base_dir: str, cfg: Config | None = None)
                     ratio("cws", "ae_fte").alias("ae_cw_per_fte"))
 
 
+@memoized
 def rep_productivity_table(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """The per-salesperson monthly table: won units and contract value by closer,
     approvals by current owner, lost move-in revenue by closer, and that loss
