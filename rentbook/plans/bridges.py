@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from rentbook.config import Config
 from rentbook.functions.columns import is_false, is_won, norm, not_true, ratio
 from rentbook.plans import book, capacity, conform, flows, mart, team
-from rentbook.plans.base import inputs
+from rentbook.plans.base import inputs, memoized
 from rentbook.plans.common import market_grid
 from rentbook.session import checkpoint_dir
 
@@ -215,6 +215,7 @@ def capacity_waterfall(spark: SparkSession, base_dir: str, cfg: Config | None =
                       F.col("live_k").alias("kitchens_live"), (F.col("all_k") - F.col("live_k")).alias("kitchens_non_live"))
 
 
+@memoized
 def country_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """The monthly country metric table: 157 columns per (month, market) plus
     the total row."""
@@ -437,6 +438,7 @@ def _site_live_status(spark, base_dir, cfg) -> DataFrame:
                     z("s_v").alias("live_vacant_appr_k"))
 
 
+@memoized
 def facility_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """The monthly site metric table: 136 columns per (month, site). Loss rates
     divide a site's move-in loss by its market's book of the previous month."""
