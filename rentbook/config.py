@@ -44,6 +44,10 @@ class Config:
     min_implied_base: float = 1000.0
     # Rows above which a dimension is not broadcast by hint.
     broadcast_max_rows: int = 2_000_000
+    # Label of the all-markets region in a rebuilt recognized feed.
+    region_label: str = "All markets"
+    # Recognized revenue arrives this many months late (the current month included).
+    feed_lag_months: int = 2
     # Independent table builds (bridge families) submitted as concurrent Spark jobs.
     parallel_jobs: int = 8
     extra: dict = field(default_factory=dict, compare=False, hash=False)
