@@ -216,30 +216,51 @@ def live_status_snapshot(spark: SparkSession, base_dir: str, cfg: Config | None
 def contract_unit_months(spark, base_dir, cfg=None) -> DataFrame:
     """(kitchen_id, month_end, country, accessed, churning) for live units under a
     signed contract at m (won by m, churn after m); churning uses the churn
-    date as known at m, replayed from the change log."""
+    date as known at m, replayed from the change log.
+
+    Every condition is an interval in time, so each deal is turned into up to
+    three kinds of month ranges and expanded once: contracted [won, churn),
+    accessed [max(won, access), churn), and churning. A deal whose churn date
+    was never changed is churning from its notice date on; otherwise each
+    recorded change with value v holds from its date until the next change, and
+    the deal is churning over [max(change, won, access), min(next change,
+    churn, v)). The change log is joined to deals per deal, never per month."""
     inp = inputs(spark, base_dir, cfg)
     c = inp.cfg
 
     def build():
         d = inp.table("deals").filter(is_won("stage") & F.col("kitchen_id").isNotNull()).select(
             "deal_id", "kitchen_id", "won_date", "churn_date", "access_date", "churn_notice_date")
-        dm = expand_active(d, "won_date", "churn_date", c)
+        acc_start = F.when(F.col("access_date").isNotNull(), F.greatest("won_date", "access_date"))
+        ch = field_changes(spark, base_dir, cfg, "churn_date")
+        w = Window.partitionBy("deal_id").orderBy("change_date", "changed_at", "change_id")
+        iv = (ch.select("deal_id", "change_date", "changed_at", "change_id",
+                        F.try_to_date("new_value", "yyyy-MM-dd").alias("known"))
+              .withColumn("next_date", F.lead("change_date").over(w)))
+        changed = iv.select(F.col("deal_id").alias("_cd")).distinct()
+        plain = (d.join(changed, F.col("deal_id") == F.col("_cd"), "left_anti")
+                 .select("kitchen_id", F.when(F.col("churn_notice_date").isNotNull() & acc_start.isNotNull(),
+                                              F.greatest(acc_start, F.col("churn_notice_date"))).alias("_s"),
+                         F.col("churn_date").alias("_e"), F.lit("h").alias("kind"))
+                 .filter(F.col("_e").isNotNull()))
+        rep = (iv.filter(F.col("known").isNotNull()).join(d, "deal_id", "inner")
+               .select("kitchen_id", F.when(acc_start.isNotNull(), F.greatest(acc_start, F.col("change_date"))).alias("_s"),
+                       F.least(F.coalesce("next_date", "known"), F.coalesce("churn_date", "known"), F.col("known"))
+                       .alias("_e"), F.lit("h").alias("kind")))
+        spans = (d.select("kitchen_id", F.col("won_date").alias("_s"), F.col("churn_date").alias("_e"), F.lit("c").alias("kind"))
+                 .unionByName(d.select("kitchen_id", acc_start.alias("_s"), F.col("churn_date").alias("_e"),
+                                       F.lit("a").alias("kind")))
+                 .unionByName(plain).unionByName(rep))
+        ex = expand_active(spans, "_s", "_e", c)
         units = live_units(spark, base_dir, cfg).select(F.col("kitchen_id").alias("_uk"), "country",
                                                         "created_date", "site_go_live")
-        dm = dm.join(units, F.col("kitchen_id") == F.col("_uk"), "inner").filter(
+        ex = ex.join(units, F.col("kitchen_id") == F.col("_uk"), "inner").filter(
             (F.col("created_date") <= F.col("month_end")) & (F.col("site_go_live") <= F.col("month_end")))
-        rp = replay_churn_date(spark, base_dir, cfg).withColumnRenamed("deal_id", "_rd").withColumnRenamed(
-            "month_end", "_rm")
-        dm = dm.join(rp, (F.col("deal_id") == F.col("_rd")) & (F.col("month_end") == F.col("_rm")), "left")
-        changed = field_changes(spark, base_dir, cfg, "churn_date").select(F.col("deal_id").alias("_cd")).distinct()
-        dm = dm.join(changed, F.col("deal_id") == F.col("_cd"), "left")
-        m = F.col("month_end")
-        known = F.when(F.col("_cd").isNotNull(), F.col("known_churn_date")).otherwise(
-            F.when(F.col("churn_notice_date") <= m, F.col("churn_date")))
-        accessed = F.coalesce(F.col("access_date") <= m, F.lit(False))
-        churning = accessed & F.coalesce(known > m, F.lit(False))
-        return (dm.groupBy("kitchen_id", "month_end", "country")
-                .agg(F.bool_or(accessed).alias("accessed"), F.bool_or(churning).alias("churning")))
+        k = F.col("kind")
+        return (ex.groupBy("kitchen_id", "month_end", "country")
+                .agg(F.bool_or(k == "c").alias("_c"), F.bool_or(k == "a").alias("accessed"),
+                     F.bool_or(k == "h").alias("churning"))
+                .filter("_c").drop("_c"))
     return inp.memo("contract_unit_months", build)
 
 
