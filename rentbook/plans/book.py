@@ -22,7 +22,7 @@ from rentbook.operators.temporal import expand_active
 from rentbook.operators.totals import with_total
 from rentbook.plans.base import inputs, memoized
 from rentbook.plans.common import by_market, cfg_of, full_join
-from rentbook.plans.conform import deal_base_wide, deals_with_rates, kitchen_universe, site_types
+from rentbook.plans.conform import deal_base_wide, deals_with_rates, kitchen_universe, sites_dim
 from rentbook.plans.flows import access_rr_flows
 from rentbook.plans.sql_common import BOOK_CTE, DEAL_BASE_CTE, PRIOR_BOOK_CTE, TOTAL_SQL, with_sql
 
@@ -197,10 +197,10 @@ def churn_breakdown(spark: SparkSession, base_dir: str, cfg: Config | None = Non
     inp = inputs(spark, base_dir, cfg)
     c = inp.cfg
     b = deal_base_wide(spark, base_dir, cfg).filter(F.col("won") & F.col("churn_date").isNotNull())
-    sites = inp.small("unit_site_go_live", lambda: kitchen_universe(spark, base_dir, cfg)
-                      .select(F.col("kitchen_id").alias("_u_kid"), F.col("facility_id").alias("_u_fid"))
-                      .join(site_types(spark, base_dir, cfg).select(F.col("facility_id").alias("_u_fid"),
-                                                                    "site_go_live"), "_u_fid", "left"))
+    sites = (kitchen_universe(spark, base_dir, cfg)
+             .select(F.col("kitchen_id").alias("_u_kid"), F.col("facility_id").alias("_u_fid"))
+             .join(sites_dim(spark, base_dir, cfg).select(F.col("facility_id").alias("_u_fid"), "site_go_live"),
+                   "_u_fid", "left"))
     b = b.join(sites, F.col("kitchen_id") == F.col("_u_kid"), "left")
     premature = (F.col("access_date").isNotNull() & F.col("term_months").isNotNull()
                  & (F.col("churn_date") < F.add_months("access_date", F.col("term_months"))))

@@ -140,17 +140,24 @@ def _assemble(grid: DataFrame, families: dict[str, DataFrame], keys: list[str])
 
 
 class _Shared:
-    """Persist the large shared inputs of one bridge build, release them after."""
+    """Persist the large shared inputs of one bridge build, release them after.
 
-    def __init__(self, frames: list[DataFrame]):
-        self.frames = frames
+    ``frames`` is a list of waves; the frames of one wave do not depend on each
+    other and are filled concurrently, a wave only after the ones before it, so
+    every frame reads its inputs from the cache instead of recomputing them."""
+
+    def __init__(self, waves: list[list[DataFrame]], workers: int = 8):
+        self.waves = waves
+        self.frames = [f for w in waves for f in w]
+        self.workers = workers
 
     def __enter__(self):
+        from concurrent.futures import ThreadPoolExecutor
         for f in self.frames:
             f.persist(StorageLevel.MEMORY_AND_DISK)
-        # Fill the cache once, before concurrent jobs would each compute it.
-        for f in self.frames:
-            f.write.format("noop").mode("overwrite").save()
+        with ThreadPoolExecutor(max_workers=max(1, self.workers)) as pool:
+            for wave in self.waves:
+                list(pool.map(lambda f: f.write.format("noop").mode("overwrite").save(), wave))
         return self
 
     def __exit__(self, *exc):
@@ -223,9 +230,11 @@ def country_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = None
     c = inp.cfg
     checkpoint_dir(spark)
     k = ["month_end", "country"]
-    shared = [conform.deals_with_rates(spark, base_dir, cfg), conform.deal_base_wide(spark, base_dir, cfg),
-              book.occupied_book(spark, base_dir, cfg), capacity.unit_months(spark, base_dir, cfg)]
-    with _Shared(shared):
+    shared = [[conform.deals_with_rates(spark, base_dir, cfg), capacity.unit_months(spark, base_dir, cfg),
+               conform.open_approvals(spark, base_dir, cfg), capacity.contract_unit_months(spark, base_dir, cfg)],
+              [conform.deal_base_wide(spark, base_dir, cfg), book.occupied_book(spark, base_dir, cfg)],
+              [capacity.net_sold_unit_months(spark, base_dir, cfg)]]
+    with _Shared(shared, c.parallel_jobs):
         fam = {
             "ms": mart.mart_rows(spark, base_dir, cfg),
             "ad": flows.approved_deals(spark, base_dir, cfg),
@@ -445,10 +454,10 @@ def facility_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = Non
     inp = inputs(spark, base_dir, cfg)
     c = inp.cfg
     checkpoint_dir(spark)
-    shared = [conform.deals_with_rates(spark, base_dir, cfg),
-              conform.deal_base_wide(spark, base_dir, cfg, include_bp=True),
-              capacity.unit_months(spark, base_dir, cfg, include_bp=True)]
-    with _Shared(shared):
+    shared = [[conform.deals_with_rates(spark, base_dir, cfg), capacity.unit_months(spark, base_dir, cfg, include_bp=True),
+               conform.open_approvals(spark, base_dir, cfg), capacity.contract_unit_months(spark, base_dir, cfg)],
+              [conform.deal_base_wide(spark, base_dir, cfg, include_bp=True), book.occupied_book(spark, base_dir, cfg)]]
+    with _Shared(shared, c.parallel_jobs):
         fam = {"fl": _site_flows(spark, base_dir, cfg), "st": _site_stocks(spark, base_dir, cfg),
                "ns": capacity.net_sold_rate(spark, base_dir, cfg), "lv": _site_live_status(spark, base_dir, cfg),
                "pb": book.prior_book(spark, base_dir, cfg)}

@@ -21,8 +21,8 @@ from rentbook.functions.columns import blank, is_won, norm, not_true, ratio
 from rentbook.operators.temporal import expand_active, expand_from
 from rentbook.plans.base import inputs, memoized
 from rentbook.plans.common import by_market, cfg_of, full_join
-from rentbook.plans.conform import (deal_base_wide, field_changes, in_markets, kitchen_universe, markets,
-                                    open_approvals, replay_churn_date, site_types)
+from rentbook.plans.conform import (accounts_dim, deal_base_wide, field_changes, in_markets, kitchen_universe,
+                                    markets, open_approvals, site_types, sites_dim)
 from rentbook.plans.sql_common import DB_ONLY, FX_CTE, MONTHS_CTE, TOTAL_SQL, UNIVERSE_CTE, as_cte, with_sql
 
 
@@ -98,6 +98,15 @@ def with_net_sold(grid: DataFrame, deals: DataFrame, win_cond, cfg: Config) -> D
     return u.filter(F.col("_g")).drop("_g", "_w", "_c")
 
 
+@memoized
+def net_sold_unit_months(spark, base_dir, cfg=None) -> DataFrame:
+    """Counted non-bespoke unit-months with their net-sold flag (deal base wins
+    against churns), shared by the area and footprint stocks."""
+    inp = inputs(spark, base_dir, cfg)
+    return inp.memo("net_sold_unit_months", lambda: with_net_sold(
+        unit_months(spark, base_dir, cfg), deal_base_wide(spark, base_dir, cfg), F.col("won"), inp.cfg))
+
+
 @memoized
 def status_occupancy(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Units existing at each month end and how many count as occupied by current
@@ -115,7 +124,7 @@ def space_metrics(spark: SparkSession, base_dir: str, cfg: Config | None = None)
     churned, approved) per market and month."""
     c = cfg_of(spark, base_dir, cfg)
     base = deal_base_wide(spark, base_dir, cfg)
-    um = with_net_sold(unit_months(spark, base_dir, cfg), base, F.col("won"), c)
+    um = net_sold_unit_months(spark, base_dir, cfg)
     sq = F.col("size_sqm")
     stocks = by_market(um.select("month_end", "country", "size_sqm", F.coalesce(occupied_now(), F.lit(False)).alias("occ"),
                                  (F.col("st") == "sold").alias("sold"), "net_sold"),
@@ -155,8 +164,7 @@ def net_sold_rate(spark: SparkSession, base_dir: str, cfg: Config | None = None)
     g = (um.groupBy("month_end", "facility_id")
          .agg(F.count("*").alias("units"), F.count_if("net_sold").alias("net_sold_k"),
               F.count_if(F.col("net_sold") | awaiting_now()).alias("net_sold_approved_inc")))
-    acc = inp.small("accounts_capacity", lambda: inp.table("accounts").select(
-        F.col("facility_id").alias("_a_fid"), "declared_kitchens"))
+    acc = accounts_dim(spark, base_dir, cfg).select(F.col("facility_id").alias("_a_fid"), "declared_kitchens")
     g = g.join(acc, F.col("facility_id") == F.col("_a_fid"), "left")
     cap = F.when(F.col("declared_kitchens") > 0, F.col("declared_kitchens")).otherwise(F.col("units"))
     return g.select("month_end", "facility_id", "net_sold_k", "net_sold_approved_inc",
@@ -330,9 +338,8 @@ def footprint(spark: SparkSession, base_dir: str, cfg: Config | None = None) ->
                            F.count_if(F.col("go_live_date") <= F.col("month_end")).alias("live_facilities")], c)
     sites = sites.withColumn("non_live_facilities", F.col("all_facilities") - F.col("live_facilities"))
     base = deal_base_wide(spark, base_dir, cfg, include_bp=True)
-    go = inp.small("site_go_live", lambda: site_types(spark, base_dir, cfg).select(
-        F.col("facility_id").alias("_s_fid"), "site_go_live"))
-    um = with_net_sold(unit_months(spark, base_dir, cfg), base, F.col("won"), c)
+    go = sites_dim(spark, base_dir, cfg).select(F.col("facility_id").alias("_s_fid"), "site_go_live")
+    um = net_sold_unit_months(spark, base_dir, cfg)
     um = um.join(go, F.col("facility_id") == F.col("_s_fid"), "left")
     live = F.coalesce(F.col("site_go_live") <= F.col("month_end"), F.lit(False))
     x = um.select("month_end", "country", "net_sold", live.alias("live"),

@@ -67,6 +67,23 @@ def site_types(spark, base_dir, cfg=None) -> DataFrame:
     return inp.memo("site_types", build)
 
 
+ACCOUNT_COLUMNS = ("facility_id", "facility_name", "country", "go_live_date", "partial_go_live_date",
+                   "inactive_date", "declared_kitchens", "is_deleted", "is_facility")
+
+
+def accounts_dim(spark, base_dir, cfg=None) -> DataFrame:
+    """The site accounts the jobs look up, size-checked once per run (broadcast
+    when under the bound, else left to shuffle joins)."""
+    inp = inputs(spark, base_dir, cfg)
+    return inp.small("accounts", lambda: inp.table("accounts").select(*ACCOUNT_COLUMNS))
+
+
+def sites_dim(spark, base_dir, cfg=None) -> DataFrame:
+    """One row per site (type, go-live, name, market), size-checked once per run."""
+    inp = inputs(spark, base_dir, cfg)
+    return inp.small("sites", lambda: site_types(spark, base_dir, cfg))
+
+
 @memoized
 def kitchen_universe(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Units counted by the metrics: name starts with 'K' after trimming, a non-blank

@@ -24,8 +24,8 @@ from rentbook.functions.columns import (SEGMENTS, TERM_BUCKETS, contains_any, is
 from rentbook.operators.temporal import expand_active
 from rentbook.plans.base import inputs, memoized
 from rentbook.plans.common import by_market, cfg_of, market_grid, on_grid
-from rentbook.plans.conform import (deal_base_wide, deals_with_rates, in_markets, markets, rates_at,
-                                    site_types)
+from rentbook.plans.conform import (accounts_dim, deal_base_wide, deals_with_rates, in_markets, markets,
+                                    rates_at, sites_dim)
 from rentbook.plans.sql_common import (DEAL_BASE_CTE, FX_CTE, MONTHS_CTE, rate_cf, rate_co, rate_cs,
                                        rates_join, with_sql)
 
@@ -80,8 +80,8 @@ def approved_deals(spark: SparkSession, base_dir: str, cfg: Config | None = None
     c = inp.cfg
     d = approval_candidates(inp.table("deals")).withColumn("month_end", F.last_day("approved_date"))
     d = rates_at(spark, base_dir, cfg, d, "approved_date", {"rate": "currency_first"})
-    acc = inp.small("accounts_live", lambda: inp.table("accounts").select(
-        F.col("facility_id").alias("_a_fid"), "go_live_date", "partial_go_live_date", "inactive_date"))
+    acc = accounts_dim(spark, base_dir, cfg).select(
+        F.col("facility_id").alias("_a_fid"), "go_live_date", "partial_go_live_date", "inactive_date")
     d = d.join(acc, F.col("facility_id") == F.col("_a_fid"), "left")
     m = F.col("month_end")
     live = F.coalesce(((F.col("go_live_date") <= m) | (F.col("partial_go_live_date") <= m))
@@ -222,8 +222,8 @@ def approved_tcv_by_facility(spark: SparkSession, base_dir: str, cfg: Config | N
     market currency's rate of the approval month."""
     inp = inputs(spark, base_dir, cfg)
     d = approval_candidates(inp.table("deals"))
-    sites = inp.small("site_names", lambda: site_types(spark, base_dir, cfg).select(
-        F.col("facility_id").alias("_s_fid"), F.col("site_name").alias("facility")))
+    sites = sites_dim(spark, base_dir, cfg).select(
+        F.col("facility_id").alias("_s_fid"), F.col("site_name").alias("facility"))
     d = d.join(sites, F.col("facility_id") == F.col("_s_fid"), "inner")
     d = rates_at(spark, base_dir, cfg, d, "approved_date", {"rate": "country_only"})
     tcv = (F.coalesce(F.col("monthly_fee").cast("double"), F.lit(0.0))
@@ -264,8 +264,8 @@ def inbound_share(spark: SparkSession, base_dir: str, cfg: Config | None = None)
         is_won("stage") & F.col("won_date").isNotNull()
         & (F.col("product").isNull() | (F.col("product") == "Delivery"))
         & not_true("member_transfer") & is_false("transfer_cw"))
-    acc = inp.small("accounts_country", lambda: inp.table("accounts").select(
-        F.col("facility_id").alias("_a_fid"), F.col("country").alias("acct_country")))
+    acc = accounts_dim(spark, base_dir, cfg).select(
+        F.col("facility_id").alias("_a_fid"), F.col("country").alias("acct_country"))
     d = d.join(acc, F.col("facility_id") == F.col("_a_fid"), "inner")
     lf = F.coalesce(F.col("monthly_fee").cast("double"), F.lit(0.0)) * F.col("rate_currency_first")
     b = d.select(F.last_day("won_date").alias("month_end"), F.col("acct_country").alias("country"),
@@ -282,8 +282,7 @@ def days_to_access(spark: SparkSession, base_dir: str, cfg: Config | None = None
     were live when the deal was won, by win month."""
     inp = inputs(spark, base_dir, cfg)
     c = inp.cfg
-    sites = inp.small("site_go_live", lambda: site_types(spark, base_dir, cfg).select(
-        F.col("facility_id").alias("_s_fid"), "site_go_live"))
+    sites = sites_dim(spark, base_dir, cfg).select(F.col("facility_id").alias("_s_fid"), "site_go_live")
     d = inp.table("deals").filter(
         is_won("stage") & F.col("won_date").isNotNull() & F.col("access_date").isNotNull()
         & (F.col("product").isNull() | (F.col("product") == "Delivery"))

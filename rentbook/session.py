@@ -9,11 +9,15 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "rentbook") -> SparkSession:
-    """Session with adaptive execution, UTC timestamps and the UI off."""
+                  app_name: str = "rentbook", driver_memory: str = "8g") -> SparkSession:
+    """Session with adaptive execution, UTC timestamps and the UI off. In local
+    mode the driver JVM is the only executor, so its heap is set explicitly
+    (broadcast tables of concurrent jobs are built there)."""
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
+        if master.startswith("local"):
+            b = b.config("spark.driver.memory", driver_memory)
     b = (b.config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
