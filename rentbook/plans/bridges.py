@@ -520,6 +520,7 @@ def facility_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = Non
     return g.select(*[_typed(x, expr.get(x, F.lit(None))) for x in FACILITY_COLUMNS])
 
 
-def write_bridge(df: DataFrame, path: str) -> None:
-    """Replace a bridge table at ``path`` (full rebuild)."""
-    df.write.mode("overwrite").parquet(path)
+def write_bridge(df: DataFrame, path: str) -> str:
+    """Replace a bridge table at ``path`` (full rebuild, written as its newest version)."""
+    from rentbook.sources.tables import write_version
+    return write_version(df, path)

@@ -28,8 +28,8 @@ def facility_bridge_export(spark: SparkSession, base_dir: str, cfg: Config | Non
     if out_dir is None:
         out_dir = os.path.join(checkpoint_dir(spark), f"site-extracts-{time.time_ns()}")
     fb = bridges.facility_bridge(spark, base_dir, cfg)
-    export_extracts(fb, out_dir, "month_end", start, ["facility_name", "month_end"], by="country")
-    return spark.read.parquet(out_dir)
+    return spark.read.parquet(export_extracts(fb, out_dir, "month_end", start, ["facility_name", "month_end"],
+                                              by="country"))
 
 
 # Country-table columns refreshed by later jobs, and the job feeding each.
@@ -105,8 +105,7 @@ def refresh_chain(spark: SparkSession, base_dir: str, out_root: str, cfg: Config
             continue
         t0 = time.perf_counter()
         path = os.path.join(out_root, step)
-        replace_table(build(), path)
-        rows = spark.read.parquet(path).count()
+        rows = spark.read.parquet(replace_table(build(), path)).count()
         spark.createDataFrame([(step, rows, time.perf_counter() - t0)], "step string, rows bigint, seconds double") \
             .withColumn("finished_at", F.current_timestamp()).write.mode("append").parquet(state)
         report.append((i, step, "done", rows))

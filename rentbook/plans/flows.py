@@ -232,6 +232,13 @@ def approved_tcv_by_facility(spark: SparkSession, base_dir: str, cfg: Config | N
             .agg(F.sum(tcv).alias("approved_tcv_usd")))
 
 
+@memoized
+def write_approved_tcv_by_facility(spark: SparkSession, base_dir: str, path: str, cfg: Config | None = None) -> str:
+    """Replace the approvals-by-site table at ``path`` (written as its newest version)."""
+    from rentbook.sources.tables import write_version
+    return write_version(approved_tcv_by_facility(spark, base_dir, cfg), path)
+
+
 @memoized
 def cloud_retail_flows(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Wins, revenue added and lost, net and contract value of the virtual product line."""

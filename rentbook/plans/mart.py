@@ -333,7 +333,8 @@ def facility_dimension_copy(spark: SparkSession, base_dir: str, cfg: Config | No
 
 def write_facility_dimension(spark: SparkSession, base_dir: str, path: str, cfg: Config | None = None) -> None:
     """Replace the panel site dimension at ``path`` with a full copy."""
-    facility_dimension_copy(spark, base_dir, cfg).write.mode("overwrite").parquet(path)
+    from rentbook.sources.tables import write_version
+    write_version(facility_dimension_copy(spark, base_dir, cfg), path)
 
 
 # Reference SQL (DuckDB, views named after the input tables).

@@ -96,7 +96,8 @@ def rep_segment(spark: SparkSession, base_dir: str, cfg: Config | None = None) -
 
 def write_rep_segment(spark: SparkSession, base_dir: str, path: str, cfg: Config | None = None) -> None:
     """Replace the AE segment table at ``path``."""
-    rep_segment(spark, base_dir, cfg).write.mode("overwrite").parquet(path)
+    from rentbook.sources.tables import write_version
+    write_version(rep_segment(spark, base_dir, cfg), path)
 
 
 @memoized
@@ -184,7 +185,8 @@ def rep_productivity_table(spark: SparkSession, base_dir: str, cfg: Config | Non
 
 def write_rep_productivity_table(spark: SparkSession, base_dir: str, path: str, cfg: Config | None = None) -> None:
     """Replace the rep table at ``path`` as a whole."""
-    rep_productivity_table(spark, base_dir, cfg).write.mode("overwrite").parquet(path)
+    from rentbook.sources.tables import write_version
+    write_version(rep_productivity_table(spark, base_dir, cfg), path)
 
 
 # Reference SQL (DuckDB, views named after the input tables).

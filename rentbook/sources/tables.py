@@ -9,6 +9,7 @@ jobs reach the scan through Catalyst.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,3 +40,32 @@ def utc_date(col, spark: SparkSession):
 def month_from_text(col):
     """A month key stored as text ('YYYY-MM-01 00:00:00+00:00' or 'YYYY-MM-01')."""
     return F.try_to_date(F.substring(col, 1, 10), "yyyy-MM-dd")
+
+
+def write_version(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None) -> str:
+    """Replace the table at ``path`` by writing ``df`` as its newest version.
+
+    Each version is a new folder and its id is appended to the table's small
+    ``_versions`` log; earlier versions are never removed or overwritten, so
+    readers of the previous version are not disturbed (one writer per table).
+    Returns the folder written."""
+    version = f"{time.time_ns():020d}"
+    target = os.path.join(path, f"v{version}")
+    w = df.write.mode("errorifexists").format(fmt)
+    if fmt == "csv":
+        w = w.option("header", "true")
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.save(target)
+    df.sparkSession.createDataFrame([(version,)], "version string").write.mode("append").parquet(
+        os.path.join(path, "_versions"))
+    return target
+
+
+def read_current(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The newest version of a table written with ``write_version``."""
+    v = spark.read.parquet(os.path.join(path, "_versions")).agg(F.max("version")).first()[0]
+    r = spark.read.format(fmt)
+    if fmt == "csv":
+        r = r.option("header", "true")
+    return r.load(os.path.join(path, f"v{v}"))

@@ -37,12 +37,14 @@ def closed_wins_stream(spark: SparkSession, landing_dir: str, base_dir: str, cfg
 def run_closed_wins(spark: SparkSession, landing_dir: str, base_dir: str, out_dir: str, checkpoint_location: str,
                     cfg: Config | None = None) -> DataFrame:
     """Process every deal file that has landed (available-now trigger), write the
-    complete counts to ``out_dir`` and return them."""
+    complete counts as the newest version of ``out_dir`` and return them."""
+    from rentbook.sources.tables import read_current, write_version
+
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        write_version(batch, out_dir)
 
     q = (closed_wins_stream(spark, landing_dir, base_dir, cfg).writeStream.outputMode("complete")
          .foreachBatch(publish).option("checkpointLocation", checkpoint_location)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(out_dir)
+    return read_current(spark, out_dir)

@@ -67,4 +67,5 @@ def test_chain_resumes_after_a_stop(spark, sf0001):
     second = {r["step"]: r["status"] for r in chain.refresh_chain(spark, sf0001, root).collect()}
     assert second["site_dimension"] == "skipped" and second["country_bridge"] == "skipped"
     assert second["country_panel"] == "done"
-    assert spark.read.parquet(os.path.join(root, "site_bridge")).count() > 0
+    from rentbook.sources.tables import read_current
+    assert read_current(spark, os.path.join(root, "site_bridge")).count() > 0
