@@ -54,12 +54,14 @@ class FxTables:
     """The two broadcast lookups of one run."""
 
     def __init__(self, fx_rates: DataFrame, countries: DataFrame, max_rows: int):
+        # One row per currency (at most the rate table's rows) and one per market
+        # (at most the market table's rows): the source tables' counts bound them.
         cur = currency_lookup(monthly_rates(fx_rates))
         self.currencies = broadcast_checked(
             cur.select(F.col("currency_code").alias("_fx_cc"), F.col("rates").alias("o_rates"),
-                       F.col("newest").alias("o_newest")), max_rows)
+                       F.col("newest").alias("o_newest")), max_rows, bound_by=fx_rates)
         self.markets = broadcast_checked(
-            market_lookup(countries, cur).withColumnRenamed("country", "_fx_ct"), max_rows)
+            market_lookup(countries, cur).withColumnRenamed("country", "_fx_ct"), max_rows, bound_by=countries)
 
 
 def with_rates(df: DataFrame, fx: FxTables, currency_col: str | None, country_col: str,

@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def broadcast_checked(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint only when the frame is proven small (one count); otherwise
-    the frame is returned as is and the planner picks a shuffle join.
-
-    A small frame is cached by the same count, so the jobs of one run reuse it
-    instead of re-deriving it; it is recomputed from its lineage if lost."""
-    small = df.cache()
-    if small.count() <= max_rows:
-        return F.broadcast(small)
-    small.unpersist()
-    return df
+def broadcast_checked(df: DataFrame, max_rows: int, bound_by: DataFrame | None = None) -> DataFrame:
+    """Broadcast hint only when the frame is proven small; otherwise the frame is
+    returned as is and the planner picks a shuffle join.
+
+    The proof is a row count of ``bound_by`` when given: a source table the frame
+    cannot have more rows than (a projection or aggregation of it), whose plain
+    count Parquet answers from file footers. Without it the frame itself is
+    counted."""
+    n = (bound_by if bound_by is not None else df).count()
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def dense_grid(markets: DataFrame, market_col: str, start: date, end: date,

@@ -33,11 +33,14 @@ class Inputs:
             self._memo[key] = build()
         return self._memo[key]
 
-    def small(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def small(self, key: str, build: Callable[[], DataFrame], bound_by: str | None = None) -> DataFrame:
         """A dimension broadcast only when its row count is under the configured
-        bound (counted once per run); larger ones are left to a shuffle join."""
+        bound (checked once per run, against the source table ``bound_by`` when
+        the dimension cannot have more rows than it); larger ones are left to a
+        shuffle join."""
         from rentbook.operators.joins import broadcast_checked
-        return self.memo(f"small:{key}", lambda: broadcast_checked(build(), self.cfg.broadcast_max_rows))
+        src = self.table(bound_by) if bound_by else None
+        return self.memo(f"small:{key}", lambda: broadcast_checked(build(), self.cfg.broadcast_max_rows, src))
 
 
 def memoized(fn):

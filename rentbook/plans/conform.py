@@ -11,7 +11,6 @@ from rentbook.config import Config
 from rentbook.functions.columns import (blank, contains_any, is_delivery, is_true, is_won,
                                         month_end, not_true)
 from rentbook.operators.fx import FxTables, with_rates
-from rentbook.operators.joins import broadcast_checked
 from rentbook.operators.temporal import expand_active, expand_from
 from rentbook.plans.base import inputs, memoized
 from rentbook.plans.sql_common import (DEAL_BASE_CTE, FX_CTE, MONTHS_CTE, UNIVERSE_CTE,
@@ -21,16 +20,17 @@ from rentbook.sources.tables import utc_date
 
 @memoized
 def markets(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
-    """Distinct market names (countries.country)."""
+    """Distinct market names (countries.country), a dimension bounded by the
+    market table's row count."""
     inp = inputs(spark, base_dir, cfg)
-    return inp.memo("markets", lambda: inp.table("countries").select("country")
-                    .filter(F.col("country").isNotNull()).distinct())
+    return inp.small("markets", lambda: inp.table("countries").select("country")
+                     .filter(F.col("country").isNotNull()).distinct(), bound_by="countries")
 
 
-def in_markets(df: DataFrame, col: str, mk: DataFrame, max_rows: int) -> DataFrame:
-    """Rows whose ``col`` equals a market name exactly (semi join on a small side)."""
-    return df.join(broadcast_checked(mk.withColumnRenamed("country", "_mk"), max_rows),
-                   F.col(col) == F.col("_mk"), "left_semi")
+def in_markets(df: DataFrame, col: str, mk: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Rows whose ``col`` equals a market name exactly (semi join on the market
+    dimension, broadcast when ``markets`` proved it small)."""
+    return df.join(mk.withColumnRenamed("country", "_mk"), F.col(col) == F.col("_mk"), "left_semi")
 
 
 def fx_tables(spark, base_dir, cfg=None) -> FxTables:
@@ -75,13 +75,13 @@ def accounts_dim(spark, base_dir, cfg=None) -> DataFrame:
     """The site accounts the jobs look up, size-checked once per run (broadcast
     when under the bound, else left to shuffle joins)."""
     inp = inputs(spark, base_dir, cfg)
-    return inp.small("accounts", lambda: inp.table("accounts").select(*ACCOUNT_COLUMNS))
+    return inp.small("accounts", lambda: inp.table("accounts").select(*ACCOUNT_COLUMNS), bound_by="accounts")
 
 
 def sites_dim(spark, base_dir, cfg=None) -> DataFrame:
     """One row per site (type, go-live, name, market), size-checked once per run."""
     inp = inputs(spark, base_dir, cfg)
-    return inp.small("sites", lambda: site_types(spark, base_dir, cfg))
+    return inp.small("sites", lambda: site_types(spark, base_dir, cfg), bound_by="facilities")
 
 
 @memoized
