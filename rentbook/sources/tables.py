@@ -69,3 +69,24 @@ def read_current(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     if fmt == "csv":
         r = r.option("header", "true")
     return r.load(os.path.join(path, f"v{v}"))
+
+
+def scan_source(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None,
+                markets: list[str] | None = None, country_col: str = "country",
+                drop_deleted: bool = False) -> DataFrame:
+    """Typed, column-pruned read of one input table, restricted to ``markets``
+    when given; ``drop_deleted`` drops soft-deleted rows (used for capacity and
+    fee schedules, never for deals). The filters reach the Parquet scan."""
+    df = read_table(spark, base_dir, name)
+    if columns:
+        df = df.select(*columns)
+    if markets is not None:
+        df = df.filter(F.col(country_col).isin(*markets))
+    if drop_deleted:
+        df = df.filter(~F.coalesce(F.col("is_deleted"), F.lit(False)))
+    return df
+
+
+def append_table(df: DataFrame, path: str) -> None:
+    """Insert ``df`` into the table at ``path``, creating it on first use."""
+    df.write.mode("append").parquet(path)

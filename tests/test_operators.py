@@ -89,3 +89,25 @@ def test_patch_never_inserts_and_keeps_owned_columns(spark):
     assert (got[3]["v"], got[3]["w"]) == (33.0, 7)  # w keeps its value when the source is NULL
     with pytest.raises(ValueError):
         patch_columns(t, s.unionByName(s), ["k"], ["v"])
+
+
+def test_relational_helpers(spark):
+    from rentbook.operators.relational import (add_columns, exists_flag, last_n_per_group, merge_aliased,
+                                               ratio_to_previous, survivorship)
+    df = spark.createDataFrame([("A", 1, 10.0), ("A", 2, 20.0), ("A", 3, 0.0), ("A", 4, 5.0), ("B", 1, 4.0)],
+                               "k string, m int, v double")
+    r = {(x["k"], x["m"]): x["r"] for x in ratio_to_previous(df, "v", "v", ["k"], "m", "r").collect()}
+    assert r[("A", 1)] is None and r[("A", 2)] == 2.0 and r[("A", 4)] is None and r[("B", 1)] is None
+    top = last_n_per_group(df, ["k"], [F.col("m").desc()], 2).collect()
+    assert sorted((x["k"], x["m"]) for x in top) == [("A", 3), ("A", 4), ("B", 1)]
+    assert add_columns(df, {"k": "int", "z": "date"}).columns == ["k", "m", "v", "z"]
+    al = spark.createDataFrame([("A", "C"), ("B", "C")], "alias string, canonical string")
+    mg = merge_aliased(df.withColumn("rate", F.col("v") / 10), al, "k", [], ["v"], ["rate"]).collect()
+    assert len(mg) == 1 and mg[0]["k"] == "C" and mg[0]["v"] == 39.0 and abs(mg[0]["rate"] - 0.78) < 1e-9
+    a = spark.createDataFrame([(1, None, "x"), (2, "p", None)], "id int, a string, b string")
+    b = spark.createDataFrame([(1, "q", "y"), (3, "r", "z")], "id int, a string, b string")
+    sv = {x["id"]: x for x in survivorship([a, b], "id", ["a", "b"]).collect()}
+    assert (sv[1]["a"], sv[1]["b"], sv[1]["source"]) == ("q", "x", 0)
+    assert (sv[3]["a"], sv[3]["source"]) == ("r", 1)
+    fl = {x["id"]: x["has"] for x in exists_flag(a, b, ["id"], "has").collect()}
+    assert fl == {1: True, 2: False}
