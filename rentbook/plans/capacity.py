@@ -337,7 +337,6 @@ def footprint(spark: SparkSession, base_dir: str, cfg: Config | None = None) ->
     sites = by_market(fm, [F.count("*").alias("all_facilities"),
                            F.count_if(F.col("go_live_date") <= F.col("month_end")).alias("live_facilities")], c)
     sites = sites.withColumn("non_live_facilities", F.col("all_facilities") - F.col("live_facilities"))
-    base = deal_base_wide(spark, base_dir, cfg, include_bp=True)
     go = sites_dim(spark, base_dir, cfg).select(F.col("facility_id").alias("_s_fid"), "site_go_live")
     um = net_sold_unit_months(spark, base_dir, cfg)
     um = um.join(go, F.col("facility_id") == F.col("_s_fid"), "left")

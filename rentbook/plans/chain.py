@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from rentbook.config import Config
 from rentbook.plans import bridges, flows, mart, panels, team
-from rentbook.plans.base import inputs
 from rentbook.session import checkpoint_dir
 from rentbook.sources.extracts import export_extracts, patch_columns, replace_table
 

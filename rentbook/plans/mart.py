@@ -303,25 +303,22 @@ def go_live_conflicts(spark: SparkSession, base_dir: str, cfg: Config | None = N
     return a.join(k, "facility_id", "inner").select("facility_id", "facility_name", "go_live_date", "committed_kitchens")
 
 
-def report_go_live_conflicts(spark: SparkSession, base_dir: str, state_dir: str,
+def report_go_live_conflicts(spark: SparkSession, base_dir: str, state_path: str,
                              cfg: Config | None = None) -> DataFrame | None:
-    """Compare today's conflicts with the set kept from the previous run (under
-    ``state_dir``); keep today's set and return it when the (site, count) set
-    changed, else return None. Each run writes a new version folder, so the
-    folder being read is never overwritten."""
-    import os
+    """Compare today's conflicts with the set kept from the previous run (the
+    newest version of the table at ``state_path``); keep today's set as a new
+    version and return it when the (site, count) set changed, else None."""
+    from rentbook.sources.tables import read_current, write_version
     cur = go_live_conflicts(spark, base_dir, cfg)
     pairs = cur.select("facility_id", "committed_kitchens")
-    versions = sorted(d for d in (os.listdir(state_dir) if os.path.isdir(state_dir) else []) if d.startswith("v"))
-    changed = True
-    if versions:
-        prev = spark.read.parquet(os.path.join(state_dir, versions[-1])).select("facility_id", "committed_kitchens")
+    try:
+        prev = read_current(spark, state_path).select("facility_id", "committed_kitchens")
         changed = (pairs.exceptAll(prev).limit(1).count() + prev.exceptAll(pairs).limit(1).count()) > 0
+    except Exception:
+        changed = True
     if not changed:
         return None
-    nxt = f"v{len(versions) + 1:06d}"
-    cur.write.mode("errorifexists").parquet(os.path.join(state_dir, nxt))
-    return spark.read.parquet(os.path.join(state_dir, nxt))
+    return spark.read.parquet(write_version(cur, state_path))
 
 
 @memoized

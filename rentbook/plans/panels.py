@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentbook.config import Config
-from rentbook.functions.columns import blank, ratio
+from rentbook.functions.columns import ratio
 from rentbook.plans.base import inputs
 from rentbook.plans.bridges import country_bridge, facility_bridge
 from rentbook.plans.team import rep_productivity_table
@@ -408,7 +408,9 @@ def facility_panel(spark: SparkSession, base_dir: str, cfg: Config | None = None
     head = bridge_long(cb, SITE_METRICS + ("approved_deals",)).withColumn("facility_name", F.lit(None).cast("string"))
     rows = (head.withColumn("row_type", F.lit("headline"))
             .unionByName(fl.drop("_keep").withColumn("row_type", F.lit("site"))))
-    mw = Window.partitionBy("country")
-    first_active = F.min(F.when(F.coalesce(F.col("value"), F.lit(0.0)) != 0, F.col("month_end"))).over(mw)
-    rows = rows.withColumn("_first", first_active).filter(F.col("month_end") >= F.col("_first")).drop("_first")
+    # First active month per market: an aggregation (partial on the map side),
+    # not a window holding every site row of a market in one task.
+    first = (rows.filter(F.coalesce(F.col("value"), F.lit(0.0)) != 0).groupBy("country")
+             .agg(F.min("month_end").alias("_first")))
+    rows = rows.join(F.broadcast(first), "country", "inner").filter(F.col("month_end") >= F.col("_first")).drop("_first")
     return rows.select("country", "row_type", "facility_name", "metric", "month_end", "value")

@@ -10,8 +10,6 @@ caller of ``qa_sentinel`` (after locking, so a failing run still locks).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,10 +82,14 @@ def flatline_long(current: DataFrame, cfg: Config) -> DataFrame:
 
 
 def read_baseline(spark: SparkSession, path: str) -> DataFrame:
-    """The locked baseline, or an empty typed frame when none exists yet."""
-    if os.path.isdir(path) and any(not f.startswith((".", "_")) for f in os.listdir(path)):
-        return spark.read.schema(BASELINE_SCHEMA).parquet(path)
-    return spark.createDataFrame([], BASELINE_SCHEMA)
+    """The locked baseline, or an empty typed frame when none exists yet (read
+    through Spark, so the baseline may live on any shared storage)."""
+    try:
+        df = spark.read.schema(BASELINE_SCHEMA).parquet(path)
+        df.limit(1).count()
+        return df
+    except Exception:
+        return spark.createDataFrame([], BASELINE_SCHEMA)
 
 
 def lock_baseline(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:

@@ -16,8 +16,8 @@ from rentbook.operators.temporal import expand_from, expand_overlap
 from rentbook.operators.totals import with_total
 from rentbook.plans.base import inputs, memoized
 from rentbook.plans.book import occupied_book
-from rentbook.plans.common import by_market, cfg_of, full_join
-from rentbook.plans.conform import (deals_with_rates, flag_columns, kitchen_universe, markets, rates_at)
+from rentbook.plans.common import by_market, full_join
+from rentbook.plans.conform import deals_with_rates, flag_columns, kitchen_universe, markets
 from rentbook.plans.flows import closed_wins
 from rentbook.plans.sql_common import (BOOK_ONLY, FX_CTE, MONTHS_CTE, TOTAL_SQL, UNIVERSE_CTE, as_cte,
                                        rate_cf, rate_co, rates_join, with_sql)

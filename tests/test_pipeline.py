@@ -69,3 +69,11 @@ def test_chain_resumes_after_a_stop(spark, sf0001):
     assert second["country_panel"] == "done"
     from rentbook.sources.tables import read_current
     assert read_current(spark, os.path.join(root, "site_bridge")).count() > 0
+
+
+def test_go_live_conflicts_are_reported_only_when_the_set_changes(spark, sf0001):
+    from rentbook.plans import mart
+    state = os.path.join(tempfile.mkdtemp(prefix="rentbook-golive-"), "state")
+    first = mart.report_go_live_conflicts(spark, sf0001, state)
+    assert first is not None
+    assert mart.report_go_live_conflicts(spark, sf0001, state) is None
