@@ -239,7 +239,9 @@ def contract_unit_months(spark, base_dir, cfg=None) -> DataFrame:
     def build():
         d = inp.table("deals").filter(is_won("stage") & F.col("kitchen_id").isNotNull()).select(
             "deal_id", "kitchen_id", "won_date", "churn_date", "access_date", "churn_notice_date")
-        acc_start = F.when(F.col("access_date").isNotNull(), F.greatest("won_date", "access_date"))
+        # greatest() skips NULLs, so both dates must be present for a move-in range.
+        acc_start = F.when(F.col("access_date").isNotNull() & F.col("won_date").isNotNull(),
+                           F.greatest("won_date", "access_date"))
         ch = field_changes(spark, base_dir, cfg, "churn_date")
         w = Window.partitionBy("deal_id").orderBy("change_date", "changed_at", "change_id")
         iv = (ch.select("deal_id", "change_date", "changed_at", "change_id",
