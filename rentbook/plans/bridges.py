@@ -468,7 +468,10 @@ def facility_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = Non
                conform.open_approvals(spark, base_dir, cfg), capacity.contract_unit_months(spark, base_dir, cfg)],
               [conform.deal_base_wide(spark, base_dir, cfg, include_bp=True), book.occupied_book(spark, base_dir, cfg)]]
     with _Shared(shared, c.parallel_jobs):
-        fam = {"fl": _site_flows(spark, base_dir, cfg), "st": _site_stocks(spark, base_dir, cfg),
+        appr = (flows.approval_candidates(inp.table("deals")).filter(F.col("facility_id").isNotNull())
+                .groupBy(F.last_day("approved_date").alias("month_end"), "facility_id")
+                .agg(F.count("*").alias("approved_deals")))
+        fam = {"fl": _site_flows(spark, base_dir, cfg), "st": _site_stocks(spark, base_dir, cfg), "ap": appr,
                "ns": capacity.net_sold_rate(spark, base_dir, cfg), "lv": _site_live_status(spark, base_dir, cfg),
                "pb": book.prior_book(spark, base_dir, cfg)}
         fam = _freeze_all(fam, c.parallel_jobs)
@@ -482,7 +485,7 @@ def facility_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = Non
          .withColumn("month_end", F.last_day("ms")).drop("ms"))
     g = g.join(acc, F.col("facility_id") == F.col("_a"), "left")
     k = ["month_end", "facility_id"]
-    g = _assemble(g, {name: fam[name] for name in ("fl", "st", "ns", "lv")}, k)
+    g = _assemble(g, {name: fam[name] for name in ("fl", "st", "ns", "lv", "ap")}, k)
     pb = fam["pb"].select(F.col("month_end").alias("_pm"), F.col("country").alias("_pc"), "prior_book_usd")
     g = g.join(pb, (F.col("month_end") == F.col("_pm")) & (F.col("country") == F.col("_pc")), "left")
     # Keep sites with any activity or capacity in the month.
@@ -517,6 +520,7 @@ def facility_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = Non
         "xrra_usd": z(f("fl", "xrra_usd")), "xrrl_usd": z(f("fl", "xrrl_usd")), "nrrx_usd": z(f("fl", "nrrx_usd")),
         "new_occupied_k": z(f("fl", "new_occupied_k")),
         "churns_excl_transfers": z(f("fl", "churns_excl_transfers")),
+        "approved_deals": z(f("ap", "approved_deals")),
         "avg_days_cw_to_access": f("fl", "avg_days_cw_to_access"),
         "kitchens_all_facilities": f("st", "units"),
         "kitchens_live_facilities": F.when(F.col("go_live_date") <= m, f("st", "units")).otherwise(0),
