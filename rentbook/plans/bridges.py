@@ -471,7 +471,14 @@ def facility_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = Non
         appr = (flows.approval_candidates(inp.table("deals")).filter(F.col("facility_id").isNotNull())
                 .groupBy(F.last_day("approved_date").alias("month_end"), "facility_id")
                 .agg(F.count("*").alias("approved_deals")))
+        units = conform.kitchen_universe(spark, base_dir, cfg).select(F.col("kitchen_id").alias("_k"),
+                                                                       F.col("facility_id").alias("_f"))
+        site_book = (book.occupied_book(spark, base_dir, cfg).join(units, F.col("kitchen_id") == F.col("_k"))
+                     .groupBy(F.last_day(F.add_months("month_end", 1)).alias("month_end"),
+                              F.col("_f").alias("facility_id"))
+                     .agg(F.sum("lf_usd").alias("prior_site_book")))
         fam = {"fl": _site_flows(spark, base_dir, cfg), "st": _site_stocks(spark, base_dir, cfg), "ap": appr,
+               "sb": site_book,
                "ns": capacity.net_sold_rate(spark, base_dir, cfg), "lv": _site_live_status(spark, base_dir, cfg),
                "pb": book.prior_book(spark, base_dir, cfg)}
         fam = _freeze_all(fam, c.parallel_jobs)
@@ -485,7 +492,7 @@ def facility_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = Non
          .withColumn("month_end", F.last_day("ms")).drop("ms"))
     g = g.join(acc, F.col("facility_id") == F.col("_a"), "left")
     k = ["month_end", "facility_id"]
-    g = _assemble(g, {name: fam[name] for name in ("fl", "st", "ns", "lv", "ap")}, k)
+    g = _assemble(g, {name: fam[name] for name in ("fl", "st", "ns", "lv", "ap", "sb")}, k)
     pb = fam["pb"].select(F.col("month_end").alias("_pm"), F.col("country").alias("_pc"), "prior_book_usd")
     g = g.join(pb, (F.col("month_end") == F.col("_pm")) & (F.col("country") == F.col("_pc")), "left")
     # Keep sites with any activity or capacity in the month.
@@ -521,6 +528,10 @@ def facility_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = Non
         "new_occupied_k": z(f("fl", "new_occupied_k")),
         "churns_excl_transfers": z(f("fl", "churns_excl_transfers")),
         "approved_deals": z(f("ap", "approved_deals")),
+        # Site revenue rates over the site's own book of the previous month.
+        "rra": ratio(z(f("fl", "rra_usd")), f("sb", "prior_site_book")),
+        "rrl": ratio(z(f("fl", "rrl_usd")), f("sb", "prior_site_book")),
+        "nrra": ratio(z(f("fl", "nrra_usd")), f("sb", "prior_site_book")),
         "avg_days_cw_to_access": f("fl", "avg_days_cw_to_access"),
         "kitchens_all_facilities": f("st", "units"),
         "kitchens_live_facilities": F.when(F.col("go_live_date") <= m, f("st", "units")).otherwise(0),
