@@ -106,6 +106,18 @@ def _frozen(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _job_slots(spark: SparkSession, wanted: int) -> int:
+    """Concurrent jobs for a build: ``wanted``, fewer on a small driver heap
+    (each job may build broadcast tables in the driver), one per GiB."""
+    mem = (spark.conf.get("spark.driver.memory", None) or "1g").strip().lower()
+    scale = {"k": 1 / (1 << 20), "m": 1 / 1024, "g": 1.0, "t": 1024.0}
+    try:
+        gib = float(mem[:-1]) * scale[mem[-1]] if mem[-1] in scale else float(mem) / (1 << 30)
+    except ValueError:
+        gib = 1.0
+    return max(1, min(wanted, int(gib)))
+
+
 def _freeze_all(families: dict[str, DataFrame], workers: int) -> dict[str, DataFrame]:
     """Checkpoint independent family tables as concurrent Spark jobs.
 
@@ -234,7 +246,7 @@ def country_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = None
                conform.open_approvals(spark, base_dir, cfg), capacity.contract_unit_months(spark, base_dir, cfg)],
               [conform.deal_base_wide(spark, base_dir, cfg), book.occupied_book(spark, base_dir, cfg)],
               [capacity.net_sold_unit_months(spark, base_dir, cfg)]]
-    with _Shared(shared, c.parallel_jobs):
+    with _Shared(shared, _job_slots(spark, c.parallel_jobs)):
         fam = {
             "ms": mart.mart_rows(spark, base_dir, cfg),
             "ad": flows.approved_deals(spark, base_dir, cfg),
@@ -273,7 +285,7 @@ def country_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = None
             "nr": book.net_rr(spark, base_dir, cfg),
             "rc": book.revenue_churn_rate(spark, base_dir, cfg),
         }
-        fam = _freeze_all(fam, c.parallel_jobs)
+        fam = _freeze_all(fam, _job_slots(spark, c.parallel_jobs))
     g = _assemble(market_grid(spark, base_dir, c), fam, k)
 
     def f(name, col):
@@ -467,7 +479,7 @@ def facility_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = Non
     shared = [[conform.deals_with_rates(spark, base_dir, cfg), capacity.unit_months(spark, base_dir, cfg, include_bp=True),
                conform.open_approvals(spark, base_dir, cfg), capacity.contract_unit_months(spark, base_dir, cfg)],
               [conform.deal_base_wide(spark, base_dir, cfg, include_bp=True), book.occupied_book(spark, base_dir, cfg)]]
-    with _Shared(shared, c.parallel_jobs):
+    with _Shared(shared, _job_slots(spark, c.parallel_jobs)):
         appr = (flows.approval_candidates(inp.table("deals")).filter(F.col("facility_id").isNotNull())
                 .groupBy(F.last_day("approved_date").alias("month_end"), "facility_id")
                 .agg(F.count("*").alias("approved_deals")))
@@ -481,7 +493,7 @@ def facility_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = Non
                "sb": site_book,
                "ns": capacity.net_sold_rate(spark, base_dir, cfg), "lv": _site_live_status(spark, base_dir, cfg),
                "pb": book.prior_book(spark, base_dir, cfg)}
-        fam = _freeze_all(fam, c.parallel_jobs)
+        fam = _freeze_all(fam, _job_slots(spark, c.parallel_jobs))
     sites = conform.site_types(spark, base_dir, cfg).select(
         "facility_id", F.col("site_name").alias("facility_name"), F.col("site_country").alias("country"),
         F.col("site_type").alias("facility_type"))
