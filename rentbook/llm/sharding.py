@@ -28,11 +28,11 @@ TOGETHER = 0.01
 ID_BITS = 20
 
 
-def _weighted_sample(rows: DataFrame, n: int) -> list[int]:
-    """Keys of ``n`` rows drawn without replacement, the larger the likelier, in order."""
-    chance = (F.shiftrightunsigned(F.xxhash64("key", "doc_id", F.lit(11)), 11) + 1) / F.lit(2.0 ** 53)
-    drawn = rows.select("key", (-F.log(chance) / F.col("size")).alias("wait")).orderBy("wait", "key").limit(n)
-    return sorted(r.key for r in drawn.collect())
+def _weighted_sample(rows: DataFrame, n: int, total: int) -> list[int]:
+    """Keys of about ``n`` rows, in order; the chance grows with a row's share of ``total``."""
+    chance = F.shiftrightunsigned(F.xxhash64("key", "doc_id", F.lit(11)), 11) / F.lit(2.0 ** 53)
+    drawn = rows.where(chance < 1 - F.exp(-F.col("size") * F.lit(n / max(total, 1)))).select("key").collect()
+    return sorted(r.key for r in drawn)
 
 
 def _boundaries(sample: list[int], ranges: int) -> list[int]:
@@ -52,18 +52,19 @@ def _in_ranges(rows: DataFrame, bounds: list[int]) -> DataFrame:
 def splitters(rows: DataFrame, ranges: int) -> list[int]:
     """Boundaries that cut ``rows`` (``key``, ``size``, ``doc_id``) into at least ``ranges`` ranges."""
     whole = ~((1 << ID_BITS) - 1)  # these boundaries leave equal texts together
-    bounds = sorted({b & whole for b in _boundaries(_weighted_sample(rows, SAMPLED * ranges), ranges)})
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    bounds = sorted({b & whole for b in _boundaries(_weighted_sample(rows, SAMPLED * ranges, total), ranges)})
     for _ in range(8):
         placed = _in_ranges(rows, bounds)
         parts = placed.groupBy("range").agg(
             F.sum("size").alias("size"), F.countDistinct("key").alias("keys"), F.min("key").alias("first")).collect()
-        mean = sum(p["size"] for p in parts) / ranges
+        mean = total / ranges
         more = set()
         for p in parts:
             if p["size"] > OVERFULL * mean and p["keys"] > 1:
                 pieces = min(int(np.ceil(p["size"] / mean)), p["keys"])
                 inside = placed.where(F.col("range") == p["range"])
-                cuts = _boundaries(_weighted_sample(inside, SAMPLED * pieces), pieces)
+                cuts = _boundaries(_weighted_sample(inside, SAMPLED * pieces, p["size"]), pieces)
                 more |= {c & whole if c & whole > p["first"] else c for c in cuts}  # inside a text only if need be
         if not more - set(bounds):
             break

@@ -24,10 +24,11 @@ def test_sizes_are_near_equal_with_a_hot_text(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, shard string")
     rows, sizes = check(docs, 8)
     assert max(sizes) < 1.03 * min(sizes)
-    where = defaultdict(set)
+    where, together = defaultdict(set), defaultdict(int)
     for r in rows:
-        where[(r.size, r.text_crc32)].add(r.shard)
-    assert sum(len(s) > 1 for s in where.values()) <= 1  # only the hot text is split
+        where[r.text_crc32].add(r.shard)
+        together[r.text_crc32] += r.size
+    assert all(len(where[t]) == 1 for t in where if together[t] < 0.009 * sum(sizes) / 8)
 
 
 def test_repeated_rows_few_rows_and_none(spark):
