@@ -1,13 +1,17 @@
-"""Shared, memoized inputs of one run.
+"""Inputs that the jobs of one run share.
 
-``inputs(spark, base_dir, cfg)`` returns the same object for the same session,
-folder and configuration, so jobs that build on each other (the deal base, the
-occupied book, the month spine) reuse one logical plan instead of re-deriving
-it. Nothing is cached in memory unless a job asks for it.
+A run is one call of a job from outside. While it lasts, ``inputs(spark, base_dir,
+cfg)`` returns the same object for the same session, folder and configuration, so
+jobs that build on each other (the deal base, the occupied book, the month spine)
+reuse one logical plan. When the call returns, the plans are forgotten: the next
+call lists the tables' files anew and sees current data.
 """
 
 from __future__ import annotations
 
+import functools
+from contextlib import contextmanager
+from threading import Lock
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +20,23 @@ from rentbook.config import DEFAULT, Config
 from rentbook.sources.tables import read_table
 
 _RUNS: dict = {}
+_LOCK = Lock()
+_open_calls = 0
+
+
+@contextmanager
+def _call():
+    """Keeps the plans of a run until its outermost call returns."""
+    global _open_calls
+    with _LOCK:
+        _open_calls += 1
+    try:
+        yield
+    finally:
+        with _LOCK:
+            _open_calls -= 1
+            if not _open_calls:
+                _RUNS.clear()
 
 
 class Inputs:
@@ -43,28 +64,23 @@ class Inputs:
         return self.memo(f"small:{key}", lambda: broadcast_checked(build(), self.cfg.broadcast_max_rows, src))
 
 
-def memoized(fn):
-    """Memoize a job's lazy DataFrame per run (session, folder, configuration),
-    so jobs that build on each other share one logical plan and the Python-side
-    plan construction happens once. Only plans are kept, not data."""
-    import functools
-
+def one_run(fn):
+    """Lets all jobs that ``fn`` calls share their plans."""
     @functools.wraps(fn)
-    def wrapper(spark, base_dir, cfg=None):
-        inp = inputs(spark, base_dir, cfg)
-        return inp.memo(f"job:{fn.__module__}.{fn.__name__}", lambda: fn(spark, base_dir, cfg))
+    def wrapper(*args, **kwargs):
+        with _call():
+            return fn(*args, **kwargs)
     return wrapper
 
 
-def reset(spark: SparkSession | None = None) -> None:
-    """Forget the memoized plans of every run (and release cached lookups), so
-    the next call builds everything afresh."""
-    for inp in list(_RUNS.values()):
-        if spark is None or inp.spark is spark:
-            for key, df in inp._memo.items():
-                if key.startswith("small:") and hasattr(df, "unpersist"):
-                    df.unpersist()
-    _RUNS.clear()
+def memoized(fn):
+    """Builds a job's lazy DataFrame once per run, however many jobs build on it."""
+    @functools.wraps(fn)
+    def wrapper(spark, base_dir, cfg=None):
+        with _call():
+            inp = inputs(spark, base_dir, cfg)
+            return inp.memo(f"job:{fn.__module__}.{fn.__name__}", lambda: fn(spark, base_dir, cfg))
+    return wrapper
 
 
 def inputs(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> Inputs:
@@ -73,5 +89,6 @@ def inputs(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> Inp
     hit = _RUNS.get(key)
     if hit is None or hit.spark is not spark:
         hit = Inputs(spark, base_dir, cfg)
-        _RUNS[key] = hit
+        if _open_calls:
+            _RUNS[key] = hit
     return hit

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from rentbook.config import Config
 from rentbook.functions.columns import is_false, is_won, norm, not_true, ratio
 from rentbook.plans import book, capacity, conform, flows, mart, team
-from rentbook.plans.base import inputs, memoized
+from rentbook.plans.base import inputs, memoized, one_run
 from rentbook.plans.common import market_grid
 from rentbook.session import checkpoint_dir
 
@@ -203,6 +203,7 @@ def _waterfall(spark, base_dir, cfg=None) -> DataFrame:
                         F.col("kitchens_all_facilities") - F.col("kitchens_live_facilities"))
 
 
+@one_run
 def capacity_waterfall(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Unit capacity split into live and not-yet-live sites per market and per
     site, falling back to the recognized unit count where the universe has none;

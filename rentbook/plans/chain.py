@@ -15,10 +15,13 @@ from pyspark.sql import types as T
 
 from rentbook.config import Config
 from rentbook.plans import bridges, flows, mart, panels, team
+from rentbook.plans.base import one_run
 from rentbook.session import checkpoint_dir
 from rentbook.sources.extracts import export_extracts, patch_columns, replace_table
+from rentbook.sources.tables import read_if_written
 
 
+@one_run
 def facility_bridge_export(spark: SparkSession, base_dir: str, cfg: Config | None = None,
                            out_dir: str | None = None, start: date = date(2024, 1, 1)) -> DataFrame:
     """Write the site table from ``start`` on as one extract per market, sorted
@@ -37,6 +40,7 @@ PATCHED_COLUMNS = ("churns_excl_transfers", "approved_deals", "xrra_usd", "ae_de
 PROTECTED_COLUMNS = ("cws", "rra_usd", "rrl_usd", "gross_rr_usd")
 
 
+@one_run
 def patch_source(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """One row per (month, market) of the refreshed metrics: strict churns,
     strict approvals, move-in revenue priced from fee history, producing-rep
@@ -52,6 +56,7 @@ def patch_source(spark: SparkSession, base_dir: str, cfg: Config | None = None)
                       .alias("ae_cw_prod_trial"))
 
 
+@one_run
 def bridge_patch_merge(spark: SparkSession, base_dir: str, cfg: Config | None = None,
                        target: DataFrame | None = None) -> DataFrame:
     """The country table with the refreshed columns patched in by key: no row is
@@ -81,12 +86,11 @@ def _chain_steps(spark, base_dir, cfg):
 def finished_steps(spark: SparkSession, out_root: str) -> DataFrame:
     """The steps a chain run under ``out_root`` has finished (empty when none)."""
     state = os.path.join(out_root, "_chain_state")
-    try:
-        return spark.read.schema(STATE_SCHEMA).parquet(state)
-    except Exception:
-        return spark.createDataFrame([], STATE_SCHEMA)
+    found = read_if_written(lambda: spark.read.schema(STATE_SCHEMA).parquet(state))
+    return spark.createDataFrame([], STATE_SCHEMA) if found is None else found
 
 
+@one_run
 def refresh_chain(spark: SparkSession, base_dir: str, out_root: str, cfg: Config | None = None,
                   stop_after: str | None = None) -> DataFrame:
     """Rebuild the published tables in order (site copy, country table, site
@@ -113,6 +117,7 @@ def refresh_chain(spark: SparkSession, base_dir: str, out_root: str, cfg: Config
     return spark.createDataFrame(report, "step_order int, step string, status string, rows bigint")
 
 
+@one_run
 def run_refresh_chain(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """The chain into a new folder under the session's checkpoint folder, run
     in two parts (stopped after the site table, then resumed)."""

@@ -22,7 +22,7 @@ from rentbook.config import Config
 from rentbook.functions.columns import (SEGMENTS, TERM_BUCKETS, contains_any, is_false, is_true,
                                         is_won, not_true, ratio, term_bucket)
 from rentbook.operators.temporal import expand_active
-from rentbook.plans.base import inputs, memoized
+from rentbook.plans.base import inputs, memoized, one_run
 from rentbook.plans.common import by_market, cfg_of, market_grid, on_grid
 from rentbook.plans.conform import (accounts_dim, deal_base_wide, deals_with_rates, in_markets, markets,
                                     rates_at, sites_dim)
@@ -232,7 +232,6 @@ def approved_tcv_by_facility(spark: SparkSession, base_dir: str, cfg: Config | N
             .agg(F.sum(tcv).alias("approved_tcv_usd")))
 
 
-@memoized
 def write_approved_tcv_by_facility(spark: SparkSession, base_dir: str, path: str, cfg: Config | None = None) -> str:
     """Replace the approvals-by-site table at ``path`` (written as its newest version)."""
     from rentbook.sources.tables import write_version
@@ -339,6 +338,7 @@ def access_rr_from_history(spark: SparkSession, base_dir: str, cfg: Config | Non
     return g.withColumn("nrrx_usd", F.col("rrx_usd") - F.col("rrl_pa_usd"))
 
 
+@one_run
 def prefix_segment_monthly(spark: SparkSession, base_dir: str, cfg: Config | None = None,
                            prefix: str = "S") -> DataFrame:
     """Monthly wins, occupants and churns (distinct units) of the unit line whose

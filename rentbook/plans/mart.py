@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rentbook.config import Config
 from rentbook.functions.columns import is_delivery, is_true, is_won, norm, not_true, ratio
 from rentbook.operators.temporal import expand_active, expand_from
-from rentbook.plans.base import inputs, memoized
+from rentbook.plans.base import inputs, memoized, one_run
 from rentbook.plans.capacity import declared_capacity, live_sold_rates, live_units, with_net_sold
 from rentbook.plans.common import by_market, cfg_of
 from rentbook.plans.conform import deal_base_wide
@@ -195,6 +195,7 @@ def team_productivity(spark: SparkSession, base_dir: str, cfg: Config | None = N
                     ratio(crt, "CT").alias("cr_team_tcv_productivity"))
 
 
+@one_run
 def mart_long(spark: SparkSession, base_dir: str, cfg: Config | None, metrics) -> DataFrame:
     """(month_end, country, metric, value) of the feed slice; NULL values kept."""
     return mart_slice(spark, base_dir, cfg).unpivot(["month_end", "country"], list(metrics), "metric", "value")
@@ -303,20 +304,17 @@ def go_live_conflicts(spark: SparkSession, base_dir: str, cfg: Config | None = N
     return a.join(k, "facility_id", "inner").select("facility_id", "facility_name", "go_live_date", "committed_kitchens")
 
 
+@one_run
 def report_go_live_conflicts(spark: SparkSession, base_dir: str, state_path: str,
                              cfg: Config | None = None) -> DataFrame | None:
     """Compare today's conflicts with the set kept from the previous run (the
     newest version of the table at ``state_path``); keep today's set as a new
     version and return it when the (site, count) set changed, else None."""
-    from rentbook.sources.tables import read_current, write_version
+    from rentbook.sources.tables import read_current, read_if_written, write_version
     cur = go_live_conflicts(spark, base_dir, cfg)
     pairs = cur.select("facility_id", "committed_kitchens")
-    try:
-        prev = read_current(spark, state_path).select("facility_id", "committed_kitchens")
-        changed = (pairs.exceptAll(prev).limit(1).count() + prev.exceptAll(pairs).limit(1).count()) > 0
-    except Exception:
-        changed = True
-    if not changed:
+    prev = read_if_written(lambda: read_current(spark, state_path).select("facility_id", "committed_kitchens"))
+    if prev is not None and pairs.exceptAll(prev).isEmpty() and prev.exceptAll(pairs).isEmpty():
         return None
     return spark.read.parquet(write_version(cur, state_path))
 
@@ -328,6 +326,7 @@ def facility_dimension_copy(spark: SparkSession, base_dir: str, cfg: Config | No
         "facility_id", "facility_name", "country", "facility_type", "go_live_date")
 
 
+@one_run
 def write_facility_dimension(spark: SparkSession, base_dir: str, path: str, cfg: Config | None = None) -> None:
     """Replace the panel site dimension at ``path`` with a full copy."""
     from rentbook.sources.tables import write_version

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rentbook.config import Config
 from rentbook.functions.columns import ratio
-from rentbook.plans.base import inputs
+from rentbook.plans.base import inputs, one_run
 from rentbook.plans.bridges import country_bridge, facility_bridge
 from rentbook.plans.team import rep_productivity_table
 
@@ -163,6 +163,7 @@ def region_values(long: DataFrame, spark: SparkSession, cfg: Config) -> DataFram
                       F.coalesce(F.col("stored"), fallback).alias("region_value"))
 
 
+@one_run
 def weighted_region_value(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Fallback region totals for the blocks whose kind asks for one: rates
     weighted by the book or by wins, ratios and area rates from summed feeders."""
@@ -203,11 +204,12 @@ def window_months(cfg: Config, start: date | None = None) -> list[date]:
     return out
 
 
+@one_run
 def reporting_window(spark: SparkSession, base_dir: str, cfg: Config | None = None,
                      start: date | None = None) -> DataFrame:
     """Months a panel shows and the scorecard months: every bridge month with
     ``in_window`` (from the start month to the current month plus three, or the
-    last four months when the bridge stops earlier), ``is_kpi`` for the newest
+    last four months when the bridge has none of these), ``is_kpi`` for the newest
     month up to the current one with wins, and ``is_prior_kpi`` for the month
     before it. The global windows run over one row per month (bounded)."""
     c = inputs(spark, base_dir, cfg).cfg
@@ -220,12 +222,13 @@ def reporting_window(spark: SparkSession, base_dir: str, cfg: Config | None = No
     t = t.withColumn("_newest", newest).withColumn("_kpi", kpi)
     in_range = F.col("month_end").between(F.lit(months[0]), F.lit(months[-1]))
     last_four = F.col("month_end") > F.last_day(F.add_months(F.col("_newest"), -4))
-    short = F.col("_newest") < F.lit(months[-1])
+    short = ~F.max(in_range).over(allw)
     return t.select("month_end", F.when(short, last_four).otherwise(in_range).alias("in_window"),
                     (F.col("month_end") == F.col("_kpi")).alias("is_kpi"),
                     (F.col("month_end") == F.last_day(F.add_months(F.col("_kpi"), -1))).alias("is_prior_kpi"))
 
 
+@one_run
 def country_panel(spark: SparkSession, base_dir: str, cfg: Config | None = None, view: str = "full",
                   start: date | None = None) -> DataFrame:
     """The report panel: ordered metric-by-market rows with months across (one
@@ -252,6 +255,7 @@ def country_panel(spark: SparkSession, base_dir: str, cfg: Config | None = None,
         "block_order", "section", "metric", "label", "country", "is_region", *keys)
 
 
+@one_run
 def ratio_breakdown(spark: SparkSession, base_dir: str, cfg: Config | None = None,
                     recompute: bool = True) -> DataFrame:
     """Each ratio block's headline with its two feeder rows per market and month,
@@ -273,6 +277,7 @@ def ratio_breakdown(spark: SparkSession, base_dir: str, cfg: Config | None = Non
     return out.withColumn("recomputed", rec if recompute else F.lit(None).cast("double"))
 
 
+@one_run
 def distribution_panel(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Market-by-bucket rows of the distribution blocks: the headline row is blank
     when missing, the bucket rows are 0 when missing."""
@@ -290,6 +295,7 @@ def distribution_panel(spark: SparkSession, base_dir: str, cfg: Config | None =
     return out
 
 
+@one_run
 def describe_metrics(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Name, definition and formula of every metric the recognized feed
     publishes with a value: guide text, else catalog text, else the panel
@@ -318,6 +324,7 @@ def _roster_names(spark, base_dir, cfg):
                     F.col("start_date"), F.col("country").alias("roster_country"))
 
 
+@one_run
 def scorecard(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Per market, the nine team KPIs of the scorecard month (newest month with
     wins) with the month before, then reps by role ranked by wins, contract
@@ -347,6 +354,7 @@ def scorecard(spark: SparkSession, base_dir: str, cfg: Config | None = None) ->
                                            | (F.col("section") == "kpi"))
 
 
+@one_run
 def rep_panel(spark: SparkSession, base_dir: str, cfg: Config | None = None, start: date | None = None) -> DataFrame:
     """Rep-by-month grid per market: roster Delivery reps plus other closers
     active in the window; roster reps are blank before their start month and
@@ -385,6 +393,7 @@ def rep_panel(spark: SparkSession, base_dir: str, cfg: Config | None = None, sta
 SITE_METRICS = ("cws", "rra_usd", "rrl_usd", "occupancy", "total_kitchens", "live_sold_rate", "xrrl_pct")
 
 
+@one_run
 def facility_panel(spark: SparkSession, base_dir: str, cfg: Config | None = None,
                    start: date | None = None) -> DataFrame:
     """One panel per market: the market headline row over its site rows, per

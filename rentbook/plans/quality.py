@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentbook.config import Config
-from rentbook.plans.base import inputs
+from rentbook.plans.base import inputs, one_run
+from rentbook.sources.tables import read_if_written
 
 # Metrics checked for drift, by kind (tolerance rule per kind).
 RATE_METRICS = ("rra", "rrl", "nrra", "occupancy", "live_sold_rate")
@@ -84,12 +85,8 @@ def flatline_long(current: DataFrame, cfg: Config) -> DataFrame:
 def read_baseline(spark: SparkSession, path: str) -> DataFrame:
     """The locked baseline, or an empty typed frame when none exists yet (read
     through Spark, so the baseline may live on any shared storage)."""
-    try:
-        df = spark.read.schema(BASELINE_SCHEMA).parquet(path)
-        df.limit(1).count()
-        return df
-    except Exception:
-        return spark.createDataFrame([], BASELINE_SCHEMA)
+    found = read_if_written(lambda: spark.read.schema(BASELINE_SCHEMA).parquet(path))
+    return spark.createDataFrame([], BASELINE_SCHEMA) if found is None else found
 
 
 def lock_baseline(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:
@@ -106,6 +103,7 @@ def lock_baseline(spark: SparkSession, current: DataFrame, path: str) -> DataFra
     return new
 
 
+@one_run
 def qa_sentinel(spark: SparkSession, base_dir: str, baseline_path: str, cfg: Config | None = None,
                 bridge: DataFrame | None = None, fail: bool = False) -> DataFrame:
     """One QA run over the country bridge: record drift and flat-line findings,

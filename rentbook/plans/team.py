@@ -14,7 +14,7 @@ from rentbook.config import Config
 from rentbook.functions.columns import blank, is_delivery, is_won, not_true, ratio
 from rentbook.operators.temporal import expand_from, expand_overlap
 from rentbook.operators.totals import with_total
-from rentbook.plans.base import inputs, memoized
+from rentbook.plans.base import inputs, memoized, one_run
 from rentbook.plans.book import occupied_book
 from rentbook.plans.common import by_market, full_join
 from rentbook.plans.conform import deals_with_rates, flag_columns, kitchen_universe, markets
@@ -94,6 +94,7 @@ def rep_segment(spark: SparkSession, base_dir: str, cfg: Config | None = None) -
         ((F.coalesce("delivery_cws", F.lit(0)) > 0) & (F.coalesce("cr_cws", F.lit(0)) > 0)).alias("is_mixed"))
 
 
+@one_run
 def write_rep_segment(spark: SparkSession, base_dir: str, path: str, cfg: Config | None = None) -> None:
     """Replace the AE segment table at ``path``."""
     from rentbook.sources.tables import write_version
@@ -183,6 +184,7 @@ def rep_productivity_table(spark: SparkSession, base_dir: str, cfg: Config | Non
                     ratio(F.coalesce("xrrl_usd", F.lit(0.0)), "ae_book_usd").alias("xrrl_pct"), "ae_book_usd")
 
 
+@one_run
 def write_rep_productivity_table(spark: SparkSession, base_dir: str, path: str, cfg: Config | None = None) -> None:
     """Replace the rep table at ``path`` as a whole."""
     from rentbook.sources.tables import write_version

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import time
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +73,17 @@ def read_current(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return r.load(os.path.join(path, f"v{v}"))
 
 
+def read_if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` gives, or None when its path does not exist yet. Other errors are
+    raised, so a storage fault is never taken for an empty table."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def scan_source(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None,
                 markets: list[str] | None = None, country_col: str = "country",
                 drop_deleted: bool = False) -> DataFrame:

@@ -1,16 +1,17 @@
 """Monthly win counts kept current as deal files land in a folder.
 
-Deal files (the deals table layout) are read with the file stream source;
-each deal is counted once (repeats of a deal id within the watermark on its
-last-change time are dropped), joined to the counted units of the static
-tables (stream-static join), and counted per (win month, market) in a
-stateful aggregation whose state holds one row per (month, market). Every
-trigger writes the complete current counts through ``foreachBatch`` into a
-table the job owns, so a restarted query resumes from its checkpoint.
+Deal files (the deals table layout) are read with the file stream source. Every
+trigger appends a narrow row per landed deal to a table of deal versions: when the
+deal last changed, and the month and market it counts for, if any. The newest
+version of each deal decides, however late a file lands, so changed deals move,
+repeated files change nothing, and a trigger that runs twice is harmless. The
+counts are written as the newest version of a table that the job owns.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,33 +19,39 @@ from rentbook.config import Config
 from rentbook.functions.columns import is_delivery, is_won, not_true
 from rentbook.plans.base import inputs
 from rentbook.plans.conform import kitchen_universe
+from rentbook.sources.tables import append_table, read_current, write_version
+
+
+def deal_versions(deals: DataFrame, units: DataFrame) -> DataFrame:
+    """``deal_id``, ``modified_at``, ``month_end`` and ``country`` of landed deals; the month
+    is null unless the deal is a signed Delivery deal, not a member transfer, on one of
+    the counted ``units``."""
+    counts = is_delivery("product") & is_won("stage") & not_true("member_transfer") & F.col("_k").isNotNull()
+    joined = deals.join(units.select(F.col("kitchen_id").alias("_k")).distinct(), F.col("kitchen_id") == F.col("_k"), "left")
+    return joined.select("deal_id", "modified_at", F.when(counts, F.last_day("won_date")).alias("month_end"), "country")
 
 
-def closed_wins_stream(spark: SparkSession, landing_dir: str, base_dir: str, cfg: Config | None = None,
-                       dedupe_delay: str = "400 days") -> DataFrame:
-    """Streaming (month_end, country, cws) of signed Delivery deals on counted
-    units, member transfers excluded, from the deal files in ``landing_dir``."""
-    inp = inputs(spark, base_dir, cfg)
-    schema = inp.table("deals").schema
-    units = kitchen_universe(spark, base_dir, cfg).filter(~F.col("is_bp")).select(F.col("kitchen_id").alias("_k"))
-    s = (spark.readStream.schema(schema).parquet(landing_dir)
-         .withWatermark("modified_at", dedupe_delay).dropDuplicatesWithinWatermark(["deal_id"]))
-    s = s.filter(is_delivery("product") & is_won("stage") & F.col("won_date").isNotNull() & not_true("member_transfer"))
-    s = s.join(units, F.col("kitchen_id") == F.col("_k"), "inner")
-    return s.groupBy(F.last_day("won_date").alias("month_end"), "country").agg(F.count("*").alias("cws"))
+def count_wins(versions: DataFrame) -> DataFrame:
+    """Wins per month and market over the newest version of each deal."""
+    newest = versions.groupBy("deal_id").agg(
+        F.max_by(F.struct("month_end", "country"), F.struct("modified_at", "month_end", "country")).alias("v"))
+    return newest.select("v.*").where("month_end is not null").groupBy("month_end", "country").agg(F.count("*").alias("cws"))
 
 
 def run_closed_wins(spark: SparkSession, landing_dir: str, base_dir: str, out_dir: str, checkpoint_location: str,
                     cfg: Config | None = None) -> DataFrame:
-    """Process every deal file that has landed (available-now trigger), write the
-    complete counts as the newest version of ``out_dir`` and return them."""
-    from rentbook.sources.tables import read_current, write_version
+    """Process every deal file that has landed (available-now trigger) and return the
+    complete counts. ``out_dir`` holds the deal versions and the published counts, and
+    belongs to the same stream as ``checkpoint_location``."""
+    versions, counts = os.path.join(out_dir, "deal_versions"), os.path.join(out_dir, "counts")
+    units = kitchen_universe(spark, base_dir, cfg).filter(~F.col("is_bp"))
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        write_version(batch, out_dir)
+        append_table(deal_versions(batch, units), versions)
+        write_version(count_wins(batch.sparkSession.read.parquet(versions)), counts)
 
-    q = (closed_wins_stream(spark, landing_dir, base_dir, cfg).writeStream.outputMode("complete")
-         .foreachBatch(publish).option("checkpointLocation", checkpoint_location)
+    q = (spark.readStream.schema(inputs(spark, base_dir, cfg).table("deals").schema).parquet(landing_dir)
+         .writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_location)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return read_current(spark, out_dir)
+    return read_current(spark, counts)
