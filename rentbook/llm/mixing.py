@@ -20,6 +20,9 @@ MARGINS = ("source", "lang", "topic")
 MAX_VALUES = 200
 #: Without given targets, shares are raised to this power: below 1 it flattens the mix.
 TEMPER = 0.8
+#: Largest factor in the standard mix. It keeps two thirds of all tokens; values too rare
+#: to reach their target without repeating documents are kept whole instead.
+MAX_FACTOR = 1.5
 #: Topics by the marks that tell them, tried in this order; others are general.
 TOPICS = {
     "legal": ("License", "license", "Copyright", "copyright"),
@@ -40,25 +43,26 @@ def topic_of(text="text"):
     return topic
 
 
-def rake(cells: list[np.ndarray], tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 500,
-         tolerance: float = 1e-9) -> np.ndarray:
+def rake(cells: list[np.ndarray], tokens: np.ndarray, targets: list[np.ndarray], max_factor: float = np.inf,
+         rounds: int = 500, tolerance: float = 1e-9) -> np.ndarray:
     """Factors of cells such that the weighted tokens have the target shares. ``cells``
-    holds the value number of every cell in each margin, ``targets`` a share per value."""
+    holds the value number of every cell in each margin, ``targets`` a share per value.
+    With ``max_factor`` no factor is larger, and the targets are met as far as it allows."""
     factors = np.ones(len(tokens))
     total = tokens.sum()
     for _ in range(rounds):
-        change = 0.0
+        before = factors
         for value, target in zip(cells, targets):
             now = np.bincount(value, factors * tokens, len(target))
             step = np.divide(target * total, now, out=np.ones(len(target)), where=now > 0)
-            factors = factors * step[value]
-            change = max(change, float(np.abs(step[now > 0] - 1).max(initial=0)))
-        if change < tolerance:
+            factors = np.minimum(factors * step[value], max_factor)
+        if np.abs(factors - before).max(initial=0) < tolerance:
             break
     return factors
 
 
-def with_probability(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
+def with_probability(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None,
+                     max_factor: float = np.inf) -> DataFrame:
     """``docs`` (with ``source``, ``lang`` and ``text``) with ``topic``, ``tokens`` (a
     fourth of the characters, at least one) and ``probability``, which replace columns
     of these names. ``targets`` gives shares by column and value; a column without
@@ -85,7 +89,7 @@ def with_probability(docs: DataFrame, targets: dict[str, dict[str, float]] | Non
         share = np.array([given.get(v, 0.0) for v in values]) if given else natural
         numbers.append(number)
         wanted.append(share / share.sum())
-    factors = rake(numbers, tokens, wanted)
+    factors = rake(numbers, tokens, wanted, max_factor)
     table = docs.sparkSession.createDataFrame(
         [(*[c[k] for k in keys], float(f)) for c, f in zip(cells, factors / factors.max())],
         ", ".join(f"{k} string" for k in keys) + ", probability double")
@@ -97,14 +101,14 @@ def drawn(seed: int = 1):
     return F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / F.lit(2.0 ** 53) < F.col("probability")
 
 
-def mixed(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
+def mixed(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, max_factor: float = np.inf) -> DataFrame:
     """The drawn rows of ``docs``, with its columns as they were."""
     extra = {c: f"__own_{c}" for c in ("topic", "tokens", "probability") if c in docs.columns}
-    kept = with_probability(docs.withColumnsRenamed(extra), targets).where(drawn())
+    kept = with_probability(docs.withColumnsRenamed(extra), targets, max_factor).where(drawn())
     return kept.drop("topic", "tokens", "probability").withColumnsRenamed({v: k for k, v in extra.items()}).select(docs.columns)
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability and draw of every document."""
-    docs = with_probability(documents(spark, base_dir, "doc_id", "text", "source", "lang"))
+    docs = with_probability(documents(spark, base_dir, "doc_id", "text", "source", "lang"), max_factor=MAX_FACTOR)
     return docs.select("doc_id", *MARGINS, "tokens", "probability", drawn().alias("chosen"))

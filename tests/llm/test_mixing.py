@@ -14,6 +14,12 @@ def test_all_margins_are_met():
     assert np.allclose(np.bincount(a, w) / w.sum(), targets[0]) and np.allclose(np.bincount(b, w) / w.sum(), targets[1])
 
 
+def test_a_largest_factor_keeps_rare_values_whole():
+    tokens = np.array([900.0, 90.0, 10.0])
+    w = rake([np.arange(3)], tokens, [np.array([0.6, 0.2, 0.2])], max_factor=1.5)
+    assert w.max() == 1.5 and w[2] == 1.5 and w[0] < 1.5 and (w * tokens).sum() > 600
+
+
 def made_up_docs(spark):
     rows = [(i, "word " * 40 + (" | cell" if i % 5 == 0 else ""), "web" if i % 3 else "book", "en" if i % 4 else "de", i)
             for i in range(6000)]
