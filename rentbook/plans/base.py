@@ -3,8 +3,8 @@
 A run is one call of a job from outside. While it lasts, ``inputs(spark, base_dir,
 cfg)`` returns the same object for the same session, folder and configuration, so
 jobs that build on each other (the deal base, the occupied book, the month spine)
-reuse one logical plan. When the call returns, the plans are forgotten: the next
-call lists the tables' files anew and sees current data.
+reuse one logical plan. Later calls reuse it too unless the tables' files have changed
+since, so they always see current data.
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ from rentbook.config import DEFAULT, Config
 from rentbook.sources.tables import read_table
 
 _RUNS: dict = {}
+_CHECKED: set = set()
 _LOCK = Lock()
 _open_calls = 0
 
 
 @contextmanager
 def _call():
-    """Keeps the plans of a run until its outermost call returns."""
+    """One look at the tables' files holds until the outermost call returns."""
     global _open_calls
     with _LOCK:
         _open_calls += 1
@@ -36,7 +37,7 @@ def _call():
         with _LOCK:
             _open_calls -= 1
             if not _open_calls:
-                _RUNS.clear()
+                _CHECKED.clear()
 
 
 class Inputs:
@@ -83,12 +84,25 @@ def memoized(fn):
     return wrapper
 
 
+def _files(spark: SparkSession, base_dir: str) -> frozenset:
+    """Path, size and time of change of every file under ``base_dir``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(base_dir)
+    found, files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True), set()
+    while found.hasNext():
+        f = found.next()
+        files.add((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return frozenset(files)
+
+
 def inputs(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> Inputs:
     cfg = cfg or DEFAULT
     key = (base_dir, cfg)
     hit = _RUNS.get(key)
-    if hit is None or hit.spark is not spark:
-        hit = Inputs(spark, base_dir, cfg)
+    if hit is None or hit.spark is not spark or key not in _CHECKED:
+        files = _files(spark, base_dir)
+        if hit is None or hit.spark is not spark or hit.files != files:
+            hit = _RUNS[key] = Inputs(spark, base_dir, cfg)
+            hit.files = files
         if _open_calls:
-            _RUNS[key] = hit
+            _CHECKED.add(key)
     return hit
