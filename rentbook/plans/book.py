@@ -30,23 +30,39 @@ BOOK_FIELDS = ("deal_id", "country", "closer", "closer_id", "lf_usd", "rate", "m
                "discounted_fee", "term_months", "account_type", "is_cpu_hybrid")
 
 
+def move_ins(spark, base_dir, cfg=None) -> DataFrame:
+    """Signed Delivery deals with a move-in date, priced: the candidates for the book."""
+    d = deals_with_rates(spark, base_dir, cfg).filter(
+        is_delivery("product") & is_won("stage") & F.col("access_date").isNotNull())
+    return d.select("kitchen_id", "access_date", "won_date", "churn_date", *[
+        (F.coalesce(F.col("monthly_fee").cast("double"), F.lit(0.0)) * F.col("rate_currency_first")).alias(f)
+        if f == "lf_usd" else F.col("rate_currency_first").alias(f) if f == "rate" else F.col(f)
+        for f in BOOK_FIELDS])
+
+
+def _kept(candidates: DataFrame, fields=BOOK_FIELDS) -> DataFrame:
+    """The one occupant kept per month end and unit."""
+    kept = candidates.groupBy("month_end", "kitchen_id").agg(F.max(F.struct("access_date", "won_date", *fields)).alias("k"))
+    return kept.select("month_end", "kitchen_id", "k.*")
+
+
 @memoized
 def occupied_book(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """(month_end, kitchen_id, access_date, won_date, deal fields...) of the kept occupant."""
     inp = inputs(spark, base_dir, cfg)
-
-    def build():
-        d = deals_with_rates(spark, base_dir, cfg).filter(
-            is_delivery("product") & is_won("stage") & F.col("access_date").isNotNull())
-        d = d.select("kitchen_id", "access_date", "won_date", "churn_date", *[
-            (F.coalesce(F.col("monthly_fee").cast("double"), F.lit(0.0)) * F.col("rate_currency_first")).alias(f)
-            if f == "lf_usd" else F.col("rate_currency_first").alias(f) if f == "rate" else F.col(f)
-            for f in BOOK_FIELDS])
-        ex = expand_active(d, "access_date", "churn_date", inp.cfg)
-        kept = ex.groupBy("month_end", "kitchen_id").agg(
-            F.max(F.struct("access_date", "won_date", *BOOK_FIELDS)).alias("k"))
-        return kept.select("month_end", "kitchen_id", "k.*")
-    return inp.memo("occupied_book", build)
+    return inp.memo("occupied_book", lambda: _kept(
+        expand_active(move_ins(spark, base_dir, cfg), "access_date", "churn_date", inp.cfg)))
+
+
+def occupied_book_at(spark, base_dir, cfg, months: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """The kept occupants at the month ends in the only column of ``months``, which may
+    lie outside the reporting range; ``fields`` (deal_id first) are kept. The list of
+    months is one small value, bounded by the calendar, that every task reads."""
+    listed = months.agg(F.collect_set(months.columns[0])).scalar()
+    d = move_ins(spark, base_dir, cfg).select("kitchen_id", "access_date", "won_date", "churn_date", *fields)
+    d = d.withColumn("_all", listed).withColumn("month_end", F.explode(F.filter("_all", lambda m: (
+        F.col("access_date") <= m) & (F.col("churn_date").isNull() | (F.col("churn_date") > m)))))
+    return _kept(d.drop("_all"), fields)
 
 
 @memoized

@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentbook.config import Config
-from rentbook.functions.columns import is_false, is_won, norm, not_true, ratio
+from rentbook.functions.columns import is_won, norm, not_true, ratio
 from rentbook.plans import book, capacity, conform, flows, mart, team
 from rentbook.plans.base import inputs, memoized, one_run
 from rentbook.plans.common import market_grid
+from rentbook.plans.sites import site_flow_measures
 from rentbook.session import checkpoint_dir
 
 # Country bridge columns in published order.
@@ -380,52 +381,6 @@ def country_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = None
     return g.select(*[_typed(x, expr[x]) for x in COUNTRY_COLUMNS])
 
 
-def _site_flows(spark, base_dir, cfg) -> DataFrame:
-    """Per (month, site): wins, fresh and move-in revenue flows (transfers out),
-    new occupants, churns, contract value, weighted duration and the mean days
-    from win to move-in (gaps of zero or more), from the deal base with bespoke
-    sites kept and fees at the market currency's rate."""
-    c = inputs(spark, base_dir, cfg).cfg
-    b = conform.deal_base_wide(spark, base_dir, cfg, include_bp=True)
-    ku = conform.kitchen_universe(spark, base_dir, cfg).select(F.col("kitchen_id").alias("_k"),
-                                                                F.col("facility_id").alias("site"))
-    b = b.join(ku, F.col("kitchen_id") == F.col("_k"), "inner")
-    lf = F.coalesce(F.col("monthly_fee").cast("double"), F.lit(0.0)) * F.col("rate_country_only")
-    mt, ct, tw = not_true("member_transfer"), not_true("churn_transfer"), is_false("transfer_cw")
-    win = F.col("won") & F.col("won_date").isNotNull() & mt
-    add = F.col("won_date").isNotNull() & mt & tw
-    lose = F.col("churn_date").isNotNull() & mt & ct
-    xlose = F.col("churn_date").isNotNull() & not_true("is_pre_access_churn") & mt & ct
-    dur_ok = add & F.col("term_months").isNotNull() & (F.col("term_months") <= c.max_term_facility) & (lf > 0)
-    churn_q = F.col("won") & F.col("churn_date").isNotNull() & mt & ct
-    gap = F.datediff("access_date", "won_date")
-    gap_ok = win & (gap >= 0)
-    ev = flows.events(b.withColumn("lf", lf), ["site"], [
-        (F.when(win | add, F.col("win_month")),
-         {"cws": win.cast("long"), "rra": F.when(add, F.col("lf")).otherwise(0.0),
-          "tcv": F.when(add, F.col("lf") * F.coalesce(F.col("term_months"), F.lit(0))).otherwise(0.0),
-          "dw": F.when(dur_ok, F.col("lf") * F.col("term_months")).otherwise(0.0),
-          "dl": F.when(dur_ok, F.col("lf")).otherwise(0.0),
-          "gd": F.when(gap_ok, gap).otherwise(0).cast("long"), "gn": F.coalesce(gap_ok, F.lit(False)).cast("long")}),
-        (F.when(lose | xlose | churn_q, F.col("churn_month")),
-         {"rrl": F.when(lose, F.col("lf")).otherwise(0.0), "xrrl": F.when(xlose, F.col("lf")).otherwise(0.0),
-          "ch": churn_q.cast("long")}),
-        (F.when(mt, F.col("access_month")), {"xrra": F.col("lf"), "occ": F.lit(1).cast("long")}),
-    ], {"cws": F.lit(0).cast("long"), "rra": F.lit(0.0), "rrl": F.lit(0.0), "tcv": F.lit(0.0), "dw": F.lit(0.0),
-        "dl": F.lit(0.0), "xrra": F.lit(0.0), "xrrl": F.lit(0.0), "occ": F.lit(0).cast("long"),
-        "ch": F.lit(0).cast("long"), "gd": F.lit(0).cast("long"), "gn": F.lit(0).cast("long")})
-    g = ev.groupBy("month_end", "site").agg(*[F.sum(x).alias(x) for x in
-                                              ("cws", "rra", "rrl", "tcv", "dw", "dl", "xrra", "xrrl", "occ",
-                                               "ch", "gd", "gn")])
-    return g.select("month_end", F.col("site").alias("facility_id"), "cws", F.col("rra").alias("rra_usd"),
-                    F.col("rrl").alias("rrl_usd"), (F.col("rra") - F.col("rrl")).alias("nrra_usd"),
-                    F.col("tcv").alias("tcv_usd"), F.round(ratio("dw", "dl"), 1).alias("cw_duration"),
-                    F.col("xrra").alias("xrra_usd"), F.col("xrrl").alias("xrrl_usd"),
-                    (F.col("xrra") - F.col("xrrl")).alias("nrrx_usd"), F.col("occ").alias("new_occupied_k"),
-                    F.col("ch").alias("churns_excl_transfers"),
-                    F.round(ratio("gd", "gn"), 1).alias("avg_days_cw_to_access"))
-
-
 def _site_stocks(spark, base_dir, cfg) -> DataFrame:
     """Per (month, site): units, occupied by today's status, areas, net sold."""
     c = inputs(spark, base_dir, cfg).cfg
@@ -490,7 +445,7 @@ def facility_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = Non
                      .groupBy(F.last_day(F.add_months("month_end", 1)).alias("month_end"),
                               F.col("_f").alias("facility_id"))
                      .agg(F.sum("lf_usd").alias("prior_site_book")))
-        fam = {"fl": _site_flows(spark, base_dir, cfg), "st": _site_stocks(spark, base_dir, cfg), "ap": appr,
+        fam = {"fl": site_flow_measures(spark, base_dir, cfg), "st": _site_stocks(spark, base_dir, cfg), "ap": appr,
                "sb": site_book,
                "ns": capacity.net_sold_rate(spark, base_dir, cfg), "lv": _site_live_status(spark, base_dir, cfg),
                "pb": book.prior_book(spark, base_dir, cfg)}

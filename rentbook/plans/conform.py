@@ -84,23 +84,26 @@ def sites_dim(spark, base_dir, cfg=None) -> DataFrame:
     return inp.small("sites", lambda: site_types(spark, base_dir, cfg), bound_by="facilities")
 
 
+def leasable_units(spark, base_dir, cfg, initials: tuple[str, ...]) -> DataFrame:
+    """Units in use whose trimmed name starts with one of ``initials``: a non-blank
+    status, a known site, not retired (NULL counts as not retired), a known market."""
+    inp = inputs(spark, base_dir, cfg)
+    k = inp.table("kitchens").select("kitchen_id", "facility_id", "country", "kitchen_name",
+                                     "status", "is_retired", "size_sqm", "created_date")
+    k = k.filter(F.substring(F.trim("kitchen_name"), 1, 1).isin(*initials) & ~blank("status") & not_true("is_retired"))
+    k = in_markets(k, "country", markets(spark, base_dir, cfg), inp.cfg.broadcast_max_rows)
+    sites = site_types(spark, base_dir, cfg).select("facility_id", "is_bp")
+    return (k.join(sites, "facility_id", "inner")
+            .select("kitchen_id", "facility_id", "country", "status", "size_sqm", "created_date", "is_bp"))
+
+
 @memoized
 def kitchen_universe(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Units counted by the metrics: name starts with 'K' after trimming, a non-blank
     status, a known site, not retired (NULL counts as not retired), and a known
     market. ``is_bp`` marks bespoke sites, which only site-grain metrics keep."""
     inp = inputs(spark, base_dir, cfg)
-
-    def build():
-        k = inp.table("kitchens").select("kitchen_id", "facility_id", "country", "kitchen_name",
-                                         "status", "is_retired", "size_sqm", "created_date")
-        k = k.filter(F.trim("kitchen_name").startswith("K") & ~blank("status") & not_true("is_retired"))
-        k = in_markets(k, "country", markets(spark, base_dir, cfg), inp.cfg.broadcast_max_rows)
-        sites = site_types(spark, base_dir, cfg).select("facility_id", "is_bp")
-        return (k.join(sites, "facility_id", "inner")
-                .select("kitchen_id", "facility_id", "country", "status", "size_sqm", "created_date",
-                        "is_bp"))
-    return inp.memo("kitchen_universe", build)
+    return inp.memo("kitchen_universe", lambda: leasable_units(spark, base_dir, cfg, ("K",)))
 
 
 def deals_with_rates(spark, base_dir, cfg=None) -> DataFrame:

@@ -152,8 +152,8 @@ def override_invalid(spark: SparkSession, base_dir: str, cfg: Config | None = No
     gap = F.datediff("access_date", "won_date")
     clean = (d.filter(gap >= 0).groupBy(F.last_day("won_date").alias("month_end"), "facility_id")
              .agg(F.avg(gap).alias("clean_days")))
-    from rentbook.plans.bridges import _site_flows
-    sf = _site_flows(spark, base_dir, cfg).select("month_end", "facility_id", F.col("rra_usd").alias("f_rra"),
+    from rentbook.plans.sites import site_flow_measures
+    sf = site_flow_measures(spark, base_dir, cfg).select("month_end", "facility_id", F.col("rra_usd").alias("f_rra"),
                                                  F.col("rrl_usd").alias("f_rrl"))
     from rentbook.plans.conform import kitchen_universe
     units = kitchen_universe(spark, base_dir, cfg).select(F.col("kitchen_id").alias("_k"), F.col("facility_id").alias("_f"))

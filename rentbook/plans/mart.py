@@ -18,7 +18,6 @@ from rentbook.operators.temporal import expand_active, expand_from
 from rentbook.plans.base import inputs, memoized, one_run
 from rentbook.plans.capacity import declared_capacity, live_sold_rates, live_units, with_net_sold
 from rentbook.plans.common import by_market, cfg_of
-from rentbook.plans.conform import deal_base_wide
 from rentbook.plans.flows import approved_deals, cloud_retail_flows, contract_value, fresh_rr_flows
 from rentbook.plans.book import gross_rr, net_rr
 from rentbook.plans.team import roster_headcount
@@ -74,13 +73,15 @@ def occupancy(spark: SparkSession, base_dir: str, cfg: Config | None = None) ->
 
 @memoized
 def true_sold_rate(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
-    """Committed units at live sites (net sold, or approved and not yet won) over
-    the feed's count of all units."""
+    """Committed units at live sites (net sold over deals of every product, or
+    approved and not yet won) over the feed's count of all units."""
     inp = inputs(spark, base_dir, cfg)
     c = inp.cfg
-    u = live_units(spark, base_dir, cfg).filter(~F.col("is_bp")).select("kitchen_id", "country", "site_go_live")
-    um = expand_from(u, "site_go_live", c)
-    um = with_net_sold(um, deal_base_wide(spark, base_dir, cfg), F.col("won"), c)
+    u = live_units(spark, base_dir, cfg).filter(~F.col("is_bp")).select("kitchen_id", "country", "created_date",
+                                                                          "site_go_live")
+    both = F.col("created_date").isNotNull() & F.col("site_go_live").isNotNull()
+    um = expand_from(u, F.when(both, F.greatest("created_date", "site_go_live")), c)
+    um = with_net_sold(um, inp.table("deals"), is_won("stage"), c)
     pend = inp.table("deals").filter(F.col("approved_date").isNotNull() & F.col("kitchen_id").isNotNull())
     pend = (expand_active(pend.select("kitchen_id", "approved_date", "won_date"), "approved_date", "won_date", c)
             .select(F.col("kitchen_id").alias("_pk"), F.col("month_end").alias("_pm")).distinct())
@@ -359,14 +360,15 @@ def _sql():
     out["OCCUPANCY_SQL"] = with_sql(ms, as_cte("dc", DECLARED_CAPACITY_SQL)) + """
 SELECT ms.month_end, ms.country, ms.occupied_kitchens / nullif(dc.total_kitchens_tkn, 0) AS occupancy
 FROM ms LEFT JOIN dc ON dc.month_end = ms.month_end AND dc.country = ms.country"""
-    out["TRUE_SOLD_RATE_SQL"] = with_sql(ms, FX_CTE, MONTHS_CTE, UNIVERSE_CTE, DB_ONLY, """u AS (
+    out["TRUE_SOLD_RATE_SQL"] = with_sql(ms, MONTHS_CTE, UNIVERSE_CTE, """u AS (
   SELECT m.month_end, ku.kitchen_id, ku.country,
-    (SELECT count(*) FILTER (WHERE d.won AND d.won_date <= m.month_end) > count(*) FILTER (WHERE d.churn_date <= m.month_end)
-     FROM db d WHERE d.kitchen_id = ku.kitchen_id)
+    (SELECT count(*) FILTER (WHERE lower(trim(d.stage)) = 'closed won' AND d.won_date <= m.month_end)
+            > count(*) FILTER (WHERE d.churn_date <= m.month_end)
+     FROM deals d WHERE d.kitchen_id = ku.kitchen_id)
     OR EXISTS (SELECT 1 FROM deals p WHERE p.kitchen_id = ku.kitchen_id AND p.approved_date <= m.month_end
                AND (p.won_date IS NULL OR p.won_date > m.month_end)) AS cm
   FROM ku JOIN site_bp s ON s.facility_id = ku.facility_id JOIN months m ON s.site_go_live <= m.month_end
-  WHERE NOT ku.is_bp)""", """g AS (
+  WHERE NOT ku.is_bp AND ku.created_date <= m.month_end)""", """g AS (
   SELECT month_end, CASE WHEN grouping(country) = 1 THEN 'TOTAL' ELSE country END AS country,
     count(*) FILTER (WHERE cm) AS n FROM u GROUP BY GROUPING SETS ((month_end, country), (month_end)))""") + """
 SELECT ms.month_end, ms.country, coalesce(g.n, 0) AS true_sold_committed_kitchens,

@@ -15,12 +15,12 @@ from rentbook.functions.columns import blank, is_delivery, is_won, not_true, rat
 from rentbook.operators.temporal import expand_from, expand_overlap
 from rentbook.operators.totals import with_total
 from rentbook.plans.base import inputs, memoized, one_run
-from rentbook.plans.book import occupied_book
+from rentbook.plans.book import occupied_book_at
 from rentbook.plans.common import by_market, full_join
-from rentbook.plans.conform import deals_with_rates, flag_columns, kitchen_universe, markets
+from rentbook.plans.conform import deal_base_wide, deals_with_rates, flag_columns, kitchen_universe, markets
 from rentbook.plans.flows import closed_wins
-from rentbook.plans.sql_common import (BOOK_ONLY, FX_CTE, MONTHS_CTE, TOTAL_SQL, UNIVERSE_CTE, as_cte,
-                                       rate_cf, rate_co, rates_join, with_sql)
+from rentbook.plans.sql_common import (BOOK_CTE, DEAL_BASE_CTE, FX_CTE, MONTHS_CTE, TOTAL_SQL, UNIVERSE_CTE, as_cte,
+                                       rate_co, rates_join, with_sql)
 
 ROLE_CLASSES = ("Delivery", "Manager", "CR")
 
@@ -140,6 +140,42 @@ def fte_headcount(spark: SparkSession, base_dir: str, cfg: Config | None = None)
                     ratio("cws", "ae_fte").alias("ae_cw_per_fte"))
 
 
+def _rep_losses(spark, base_dir, cfg) -> DataFrame:
+    """Move-in revenue lost per month, market and closer, whatever the deal's stage."""
+    return (deal_base_wide(spark, base_dir, cfg)
+            .filter(F.col("churn_date").isNotNull() & not_true("is_pre_access_churn") & ~blank("closer"))
+            .groupBy(F.col("churn_month").alias("month_end"), "country", F.col("closer").alias("ae"))
+            .agg(F.sum("lf_usd").alias("xrrl_usd")))
+
+
+def _rep_books(spark, base_dir, cfg, losses: DataFrame) -> DataFrame:
+    """Each closer's occupied book at the month end before every month with a loss,
+    keyed by the month of the loss."""
+    need = losses.select(F.last_day(F.add_months("month_end", -1)).alias("m"))
+    return (occupied_book_at(spark, base_dir, cfg, need, ("deal_id", "country", "closer", "lf_usd"))
+            .filter(~blank("closer"))
+            .groupBy(F.last_day(F.add_months("month_end", 1)).alias("_nm"), F.col("country").alias("_bc"),
+                     F.col("closer").alias("_ba")).agg(F.sum("lf_usd").alias("ae_book_usd")))
+
+
+def _with_rep_books(rows: DataFrame, books: DataFrame) -> DataFrame:
+    return rows.join(books, (F.col("month_end") == F.col("_nm")) & F.col("country").eqNullSafe(F.col("_bc"))
+                     & (F.col("ae") == F.col("_ba")), "left")
+
+
+@memoized
+def rep_cohort_churn(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
+    """Revenue lost after move-in per closing rep and month, as a share of that rep's
+    own occupied book at the previous month end."""
+    lost = _rep_losses(spark, base_dir, cfg)
+    return _with_rep_books(lost, _rep_books(spark, base_dir, cfg, lost)).select(
+        "month_end", "country", "ae", "xrrl_usd", "ae_book_usd", ratio("xrrl_usd", "ae_book_usd").alias("xrrl_pct"))
+
+
+# Kinds of units that the virtual line approves, left out of a rep's approvals.
+VIRTUAL_KITCHEN_TYPES = ("Virtual", "CloudRetail", "Virtual; CloudRetail")
+
+
 @memoized
 def rep_productivity_table(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """The per-salesperson monthly table: won units and contract value by closer,
@@ -147,9 +183,8 @@ def rep_productivity_table(spark: SparkSession, base_dir: str, cfg: Config | Non
     over the closer's own book at the previous month end."""
     inp = inputs(spark, base_dir, cfg)
     c = inp.cfg
-    d = deals_with_rates(spark, base_dir, cfg)
     fee = F.coalesce(F.col("monthly_fee").cast("double"), F.lit(0.0))
-    won = d.filter(is_delivery("product") & is_won("stage") & ~blank("closer"))
+    won = deals_with_rates(spark, base_dir, cfg).filter(is_delivery("product") & is_won("stage") & ~blank("closer"))
     cw = (won.filter(F.col("won_date").isNotNull() & not_true("member_transfer"))
           .groupBy(F.last_day("won_date").alias("month_end"), "country", F.col("closer").alias("ae"))
           .agg(F.count("*").alias("cw_kitchens"),
@@ -157,25 +192,13 @@ def rep_productivity_table(spark: SparkSession, base_dir: str, cfg: Config | Non
                      * F.least(F.coalesce(F.col("term_months"), F.lit(0)), F.lit(c.rep_term_clip))).alias("tcv_usd")))
     ap = (inp.table("deals")
           .filter(F.col("stage").isin("Approved", "Closed Won") & F.col("approved_date").isNotNull()
-                  & (F.coalesce(F.col("kitchen_type"), F.lit("")) != "CloudRetail")
+                  & ~F.coalesce(F.col("kitchen_type"), F.lit("")).isin(*VIRTUAL_KITCHEN_TYPES)
                   & (F.coalesce(F.col("transfer_status"), F.lit("")) != "Member Transfer") & ~blank("owner"))
           .groupBy(F.last_day("approved_date").alias("month_end"), "country", F.col("owner").alias("ae"))
           .agg(F.count("*").alias("approved_deals")))
-    ku = kitchen_universe(spark, base_dir, cfg).filter(~F.col("is_bp")).select(F.col("kitchen_id").alias("_k"))
-    xl = (won.filter(F.col("churn_date").isNotNull() & not_true("is_pre_access_churn"))
-          .join(ku, F.col("kitchen_id") == F.col("_k"), "left_semi")
-          .groupBy(F.last_day("churn_date").alias("month_end"), "country", F.col("closer").alias("ae"))
-          .agg(F.sum(fee * F.col("rate_currency_first")).alias("xrrl_usd")))
+    lost = _rep_losses(spark, base_dir, cfg)
     keys = ("month_end", "country", "ae")
-    j = full_join(full_join(cw, ap, keys), xl, keys)
-    need = xl.select(F.last_day(F.add_months("month_end", -1)).alias("month_end")).distinct()
-    bk = (occupied_book(spark, base_dir, cfg).filter(~blank("closer"))
-          .join(need, "month_end", "left_semi")
-          .groupBy(F.last_day(F.add_months("month_end", 1)).alias("_nm"), F.col("country").alias("_bc"),
-                   F.col("closer").alias("_ba"))
-          .agg(F.sum("lf_usd").alias("ae_book_usd")))
-    j = j.join(bk, (F.col("month_end") == F.col("_nm")) & F.col("country").eqNullSafe(F.col("_bc"))
-               & (F.col("ae") == F.col("_ba")), "left")
+    j = _with_rep_books(full_join(full_join(cw, ap, keys), lost, keys), _rep_books(spark, base_dir, cfg, lost))
     z = F.lit(0)
     return j.select("month_end", "country", "ae", F.coalesce("cw_kitchens", z).alias("cw_kitchens"),
                     F.coalesce("tcv_usd", F.lit(0.0)).alias("tcv_usd"),
@@ -275,25 +298,31 @@ FROM f LEFT JOIN cw ON cw.month_end = f.month_end AND cw.country = f.country"""
 
 FTE_HEADCOUNT_SQL = _fte_sql()
 
-REP_PRODUCTIVITY_TABLE_SQL = with_sql(FX_CTE, MONTHS_CTE, UNIVERSE_CTE, BOOK_ONLY, f"""dr AS (
-  SELECT d.*, {rate_co('x')} AS rco, {rate_cf('x')} AS rcf FROM deals d
-  {rates_join('x', 'd.currency_code', 'd.country', 'd.won_date')})""", """cw AS (
-  SELECT last_day(won_date) AS month_end, country, closer AS ae, count(DISTINCT deal_id) AS cw_kitchens,
-    sum(coalesce(CAST(monthly_fee AS DOUBLE), 0) * rco * least(coalesce(term_months, 0), 120)) AS tcv_usd
-  FROM dr WHERE (product IS NULL OR product = 'Delivery') AND coalesce(lower(trim(stage)) = 'closed won', false)
+REP_BOOK_CTE = """xl AS (
+  SELECT churn_month AS month_end, country, closer AS ae, sum(lf_usd) AS xrrl_usd
+  FROM db WHERE trim(closer) <> '' AND churn_date IS NOT NULL AND NOT coalesce(is_pre_access_churn, false)
+  GROUP BY 1, 2, 3)""", """rbk_c AS (
+  SELECT n.month_end, d.country, d.closer, d.lf_usd, row_number() OVER (PARTITION BY n.month_end, d.kitchen_id
+      ORDER BY d.access_date DESC, d.won_date DESC NULLS LAST, d.deal_id DESC) AS rn
+  FROM (SELECT DISTINCT month_end, last_day(month_end - INTERVAL 1 MONTH) AS m FROM xl) n
+  JOIN bk_d d ON d.access_date <= n.m AND (d.churn_date IS NULL OR d.churn_date > n.m))""", """bk AS (
+  SELECT month_end, country, closer AS ae, sum(lf_usd) AS book FROM rbk_c
+  WHERE rn = 1 AND trim(closer) <> '' GROUP BY 1, 2, 3)"""
+
+REP_COHORT_CHURN_SQL = with_sql(DEAL_BASE_CTE, BOOK_CTE, *REP_BOOK_CTE) + """
+SELECT xl.*, bk.book AS ae_book_usd, xl.xrrl_usd / nullif(bk.book, 0) AS xrrl_pct
+FROM xl LEFT JOIN bk ON bk.month_end = xl.month_end AND bk.country IS NOT DISTINCT FROM xl.country AND bk.ae = xl.ae"""
+
+REP_PRODUCTIVITY_TABLE_SQL = with_sql(DEAL_BASE_CTE, BOOK_CTE, *REP_BOOK_CTE, f"""cw AS (
+  SELECT last_day(won_date) AS month_end, d.country, closer AS ae, count(DISTINCT deal_id) AS cw_kitchens,
+    sum(coalesce(CAST(monthly_fee AS DOUBLE), 0) * {rate_co('x')} * least(coalesce(term_months, 0), 120)) AS tcv_usd
+  FROM deals d {rates_join('x', 'd.currency_code', 'd.country', 'd.won_date')}
+  WHERE (product IS NULL OR product = 'Delivery') AND lower(trim(stage)) = 'closed won'
     AND trim(closer) <> '' AND won_date IS NOT NULL AND NOT coalesce(member_transfer, false) GROUP BY 1, 2, 3)""", """ap AS (
   SELECT last_day(approved_date) AS month_end, country, owner AS ae, count(DISTINCT deal_id) AS approved_deals
   FROM deals WHERE stage IN ('Approved', 'Closed Won') AND approved_date IS NOT NULL
-    AND coalesce(kitchen_type, '') <> 'CloudRetail' AND coalesce(transfer_status, '') <> 'Member Transfer'
-    AND trim(owner) <> '' GROUP BY 1, 2, 3)""", """xl AS (
-  SELECT last_day(churn_date) AS month_end, country, closer AS ae,
-    sum(coalesce(CAST(monthly_fee AS DOUBLE), 0) * rcf) AS xrrl_usd
-  FROM dr WHERE (product IS NULL OR product = 'Delivery') AND coalesce(lower(trim(stage)) = 'closed won', false)
-    AND trim(closer) <> '' AND churn_date IS NOT NULL AND NOT coalesce(is_pre_access_churn, false)
-    AND kitchen_id IN (SELECT kitchen_id FROM ku WHERE NOT is_bp) GROUP BY 1, 2, 3)""", """need AS (
-  SELECT DISTINCT last_day(month_end - INTERVAL 1 MONTH) AS m FROM xl)""", """bk AS (
-  SELECT month_end, country, closer AS ae, sum(lf_usd) AS book FROM book
-  WHERE trim(closer) <> '' AND month_end IN (SELECT m FROM need) GROUP BY 1, 2, 3)""", """k AS (
+    AND coalesce(kitchen_type, '') NOT IN ('Virtual', 'CloudRetail', 'Virtual; CloudRetail')
+    AND coalesce(transfer_status, '') <> 'Member Transfer' AND trim(owner) <> '' GROUP BY 1, 2, 3)""", """k AS (
   SELECT month_end, country, ae FROM cw UNION SELECT month_end, country, ae FROM ap
   UNION SELECT month_end, country, ae FROM xl)""") + """
 SELECT k.month_end, k.country, k.ae, coalesce(cw.cw_kitchens, 0) AS cw_kitchens, coalesce(cw.tcv_usd, 0) AS tcv_usd,
@@ -303,5 +332,5 @@ FROM k
 LEFT JOIN cw ON cw.month_end = k.month_end AND cw.country IS NOT DISTINCT FROM k.country AND cw.ae = k.ae
 LEFT JOIN ap ON ap.month_end = k.month_end AND ap.country IS NOT DISTINCT FROM k.country AND ap.ae = k.ae
 LEFT JOIN xl ON xl.month_end = k.month_end AND xl.country IS NOT DISTINCT FROM k.country AND xl.ae = k.ae
-LEFT JOIN bk ON bk.month_end = last_day(k.month_end - INTERVAL 1 MONTH) AND bk.country IS NOT DISTINCT FROM k.country
+LEFT JOIN bk ON bk.month_end = k.month_end AND bk.country IS NOT DISTINCT FROM k.country
   AND bk.ae = k.ae"""

@@ -6,7 +6,8 @@ from tests.compare import assert_matches
 MK = ["month_end", "country"]
 CASES = [("roster_headcount", MK), ("producing_reps", MK), ("rep_segment", ["ae_id"]),
          ("ramped_headcount", MK), ("fte_headcount", MK),
-         ("rep_productivity_table", ["month_end", "country", "ae"])]
+         ("rep_productivity_table", ["month_end", "country", "ae"]),
+         ("rep_cohort_churn", ["month_end", "country", "ae"])]
 
 
 @pytest.mark.parametrize("name,keys", CASES, ids=[c[0] for c in CASES])
