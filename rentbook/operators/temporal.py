@@ -45,12 +45,8 @@ def spine_count(start: date, end: date) -> int:
 
 
 def _explode_months(df: DataFrame, first: Column, last: Column, out: str) -> DataFrame:
-    # Rows are rebalanced before the expansion (each input row becomes up to a
-    # few dozen month rows), so the multiplied rows are spread over evenly
-    # sized tasks that adaptive execution picks, whatever the input file layout.
     return (df.withColumn("_f", first).withColumn("_l", last)
             .filter(F.col("_f").isNotNull() & (F.col("_f") <= F.col("_l")))
-            .hint("rebalance")
             .withColumn(out, F.explode(F.sequence("_f", "_l", F.expr("INTERVAL 1 MONTH"))))
             .withColumn(out, F.last_day(out))
             .drop("_f", "_l"))

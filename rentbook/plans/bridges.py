@@ -6,8 +6,7 @@ fills), capacity and team figures.
 
 ``facility_bridge``: one row per (month end, site), 136 columns; the first
 124 carry the country names, followed by site identity and live-status
-columns. Metrics computed per site are filled; columns with no site-grain
-source stay NULL.
+columns. Only the team columns stay NULL, since teams belong to markets.
 
 Build strategy: every family of columns is one of the metric jobs, a small
 (month x market) or (month x site) table. The shared inputs (deals with
@@ -20,6 +19,9 @@ one wide ``select`` in the published column order.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +31,8 @@ from rentbook.config import Config
 from rentbook.functions.columns import is_won, norm, not_true, ratio
 from rentbook.plans import book, capacity, conform, flows, mart, team
 from rentbook.plans.base import inputs, memoized, one_run
-from rentbook.plans.common import market_grid
-from rentbook.plans.sites import site_flow_measures
+from rentbook.plans.common import by_market, market_grid
+from rentbook.plans.sites import site_flow_measures, site_recognized_metrics, site_roster
 from rentbook.session import checkpoint_dir
 
 # Country bridge columns in published order.
@@ -134,21 +136,15 @@ def _freeze_all(families: dict[str, DataFrame], workers: int) -> dict[str, DataF
 def _assemble(grid: DataFrame, families: dict[str, DataFrame], keys: list[str]) -> DataFrame:
     """Family columns (renamed ``family__column``, as double) placed on the grid's keys.
 
-    Each family is unpivoted to narrow (keys, column, value) rows, the narrow
-    frames are stacked with one union and pivoted back with the explicit column
-    list in one aggregation, then joined to the grid once. This keeps the plan
-    small, instead of chaining one join per family."""
-    names, parts = [], []
+    The families are stacked, each with NULL in the columns of the others, folded by
+    one aggregation and joined to the grid once. This keeps the plan small, instead
+    of chaining one join per family."""
+    parts = []
     for name, df in families.items():
-        cols = [f.name for f in df.schema.fields if f.name not in keys
-                and isinstance(f.dataType, (T.NumericType, T.BooleanType))]
-        names += [f"{name}__{c}" for c in cols]
-        wide = df.select(*keys, *[F.col(c).cast("double").alias(f"{name}__{c}") for c in cols])
-        parts.append(wide.unpivot(keys, [f"{name}__{c}" for c in cols], "_col", "_val"))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.union(p)
-    folded = stacked.groupBy(*keys).pivot("_col", names).agg(F.max("_val"))
+        own = [f.name for f in df.schema.fields if f.name not in keys and isinstance(f.dataType, (T.NumericType, T.BooleanType))]
+        parts.append(df.selectExpr(*keys, *[f"cast({c} as double) as {name}__{c}" for c in own]))
+    stacked = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
+    folded = stacked.groupBy(*keys).agg(*[F.expr(f"max({c}) as {c}") for c in stacked.columns if c not in keys])
     return grid.join(folded, keys, "left")
 
 
@@ -182,58 +178,53 @@ class _Shared:
 def _cr_churns(spark, base_dir, cfg=None) -> DataFrame:
     """Churn count of the virtual product line (member and churn transfers out)."""
     inp = inputs(spark, base_dir, cfg)
-    d = inp.table("deals").filter((F.col("product") == "Virtual") & is_won("stage") & F.col("churn_date").isNotNull()
+    d = conform.deals_with_rates(spark, base_dir, cfg).filter((F.col("product") == "Virtual") & is_won("stage") & F.col("churn_date").isNotNull()
                                   & not_true("member_transfer") & not_true("churn_transfer"))
-    from rentbook.plans.common import by_market
     return by_market(d.select(F.last_day("churn_date").alias("month_end"), "country"),
                      [F.count("*").alias("cr_churns")], inp.cfg)
 
 
+def _site_capacity(spark, base_dir, cfg) -> DataFrame:
+    """Per month, market and site: declared capacity while live, and counted units before go-live."""
+    k = ["month_end", "country", "facility_id"]
+    live = capacity.counted_accounts(spark, base_dir, cfg).select(
+        *k, F.coalesce("declared_kitchens", F.lit(0)).alias("live_k"), F.lit(0).alias("non_live_k"))
+    coming = capacity.units_before_go_live(spark, base_dir, cfg).select(*k, F.lit(0).alias("live_k"), F.lit(1).alias("non_live_k"))
+    return live.unionByName(coming).groupBy(*k).agg(F.sum("live_k").alias("live_k"), F.sum("non_live_k").alias("non_live_k"))
+
+
+def _market_capacity(spark, base_dir, cfg, sites: DataFrame) -> DataFrame:
+    """Sites summed per month and market; a market without any shows the feed's unit count as live."""
+    c = inputs(spark, base_dir, cfg).cfg
+    k = ["month_end", "country"]
+    feed = mart.mart_slice(spark, base_dir, cfg).filter(F.col("country") != c.total_label).select(
+        *k, F.round("all_kitchens").cast("long").alias("feed_k"))
+    own = sites.groupBy(*k).agg(F.sum("live_k").alias("live_k"), F.sum("non_live_k").alias("non_live_k"))
+    return own.join(feed, k, "full").select(*k, F.coalesce("live_k", "feed_k").alias("live_k"),
+                                            F.when(F.coalesce("live_k", "feed_k").isNotNull(),
+                                                   F.coalesce("non_live_k", F.lit(0))).alias("non_live_k"))
+
+
 def _waterfall(spark, base_dir, cfg=None) -> DataFrame:
-    """Units of the counted universe split by site liveness at each month end,
-    so live plus not-yet-live equals all."""
+    """Capacity per market and in total, so that live plus not-yet-live equals all."""
     c = inputs(spark, base_dir, cfg).cfg
-    um = capacity.unit_months(spark, base_dir, cfg)
-    go = conform.site_types(spark, base_dir, cfg).select(F.col("facility_id").alias("_s"), "site_go_live")
-    um = um.join(go, F.col("facility_id") == F.col("_s"), "left")
-    live = F.coalesce(F.col("site_go_live") <= F.col("month_end"), F.lit(False))
-    from rentbook.plans.common import by_market
-    g = by_market(um.select("month_end", "country", live.alias("live")),
-                  [F.count("*").alias("kitchens_all_facilities"), F.count_if("live").alias("kitchens_live_facilities")], c)
-    return g.withColumn("kitchens_non_live_facilities",
-                        F.col("kitchens_all_facilities") - F.col("kitchens_live_facilities"))
+    m = _market_capacity(spark, base_dir, cfg, _site_capacity(spark, base_dir, cfg))
+    return by_market(m, [F.sum(F.col("live_k") + F.col("non_live_k")).alias("kitchens_all_facilities"),
+                         F.sum("live_k").alias("kitchens_live_facilities"),
+                         F.sum("non_live_k").alias("kitchens_non_live_facilities")], c)
 
 
 @one_run
 def capacity_waterfall(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
-    """Unit capacity split into live and not-yet-live sites per market and per
-    site, falling back to the recognized unit count where the universe has none;
-    live plus non-live equals all at both grains.
-
-    A site puts all its units on one side: live when its go-live is on or before
-    the month end. The market rows fall back to the feed's all-units count when
-    the universe holds no unit for that market and month (then all of it counts
-    as live, since the feed counts units of live sites)."""
-    c = inputs(spark, base_dir, cfg).cfg
-    um = capacity.unit_months(spark, base_dir, cfg, include_bp=True)
-    go = conform.site_types(spark, base_dir, cfg).select(F.col("facility_id").alias("_s"), "site_go_live")
-    um = um.join(go, F.col("facility_id") == F.col("_s"), "left")
-    live = F.coalesce(F.col("site_go_live") <= F.col("month_end"), F.lit(False))
-    site = (um.groupBy("month_end", "country", "facility_id")
-            .agg(F.count("*").alias("all_k"), F.first(live).alias("live")))
-    site = site.select("month_end", "country", F.col("facility_id").cast("string").alias("site"), "all_k",
-                       F.when(F.col("live"), F.col("all_k")).otherwise(0).alias("live_k"))
-    mk = (site.groupBy("month_end", "country").agg(F.sum("all_k").alias("all_k"), F.sum("live_k").alias("live_k")))
-    ms = mart.mart_slice(spark, base_dir, cfg).filter(F.col("country") != c.total_label).select(
-        "month_end", "country", F.col("all_kitchens").alias("feed_k"))
-    mk = mk.join(ms, ["month_end", "country"], "full")
-    use_feed = F.col("all_k").isNull()
-    mk = mk.select("month_end", "country", F.lit(None).cast("string").alias("site"),
-                   F.when(use_feed, F.round("feed_k").cast("long")).otherwise(F.col("all_k")).alias("all_k"),
-                   F.when(use_feed, F.round("feed_k").cast("long")).otherwise(F.col("live_k")).alias("live_k"))
-    out = site.unionByName(mk)
-    return out.select("month_end", "country", "site", F.col("all_k").alias("kitchens_all"),
-                      F.col("live_k").alias("kitchens_live"), (F.col("all_k") - F.col("live_k")).alias("kitchens_non_live"))
+    """Unit capacity per month, market and site: the declared capacity of live sites,
+    the counted units of sites that are not live yet, and both together. Market rows
+    (site NULL) sum their sites; a market without sites in a month shows the
+    recognized unit count as live."""
+    sites = _site_capacity(spark, base_dir, cfg)
+    rows = sites.withColumn("site", F.col("facility_id").cast("string")).drop("facility_id").unionByName(
+        _market_capacity(spark, base_dir, cfg, sites).withColumn("site", F.lit(None).cast("string")))
+    return rows.select("month_end", "country", "site", (F.col("live_k") + F.col("non_live_k")).alias("kitchens_all"),
+                       F.col("live_k").alias("kitchens_live"), F.col("non_live_k").alias("kitchens_non_live"))
 
 
 @memoized
@@ -286,6 +277,7 @@ def country_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = None
             "no": flows.new_occupied(spark, base_dir, cfg),
             "nr": book.net_rr(spark, base_dir, cfg),
             "rc": book.revenue_churn_rate(spark, base_dir, cfg),
+            "pb": book.prior_book(spark, base_dir, cfg),
         }
         fam = _freeze_all(fam, _job_slots(spark, c.parallel_jobs))
     g = _assemble(market_grid(spark, base_dir, c), fam, k)
@@ -297,16 +289,23 @@ def country_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = None
         return F.coalesce(x, F.lit(0))
     not_future = F.col("month_end") <= F.lit(c.current_month_end)
     tsp = f("sp", "total_kitchen_space")
+    # Months without a feed row show the fresh flows, over the previous month's book as rates.
+    added = F.coalesce(f("lf", "rra_usd"), F.when(not_future, f("fr", "rra_usd")), F.lit(0.0))
+    lost = F.coalesce(f("lf", "rrl_usd"), f("fr", "rrl_usd"), F.lit(0.0))
+    prior = f("pb", "prior_book_usd")
+    team_size = F.coalesce(f("sc", "sales_team_size"),
+                           F.when(F.col("month_end") >= F.lit(c.roster_cutover), f("rh", "sales_team_size")))
+    wins, value = z(f("ms", "cws")), z(f("cv", "tcv_usd"))
     expr = {
         "month_end": F.col("month_end"), "country": F.col("country"),
         "cws": z(f("ms", "cws")), "approved_deals": z(f("ad", "approved_deals")),
         "cw_duration": F.round(F.coalesce(f("ms", "cw_duration"), f("wd", "cw_duration")), 1),
         "cw_lf_usd": z(f("fr", "rra_usd")),
-        "sales_team_cw_productivity": f("tp", "sales_team_cw_productivity"),
-        "sales_team_tcv_productivity": f("tp", "sales_team_tcv_productivity"),
-        "churns_excl_transfers": z(f("cd", "churns_excl_transfers")), "rrl": f("ib", "rrl_filled"),
-        "net_adds": f("ms", "net_adds"), "rra_usd": f("lf", "rra_usd"), "rrl_usd": f("lf", "rrl_usd"),
-        "nrra_usd": f("lf", "nrra_usd"), "occupancy": f("oc", "occupancy"),
+        "sales_team_cw_productivity": ratio(wins, team_size),
+        "sales_team_tcv_productivity": ratio(value, team_size),
+        "churns_excl_transfers": z(f("cd", "churns_excl_transfers")), "rrl": F.coalesce(f("ib", "rrl_filled"), ratio(lost, prior)),
+        "net_adds": f("ms", "net_adds"), "rra_usd": added, "rrl_usd": lost,
+        "nrra_usd": added - lost, "occupancy": f("oc", "occupancy"),
         "occupied_kitchens": f("ms", "occupied_kitchens"),
         "occupancy_space_rate": ratio(f("sp", "occupied_kitchen_space"), tsp),
         "sold_space_rate": ratio(f("sp", "sold_status_kitchen_space"), tsp),
@@ -318,8 +317,9 @@ def country_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = None
         "net_sold_approved_rate": f("fp", "net_sold_approved_rate"),
         "xrra_usd": z(f("ax", "xrra_usd")),
         # Market loss by move-in uses the recognized (lag-filled) loss; its rate uses the fresh loss.
-        "xrrl_usd": z(f("lf", "rrl_usd")), "nrrx_usd": z(f("ax", "xrra_usd")) - z(f("lf", "rrl_usd")),
-        "rra": f("ib", "rra_filled"), "nrra": f("ib", "nrra_filled"),
+        "xrrl_usd": lost, "nrrx_usd": z(f("ax", "xrra_usd")) - lost,
+        "rra": F.coalesce(f("ib", "rra_filled"), F.when(not_future, ratio(added, prior))),
+        "nrra": F.coalesce(f("ib", "nrra_filled"), ratio(added - lost, prior)),
         "tcv_usd": F.when(not_future, z(f("cv", "tcv_usd"))),
         "cws_excl_delayed_transfer": f("ms", "cws"),
         "cws_pct_inbound": f("ins", "cws_pct_inbound"), "rra_pct_inbound": f("ins", "rra_pct_inbound"),
@@ -329,10 +329,10 @@ def country_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = None
         "cw_ret_12m": F.coalesce(f("ms", "mart_cw_ret_12m"), f("cr", "cw_ret_12m")),
         "cr_cws": z(f("crf", "cr_cws")), "cr_rra_usd": z(f("crf", "cr_rra_usd")), "cr_churns": z(f("crc", "cr_churns")),
         "cr_rrl_usd": z(f("crf", "cr_rrl_usd")), "cr_nrra_usd": z(f("crf", "cr_nrra_usd")),
-        "sales_team_size": f("sc", "sales_team_size"), "sdrs": f("fte", "sdr_fte"), "aes": f("rh", "aes"),
-        "ae_cw_productivity": f("tp", "ae_cw_productivity"),
+        "sales_team_size": team_size, "sdrs": f("fte", "sdr_fte"), "aes": f("rh", "aes"),
+        "ae_cw_productivity": ratio(wins, f("rh", "aes")),
         "ae_cw_prod_excl_transfers": ratio(f("cw", "cws"), f("rh", "aes")),
-        "ae_tcv_productivity": f("tp", "ae_tcv_productivity"),
+        "ae_tcv_productivity": ratio(value, f("rh", "aes")),
         "ae_cw_prod_trial": F.lit(None), "ae_deals": F.lit(None),
         "avg_days_approved_to_access": f("dt", "avg_days_approved_to_access"),
         "nonlive_true_sold_rate": f("nl", "sold_rate_w_approved_non_live"),
@@ -413,7 +413,9 @@ def _site_live_status(spark, base_dir, cfg) -> DataFrame:
     snap = snap_u.groupBy("month_end", F.col("facility_id").alias("site")).agg(
         F.count_if(st == "sold").alias("s_s"), F.count_if(st == "occupied").alias("s_o"),
         F.count_if(st == "churning").alias("s_c"), F.count_if((st == "vacant") & F.col("_ok").isNotNull()).alias("s_v"))
-    j = snap.join(hist, ["month_end", "site"], "full")
+    vacant = (capacity.vacant_approved_units(spark, base_dir, cfg)
+              .groupBy("month_end", F.col("facility_id").alias("site")).agg(F.count("*").alias("h_v")))
+    j = snap.join(hist, ["month_end", "site"], "full").join(vacant, ["month_end", "site"], "left")
     closed = (F.col("month_end") < F.lit(c.current_month_start)) & F.col("h_c").isNotNull()
 
     def z(x):
@@ -422,50 +424,74 @@ def _site_live_status(spark, base_dir, cfg) -> DataFrame:
                     F.when(closed, F.col("h_c") - F.col("h_a")).otherwise(z("s_s")).alias("live_sold_k"),
                     F.when(closed, F.col("h_a") - F.col("h_ch")).otherwise(z("s_o")).alias("live_occupied_k"),
                     F.when(closed, F.col("h_ch")).otherwise(z("s_c")).alias("live_churning_k"),
-                    z("s_v").alias("live_vacant_appr_k"))
+                    F.when(closed, z("h_v")).otherwise(z("s_v")).alias("live_vacant_appr_k"))
+
+
+def _by_site(spark, base_dir, cfg) -> dict[str, DataFrame]:
+    """The market jobs over priced deals, run per site: their market column holds the site's id."""
+    jobs = {"wm": flows.win_mix, "in": flows.inbound_share, "cf": flows.cloud_retail_flows, "cc": _cr_churns,
+            "sm": book.segment_mix, "rn": book.renewals, "ot": book.outstanding_contract_value, "ra": book.revenue_age,
+            "cb": book.churn_breakdown, "cr": book.cohort_retention, "pb": book.prior_book, "sf": capacity.space_flows}
+    return {name: job(spark, base_dir, cfg).withColumn("facility_id", F.expr("try_cast(country as bigint)"))
+            .drop("country").where("facility_id is not null") for name, job in jobs.items()}
+
+
+# Site columns taken as they are from the jobs of ``_by_site``; the second group shows 0 where a site has none.
+SITE_SHARES = {
+    "wm": ("cw_term_lte_6m", "cw_term_7_12m", "cw_term_13_18m", "cw_term_19_24m", "cw_term_25_36m", "cw_term_gt_36m",
+           "rra_term_lte_6m", "rra_term_7_12m", "rra_term_13_18m", "rra_term_19_24m", "rra_term_25_36m",
+           "rra_term_gt_36m", "rra_pct_cpu_hybrid", "rra_pct_startups", "rra_pct_independents", "rra_pct_growth",
+           "rra_pct_enterprise"),
+    "in": ("cws_pct_inbound", "rra_pct_inbound"),
+    "sm": ("cw_pct_cpu_hybrid", "occ_pct_cpu_hybrid", "rr_occ_pct_cpu_hybrid", "cw_pct_startups", "cw_pct_independents",
+           "cw_pct_growth", "cw_pct_enterprise", "occ_pct_startups", "occ_pct_independents", "occ_pct_growth",
+           "occ_pct_enterprise", "rr_pct_startups", "rr_pct_independents", "rr_pct_growth", "rr_pct_enterprise"),
+    "rn": ("rrr",), "ot": ("outstanding_tcv_duration", "pct_occupants_missing_rev"),
+    "ra": ("rr_age_months", "rrl_age_months"),
+    "cb": ("churn_rate_excl_transfers", "pct_premature_churns", "churn_rate_incl_transfers", "pct_pre_access_of_churns",
+           "pct_non_live_of_churns"),
+    "cr": ("cw_ret_to_date", "cw_ret_3m", "cw_ret_6m", "cw_ret_18m", "cw_ret_24m", "cw_acc_ret_to_date", "cw_acc_ret_3m",
+           "cw_acc_ret_6m", "cw_acc_ret_12m", "cw_acc_ret_18m", "cw_acc_ret_24m"),
+    "sf": ("sold_kitchen_space", "churn_kitchen_space", "approved_kitchen_space"),
+}
+SITE_AMOUNTS = {
+    "rn": ("renewal_cws", "rrr_usd"), "ot": ("outstanding_tcv_usd",), "cc": ("cr_churns",),
+    "cb": ("transfers", "pre_access_churns", "non_live_churns"),
+    "cf": ("cr_cws", "cr_rra_usd", "cr_rrl_usd", "cr_nrra_usd"),
+}
 
 
 @memoized
 def facility_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
-    """The monthly site metric table: 136 columns per (month, site). Loss rates
-    divide a site's move-in loss by its market's book of the previous month."""
+    """The monthly site metric table: 136 columns for every month and site of the
+    roster. Recognized figures come first, fresh ones fill what the feed lacks; team
+    columns stay empty, since teams belong to markets. The loss rate by move-in divides
+    by the market's book of the previous month, the other rates by the site's own."""
     inp = inputs(spark, base_dir, cfg)
     c = inp.cfg
     checkpoint_dir(spark)
-    shared = [[conform.deals_with_rates(spark, base_dir, cfg), capacity.unit_months(spark, base_dir, cfg, include_bp=True),
-               conform.open_approvals(spark, base_dir, cfg), capacity.contract_unit_months(spark, base_dir, cfg)],
-              [conform.deal_base_wide(spark, base_dir, cfg, include_bp=True), book.occupied_book(spark, base_dir, cfg)]]
+    per_site = replace(c, by_site=True)
+    shared = [[conform.deals_with_rates(spark, base_dir, cfg), conform.deals_with_rates(spark, base_dir, per_site),
+               capacity.unit_months(spark, base_dir, cfg, include_bp=True), conform.open_approvals(spark, base_dir, cfg),
+               capacity.contract_unit_months(spark, base_dir, cfg)],
+              [conform.deal_base_wide(spark, base_dir, cfg, include_bp=True), conform.deal_base_wide(spark, base_dir, per_site),
+               book.occupied_book(spark, base_dir, per_site)]]
     with _Shared(shared, _job_slots(spark, c.parallel_jobs)):
         appr = (flows.approval_candidates(inp.table("deals")).filter(F.col("facility_id").isNotNull())
                 .groupBy(F.last_day("approved_date").alias("month_end"), "facility_id")
                 .agg(F.count("*").alias("approved_deals")))
-        units = conform.kitchen_universe(spark, base_dir, cfg).select(F.col("kitchen_id").alias("_k"),
-                                                                       F.col("facility_id").alias("_f"))
-        site_book = (book.occupied_book(spark, base_dir, cfg).join(units, F.col("kitchen_id") == F.col("_k"))
-                     .groupBy(F.last_day(F.add_months("month_end", 1)).alias("month_end"),
-                              F.col("_f").alias("facility_id"))
-                     .agg(F.sum("lf_usd").alias("prior_site_book")))
+        feed = site_recognized_metrics(spark, base_dir, cfg).where("facility_id is not null")
         fam = {"fl": site_flow_measures(spark, base_dir, cfg), "st": _site_stocks(spark, base_dir, cfg), "ap": appr,
-               "sb": site_book,
                "ns": capacity.net_sold_rate(spark, base_dir, cfg), "lv": _site_live_status(spark, base_dir, cfg),
-               "pb": book.prior_book(spark, base_dir, cfg)}
-        fam = _freeze_all(fam, _job_slots(spark, c.parallel_jobs))
-    sites = conform.site_types(spark, base_dir, cfg).select(
-        "facility_id", F.col("site_name").alias("facility_name"), F.col("site_country").alias("country"),
-        F.col("site_type").alias("facility_type"))
-    acc = inp.table("accounts").select(F.col("facility_id").alias("_a"), "declared_kitchens", "go_live_date",
-                                       "partial_go_live_date", "inactive_date", "is_deleted")
+               "ms": feed, **_by_site(spark, base_dir, per_site)}
+        fam = _freeze_all(fam | {"market_book": book.prior_book(spark, base_dir, cfg)}, _job_slots(spark, c.parallel_jobs))
+    market_book = fam.pop("market_book").select("month_end", "country", F.col("prior_book_usd").alias("market_book_usd"))
+    go_live = conform.site_types(spark, base_dir, cfg).select("facility_id", "site_go_live")
     s0, s1 = c.spine_start.replace(day=1), c.spine_end.replace(day=1)
-    g = (sites.select("*", F.explode(F.sequence(F.lit(s0), F.lit(s1), F.expr("INTERVAL 1 MONTH"))).alias("ms"))
+    g = (site_roster(spark, base_dir, cfg).join(go_live, "facility_id", "left")
+         .select("*", F.explode(F.sequence(F.lit(s0), F.lit(s1), F.expr("INTERVAL 1 MONTH"))).alias("ms"))
          .withColumn("month_end", F.last_day("ms")).drop("ms"))
-    g = g.join(acc, F.col("facility_id") == F.col("_a"), "left")
-    k = ["month_end", "facility_id"]
-    g = _assemble(g, {name: fam[name] for name in ("fl", "st", "ns", "lv", "ap", "sb")}, k)
-    pb = fam["pb"].select(F.col("month_end").alias("_pm"), F.col("country").alias("_pc"), "prior_book_usd")
-    g = g.join(pb, (F.col("month_end") == F.col("_pm")) & (F.col("country") == F.col("_pc")), "left")
-    # Keep sites with any activity or capacity in the month.
-    g = g.filter(F.coalesce(F.col("st__units"), F.col("fl__cws"), F.col("fl__xrra_usd"), F.col("fl__xrrl_usd"))
-                 .isNotNull())
+    g = _assemble(g, fam, ["month_end", "facility_id"]).join(market_book, ["month_end", "country"], "left")
     m = F.col("month_end")
 
     def f(name, col):
@@ -473,45 +499,61 @@ def facility_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = Non
 
     def z(x):
         return F.coalesce(x, F.lit(0))
-    cap = F.when(F.col("declared_kitchens") > 0, F.col("declared_kitchens")).otherwise(f("st", "units"))
-    live_acc = F.coalesce((F.col("go_live_date") <= m) & (F.col("inactive_date").isNull() | (F.col("inactive_date") > m))
-                          & ~F.coalesce(F.col("is_deleted"), F.lit(False)), F.lit(False))
+
+    def present(x):
+        return F.when(x != 0, x)
+    not_future = m <= F.lit(c.current_month_end)
+    units = z(f("st", "units"))
+    cap = F.when(F.col("declared_kitchens") > 0, F.col("declared_kitchens")).otherwise(units)
+    live = F.coalesce(F.col("site_go_live") <= m, F.lit(False))
     S, O, C, V = (z(f("lv", x)) for x in ("live_sold_k", "live_occupied_k", "live_churning_k", "live_vacant_appr_k"))
-    tsp = f("st", "total_kitchen_space")
+    tsp, sold, own_book = f("st", "total_kitchen_space"), z(f("ns", "net_sold_k")), f("pb", "prior_book_usd")
+    added = F.coalesce(present(f("ms", "rra_usd")), F.when(not_future, f("fl", "rra_usd")), F.lit(0.0))
+    lost = F.coalesce(present(f("ms", "rrl_usd")), f("fl", "rrl_usd"), F.lit(0.0))
+    # A feed rate whose implied base is tiny is an error of the feed.
+    sound = ~F.coalesce(ratio(f("ms", "rra_usd"), f("ms", "rra_pct")) < c.min_implied_base, F.lit(False))
+    churns = F.coalesce(f("ms", "churns"), f("fl", "churns_excl_transfers"), F.lit(0))
     expr = {
-        "month_end": m, "country": F.col("country"), "cws": z(f("fl", "cws")), "cw_duration": f("fl", "cw_duration"),
-        "cw_lf_usd": z(f("fl", "rra_usd")), "rra_usd": z(f("fl", "rra_usd")), "rrl_usd": z(f("fl", "rrl_usd")),
-        "nrra_usd": z(f("fl", "nrra_usd")), "tcv_usd": f("fl", "tcv_usd"),
-        "occupied_kitchens": f("st", "occupied_kitchens"), "occupancy": ratio(f("st", "occupied_kitchens"), cap),
+        "month_end": m, "country": F.col("country"), "cws": z(f("fl", "cws")), "approved_deals": z(f("ap", "approved_deals")),
+        "cw_duration": F.round(F.coalesce(f("ms", "cw_duration"), f("fl", "cw_duration")), 1),
+        "cw_lf_usd": z(f("fl", "rra_usd")), "churns_excl_transfers": churns,
+        "net_adds": F.coalesce(f("ms", "net_adds"), z(f("fl", "cws")) - churns),
+        "rra_usd": added, "rrl_usd": lost, "nrra_usd": added - lost, "tcv_usd": z(f("fl", "tcv_usd")),
+        "rra": F.coalesce(F.when(sound, f("ms", "rra_pct")), F.when(not_future, ratio(z(f("fl", "rra_usd")), own_book))),
+        "rrl": F.coalesce(f("ms", "rrl_pct"), ratio(z(f("fl", "rrl_usd")), own_book)),
+        "nrra": F.coalesce(F.when(sound, f("ms", "nrra_pct")), ratio(z(f("fl", "nrra_usd")), own_book)),
+        "cws_excl_delayed_transfer": z(F.coalesce(f("ms", "cws_no_transfer"), f("fl", "cws"))),
+        "avg_days_cw_to_access": F.coalesce(F.when(f("ms", "avg_days_cw_to_access") >= 0, f("ms", "avg_days_cw_to_access")),
+                                            f("fl", "avg_days_cw_to_access")),
+        "cw_ret_12m": F.coalesce(f("ms", "cw_ret_12m"), f("cr", "cw_ret_12m")),
+        "occupied_kitchens": z(f("st", "occupied_kitchens")), "occupancy": ratio(f("st", "occupied_kitchens"), cap),
         "total_kitchens": cap, "total_kitchen_space": tsp,
         "occupied_kitchen_space": f("st", "occupied_kitchen_space"),
         "sold_status_kitchen_space": f("st", "sold_status_kitchen_space"),
         "all_sold_kitchen_space": f("st", "all_sold_kitchen_space"),
         "occupancy_space_rate": ratio(f("st", "occupied_kitchen_space"), tsp),
-        "sold_space_rate": ratio(f("st", "sold_status_kitchen_space"), tsp),
+        "sold_space_rate": ratio(f("sf", "sold_kitchen_space"), tsp),
         "all_sold_space_rate": ratio(f("st", "all_sold_kitchen_space"), tsp),
-        "net_sold_approved_inc": f("ns", "net_sold_approved_inc"),
+        "churn_space_rate": ratio(f("sf", "churn_kitchen_space"), tsp),
+        "approved_space_rate": ratio(f("sf", "approved_kitchen_space"), tsp),
+        "net_sold_approved_inc": z(f("ns", "net_sold_approved_inc")),
         "net_sold_approved_rate": f("ns", "net_sold_approved_rate"),
         "xrra_usd": z(f("fl", "xrra_usd")), "xrrl_usd": z(f("fl", "xrrl_usd")), "nrrx_usd": z(f("fl", "nrrx_usd")),
-        "new_occupied_k": z(f("fl", "new_occupied_k")),
-        "churns_excl_transfers": z(f("fl", "churns_excl_transfers")),
-        "approved_deals": z(f("ap", "approved_deals")),
-        # Site revenue rates over the site's own book of the previous month.
-        "rra": ratio(z(f("fl", "rra_usd")), f("sb", "prior_site_book")),
-        "rrl": ratio(z(f("fl", "rrl_usd")), f("sb", "prior_site_book")),
-        "nrra": ratio(z(f("fl", "nrra_usd")), f("sb", "prior_site_book")),
-        "avg_days_cw_to_access": f("fl", "avg_days_cw_to_access"),
-        "kitchens_all_facilities": f("st", "units"),
-        "kitchens_live_facilities": F.when(F.col("go_live_date") <= m, f("st", "units")).otherwise(0),
-        "kitchens_non_live_facilities": F.when(F.col("go_live_date") <= m, 0).otherwise(f("st", "units")),
-        "sold_kitchens_all": f("ns", "net_sold_k"), "sold_rate_all": f("ns", "net_sold_rate"),
+        "kitchens_all_facilities": cap, "kitchens_live_facilities": F.when(live, cap).otherwise(0),
+        "kitchens_non_live_facilities": F.when(live, 0).otherwise(cap),
+        "all_facilities": F.lit(1), "live_facilities": live.cast("int"), "non_live_facilities": (~live).cast("int"),
+        "sold_kitchens_all": sold, "sold_rate_all": ratio(sold, cap),
+        "sold_kitchens_live": F.when(live, sold).otherwise(0), "sold_rate_live": F.when(live, ratio(sold, cap)),
+        "sold_kitchens_non_live": F.when(live, 0).otherwise(sold), "sold_rate_non_live": F.when(~live, ratio(sold, cap)),
         "facility_id": F.col("facility_id"), "facility_name": F.col("facility_name"),
         "live_sold_k": S, "live_occupied_k": O, "live_churning_k": C, "live_vacant_appr_k": V,
         "live_sold_rate": ratio(S + O + C, cap), "live_sold_rate_approved": ratio(S + O + C + V, cap),
-        "live_true_sold_rate": ratio(S + O + V, cap), "is_live_account": live_acc,
+        "live_true_sold_rate": ratio(S + O + V, cap), "is_live_account": F.col("is_live_account"),
         "facility_type": F.col("facility_type"),
-        "xrrl_pct": ratio(z(f("fl", "xrrl_usd")), "prior_book_usd"),
+        "xrrl_pct": ratio(z(f("fl", "xrrl_usd")), "market_book_usd"),
     }
+    expr |= {x: f(name, x) for name, cols in SITE_SHARES.items() for x in cols}
+    expr |= {x: z(f(name, x)) for name, cols in SITE_AMOUNTS.items() for x in cols}
     return g.select(*[_typed(x, expr.get(x, F.lit(None))) for x in FACILITY_COLUMNS])
 
 

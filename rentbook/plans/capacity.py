@@ -26,16 +26,22 @@ from rentbook.plans.conform import (accounts_dim, deal_base_wide, field_changes,
 from rentbook.plans.sql_common import DB_ONLY, FX_CTE, MONTHS_CTE, TOTAL_SQL, UNIVERSE_CTE, as_cte, with_sql
 
 
-@memoized
-def declared_capacity(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
-    """Declared unit capacity (TKN) of live, undeleted site accounts per market
-    and month end; a partial go-live counts as live."""
+def counted_accounts(spark, base_dir, cfg=None) -> DataFrame:
+    """Undeleted site accounts of known markets, repeated for each month end at which
+    they are live; a partial go-live counts as live."""
     inp = inputs(spark, base_dir, cfg)
     c = inp.cfg
     a = inp.table("accounts").filter((F.col("is_facility") == F.lit(True)) & (F.col("is_deleted") == F.lit(False)))
     a = in_markets(a, "country", markets(spark, base_dir, cfg), c.broadcast_max_rows)
     a = a.withColumn("_start", F.least("go_live_date", "partial_go_live_date"))
-    ex = expand_active(a, "_start", "inactive_date", c)
+    return expand_active(a, "_start", "inactive_date", c)
+
+
+@memoized
+def declared_capacity(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
+    """Declared unit capacity (TKN) of live site accounts per market and month end."""
+    c = cfg_of(spark, base_dir, cfg)
+    ex = counted_accounts(spark, base_dir, cfg)
     return by_market(ex, [F.coalesce(F.sum("declared_kitchens"), F.lit(0)).cast("long").alias("total_kitchens_tkn")], c)
 
 
@@ -118,12 +124,31 @@ def status_occupancy(spark: SparkSession, base_dir: str, cfg: Config | None = No
     return g.withColumn("occupancy", ratio("occupied_kitchens", "total_kitchens"))
 
 
+def space_flows(spark, base_dir, cfg=None) -> DataFrame:
+    """Floor area won, churned and approved per market and month."""
+    c = cfg_of(spark, base_dir, cfg)
+    sizes = kitchen_universe(spark, base_dir, cfg).select(F.col("kitchen_id").alias("_k"), F.col("size_sqm").alias("sz"))
+    b = deal_base_wide(spark, base_dir, cfg).join(sizes, F.col("kitchen_id") == F.col("_k"), "inner")
+    from rentbook.plans.flows import events
+    won_q = F.col("won") & F.col("won_date").isNotNull() & not_true("member_transfer")
+    churn_q = F.col("churn_date").isNotNull() & not_true("member_transfer") & not_true("churn_transfer")
+    appr_q = ((norm("stage") == "approved") & F.col("approved_date").isNotNull()
+              & (F.coalesce(F.col("transfer_status"), F.lit("")) != "Member Transfer"))
+    ev = events(b, ["country", "sz"], [
+        (F.when(won_q, F.col("win_month")), {"k": F.lit("s")}),
+        (F.when(churn_q, F.col("churn_month")), {"k": F.lit("c")}),
+        (F.when(appr_q, F.last_day("approved_date")), {"k": F.lit("a")}),
+    ], {"k": F.lit("")})
+    return by_market(ev, [F.sum(F.when(F.col("k") == "s", F.col("sz"))).alias("sold_kitchen_space"),
+                          F.sum(F.when(F.col("k") == "c", F.col("sz"))).alias("churn_kitchen_space"),
+                          F.sum(F.when(F.col("k") == "a", F.col("sz"))).alias("approved_kitchen_space")], c)
+
+
 @memoized
 def space_metrics(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Floor-area stocks (total, occupied, sold status, net sold) and flows (won,
     churned, approved) per market and month."""
     c = cfg_of(spark, base_dir, cfg)
-    base = deal_base_wide(spark, base_dir, cfg)
     um = net_sold_unit_months(spark, base_dir, cfg)
     sq = F.col("size_sqm")
     stocks = by_market(um.select("month_end", "country", "size_sqm", F.coalesce(occupied_now(), F.lit(False)).alias("occ"),
@@ -132,22 +157,7 @@ def space_metrics(spark: SparkSession, base_dir: str, cfg: Config | None = None)
                         F.sum(F.when(F.col("occ"), sq)).alias("occupied_kitchen_space"),
                         F.sum(F.when(F.col("sold"), sq)).alias("sold_status_kitchen_space"),
                         F.sum(F.when(F.col("net_sold"), sq)).alias("all_sold_kitchen_space")], c)
-    sizes = kitchen_universe(spark, base_dir, cfg).select(F.col("kitchen_id").alias("_k"), F.col("size_sqm").alias("sz"))
-    b = base.join(sizes, F.col("kitchen_id") == F.col("_k"), "inner")
-    from rentbook.plans.flows import events
-    won_q = F.col("won") & F.col("won_date").isNotNull() & not_true("member_transfer")
-    churn_q = F.col("churn_date").isNotNull() & not_true("member_transfer") & not_true("churn_transfer")
-    appr_q = ((norm("stage") == "approved") & F.col("approved_date").isNotNull()
-              & (F.coalesce(F.col("transfer_status"), F.lit("")) != "Member Transfer"))
-    ev = events(b, ["country", "sz"], [
-        (F.when(won_q, F.col("win_month")), {"k": F.lit("s")}),
-        (F.when(churn_q, F.col("churn_month")), {"k": F.lit("c")}),
-        (F.when(appr_q, F.last_day("approved_date")), {"k": F.lit("a")}),
-    ], {"k": F.lit("")})
-    flows = by_market(ev, [F.sum(F.when(F.col("k") == "s", F.col("sz"))).alias("sold_kitchen_space"),
-                           F.sum(F.when(F.col("k") == "c", F.col("sz"))).alias("churn_kitchen_space"),
-                           F.sum(F.when(F.col("k") == "a", F.col("sz"))).alias("approved_kitchen_space")], c)
-    j = full_join(stocks, flows)
+    j = full_join(stocks, space_flows(spark, base_dir, cfg))
     cols = ["total_kitchen_space", "occupied_kitchen_space", "sold_status_kitchen_space", "all_sold_kitchen_space",
             "sold_kitchen_space", "churn_kitchen_space", "approved_kitchen_space"]
     return j.select("month_end", "country", *[F.col(x).cast("long").alias(x) for x in cols])
@@ -172,16 +182,22 @@ def net_sold_rate(spark: SparkSession, base_dir: str, cfg: Config | None = None)
                     ratio("net_sold_approved_inc", cap).alias("net_sold_approved_rate"))
 
 
+def units_before_go_live(spark, base_dir, cfg=None) -> DataFrame:
+    """Counted units, repeated for each month end from their creation until their site goes live."""
+    c = cfg_of(spark, base_dir, cfg)
+    u = kitchen_universe(spark, base_dir, cfg).filter(~F.col("is_bp"))
+    sites = site_types(spark, base_dir, cfg).select(F.col("facility_id").alias("_s"), "site_go_live")
+    u = u.join(sites, F.col("facility_id") == F.col("_s"), "inner").filter(F.col("site_go_live").isNotNull())
+    return expand_active(u, "created_date", "site_go_live", c)
+
+
 @memoized
 def non_live_sold_rate(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Sold share of units at sites not yet live at each month end, with and
     without currently approved deals; every deal on the unit counts."""
     inp = inputs(spark, base_dir, cfg)
     c = inp.cfg
-    u = kitchen_universe(spark, base_dir, cfg).filter(~F.col("is_bp"))
-    sites = site_types(spark, base_dir, cfg).select(F.col("facility_id").alias("_s"), "site_go_live")
-    u = u.join(sites, F.col("facility_id") == F.col("_s"), "inner").filter(F.col("site_go_live").isNotNull())
-    um = expand_active(u, "created_date", "site_go_live", c)
+    um = units_before_go_live(spark, base_dir, cfg)
     deals = inp.table("deals").select("kitchen_id", "won_date", "churn_date", "stage")
     um = with_net_sold(um, deals, F.lit(True), c)
     appr = (deals.filter(norm("stage") == "approved").select(F.col("kitchen_id").alias("_ak")).distinct())
@@ -284,17 +300,23 @@ def live_status_history(spark: SparkSession, base_dir: str, cfg: Config | None =
                       F.count_if("churning").alias("churning_k")], c)
 
 
+def vacant_approved_units(spark, base_dir, cfg=None) -> DataFrame:
+    """(kitchen_id, month_end) with market and site: units at live sites inside an open
+    approval at the month end and not under contract then."""
+    units = live_units(spark, base_dir, cfg).select(F.col("kitchen_id").alias("_uk"), "country", "facility_id",
+                                                    "created_date", "site_go_live")
+    oa = open_approvals(spark, base_dir, cfg).join(units, F.col("kitchen_id") == F.col("_uk"), "inner").filter(
+        (F.col("created_date") <= F.col("month_end")) & (F.col("site_go_live") <= F.col("month_end")))
+    return oa.join(contract_unit_months(spark, base_dir, cfg).select("kitchen_id", "month_end"),
+                   ["kitchen_id", "month_end"], "left_anti")
+
+
 @memoized
 def vacant_approved_history(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Units at live sites inside an open approval at each month end that are
-    not under contract then."""
+    not under contract then, per market."""
     c = cfg_of(spark, base_dir, cfg)
-    units = live_units(spark, base_dir, cfg).select(F.col("kitchen_id").alias("_uk"), "country",
-                                                    "created_date", "site_go_live")
-    oa = open_approvals(spark, base_dir, cfg).join(units, F.col("kitchen_id") == F.col("_uk"), "inner").filter(
-        (F.col("created_date") <= F.col("month_end")) & (F.col("site_go_live") <= F.col("month_end")))
-    oa = oa.join(contract_unit_months(spark, base_dir, cfg).select("kitchen_id", "month_end"),
-                 ["kitchen_id", "month_end"], "left_anti")
+    oa = vacant_approved_units(spark, base_dir, cfg)
     return by_market(oa.select("month_end", "country"), [F.count("*").alias("vacant_appr_k")], c)
 
 

@@ -106,11 +106,24 @@ def kitchen_universe(spark: SparkSession, base_dir: str, cfg: Config | None = No
     return inp.memo("kitchen_universe", lambda: leasable_units(spark, base_dir, cfg, ("K",)))
 
 
+# Deal columns that no job reads together with the rates; left out so that cached copies stay narrow.
+UNPRICED_COLUMNS = ("deal_name", "last_stage_change_date", "lost_date", "churn_notice_date", "churn_type", "owner",
+                    "modified_at", "is_deleted", "transfer_churn")
+
+
 def deals_with_rates(spark, base_dir, cfg=None) -> DataFrame:
-    """All deals with the three win-month rate policies attached."""
+    """All deals with the three win-month rate policies attached. With ``by_site`` the
+    market column then holds the site's id: that of the deal's unit, else the deal's own."""
     inp = inputs(spark, base_dir, cfg)
-    return inp.memo("deals_rates", lambda: rates_at(spark, base_dir, cfg, inp.table("deals"),
-                                                    "won_date", ALL_POLICIES))
+
+    def build():
+        d = rates_at(spark, base_dir, cfg, inp.table("deals").drop(*UNPRICED_COLUMNS), "won_date", ALL_POLICIES)
+        if not inp.cfg.by_site:
+            return d
+        units = inp.table("kitchens").select("kitchen_id", F.col("facility_id").alias("_site"))
+        return (d.join(units, "kitchen_id", "left")
+                .withColumn("country", F.coalesce("_site", "facility_id").cast("string")).drop("_site"))
+    return inp.memo("deals_rates", build)
 
 
 @memoized
@@ -127,7 +140,7 @@ def deal_base_wide(spark, base_dir, cfg=None, include_bp: bool = False) -> DataF
 
     def build():
         u = kitchen_universe(spark, base_dir, cfg)
-        if not include_bp:
+        if not include_bp and not inp.cfg.by_site:
             u = u.filter(~F.col("is_bp"))
         d = deals_with_rates(spark, base_dir, cfg).filter(is_delivery("product"))
         d = d.join(u.select("kitchen_id").distinct(), "kitchen_id", "left_semi")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentbook.config import Config
-from rentbook.functions.columns import is_won, not_true, ratio
+from rentbook.functions.columns import ratio
 from rentbook.plans import book, capacity, flows, mart, team
 from rentbook.plans.base import inputs, memoized
 from rentbook.plans.common import full_join
@@ -82,20 +82,18 @@ def derive_mart(spark: SparkSession, base_dir: str, cfg: Config | None = None) -
 
 @memoized
 def distribution_fill(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
-    """Contract-length mix of each (month, market): the recognized one, except
-    that a whole recognized distribution summing to zero in a month that is not
-    in the future is replaced by the fresh one (all buckets together)."""
+    """Revenue shares of the feed's three customer segments per month and market. Where
+    they sum to zero in a month that is not in the future, all three are replaced by
+    the fresh shares of the occupied book: start-ups, independents, and the rest."""
     c = inputs(spark, base_dir, cfg).cfg
-    rec = derive_mart(spark, base_dir, cfg).select(
-        F.col("period_end_date").alias("month_end"),
-        F.when(F.col("location_level") == "region", F.lit(c.total_label)).otherwise(F.col("location")).alias("country"),
-        *[F.col(t).alias(f"r_{t}") for t in TERM_FIELDS])
-    fresh = flows.win_mix(spark, base_dir, cfg).select("month_end", "country", *[F.col(t).alias(f"f_{t}") for t in TERM_FIELDS])
-    j = rec.join(fresh, ["month_end", "country"], "left")
-    total = sum((F.coalesce(F.col(f"r_{t}"), F.lit(0.0)) for t in TERM_FIELDS), F.lit(0.0))
-    fill = (total == 0) & (F.col("month_end") <= F.lit(c.current_month_end))
-    return j.select("month_end", "country", fill.alias("filled"),
-                    *[F.when(fill, F.col(f"f_{t}")).otherwise(F.col(f"r_{t}")).alias(t) for t in TERM_FIELDS])
+    k = ["month_end", "country"]
+    fresh = book.segment_mix(spark, base_dir, cfg).select(
+        *k, F.col("rr_pct_startups").alias("f_a"), F.col("rr_pct_independents").alias("f_b"),
+        (F.col("rr_pct_growth") + F.col("rr_pct_enterprise")).alias("f_c"))
+    j = mart.mart_slice(spark, base_dir, cfg).select(*k, *mart.REV_SEGMENTS).join(fresh, k, "left")
+    fill = (sum(F.col(x) for x in mart.REV_SEGMENTS) == 0) & (F.col("month_end") <= F.lit(c.current_month_end))
+    return j.select(*k, fill.alias("filled"), *[F.when(fill, F.col(f)).otherwise(F.col(x)).alias(x)
+                                                for x, f in zip(mart.REV_SEGMENTS, ("f_a", "f_b", "f_c"))])
 
 
 @memoized
@@ -147,20 +145,16 @@ def override_invalid(spark: SparkSession, base_dir: str, cfg: Config | None = No
                        F.col("rra_usd").cast("double").alias("rra_usd"), F.col("rra_pct").cast("double").alias("rra"),
                        F.col("rrl_pct").cast("double").alias("rrl"), F.col("nrra_pct").cast("double").alias("nrra"))
     feed = feed.join(_site_keys(spark, base_dir, cfg), "_name_key", "inner")
-    d = inp.table("deals").filter(is_won("stage") & F.col("won_date").isNotNull() & F.col("access_date").isNotNull()
-                                  & not_true("member_transfer"))
-    gap = F.datediff("access_date", "won_date")
-    clean = (d.filter(gap >= 0).groupBy(F.last_day("won_date").alias("month_end"), "facility_id")
-             .agg(F.avg(gap).alias("clean_days")))
     from rentbook.plans.sites import site_flow_measures
     sf = site_flow_measures(spark, base_dir, cfg).select("month_end", "facility_id", F.col("rra_usd").alias("f_rra"),
-                                                 F.col("rrl_usd").alias("f_rrl"))
+                                                 F.col("rrl_usd").alias("f_rrl"),
+                                                         F.col("avg_days_cw_to_access").alias("clean_days"))
     from rentbook.plans.conform import kitchen_universe
     units = kitchen_universe(spark, base_dir, cfg).select(F.col("kitchen_id").alias("_k"), F.col("facility_id").alias("_f"))
     sb = (book.occupied_book(spark, base_dir, cfg).join(units, F.col("kitchen_id") == F.col("_k"))
           .groupBy(F.last_day(F.add_months("month_end", 1)).alias("month_end"), F.col("_f").alias("facility_id"))
           .agg(F.sum("lf_usd").alias("site_book")))
-    j = (feed.join(clean, ["month_end", "facility_id"], "left").join(sf, ["month_end", "facility_id"], "left")
+    j = (feed.join(sf, ["month_end", "facility_id"], "left")
          .join(sb, ["month_end", "facility_id"], "left"))
     bad_base = F.coalesce(ratio("rra_usd", "rra") < c.min_implied_base, F.lit(False))
     fill_rra = ratio("f_rra", "site_book")

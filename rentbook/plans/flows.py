@@ -274,7 +274,7 @@ def inbound_share(spark: SparkSession, base_dir: str, cfg: Config | None = None)
         F.col("facility_id").alias("_a_fid"), F.col("country").alias("acct_country"))
     d = d.join(acc, F.col("facility_id") == F.col("_a_fid"), "inner")
     lf = F.coalesce(F.col("monthly_fee").cast("double"), F.lit(0.0)) * F.col("rate_currency_first")
-    b = d.select(F.last_day("won_date").alias("month_end"), F.col("acct_country").alias("country"),
+    b = d.select(F.last_day("won_date").alias("month_end"), F.col("country" if c.by_site else "acct_country").alias("country"),
                  lf.alias("lf"), contains_any("lead_source", c.inbound_keywords).alias("inb"))
     g = by_market(b, [F.count("*").alias("n"), F.count_if("inb").alias("cws_inbound"),
                       F.sum("lf").alias("lf_all"), F.sum(F.when(F.col("inb"), F.col("lf")).otherwise(0.0)).alias("lf_inb")], c)

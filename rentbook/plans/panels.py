@@ -31,7 +31,7 @@ class Block:
     # How the region row is filled when the stored total is missing:
     #   sum     the sum of the markets
     #   stored  nothing (the total must come from the table)
-    #   rate_lf markets weighted by the gross book
+    #   rate_lf markets weighted by the licence fee of wins, else by wins
     #   rate_cw markets weighted by wins
     #   ratio   sum of feeder one over sum of feeder two
     #   area    the same with floor areas
@@ -53,13 +53,13 @@ BLOCKS = (
     Block("rra_usd", "Recurring revenue added (USD)", "Revenue", "sum", summary=True),
     Block("rrl_usd", "Recurring revenue lost (USD)", "Revenue", "sum", summary=True),
     Block("nrra_usd", "Net recurring revenue added (USD)", "Revenue", "sum", summary=True),
-    Block("rra", "Revenue added rate", "Revenue", "stored", ("rra_usd", "gross_rr_usd")),
-    Block("rrl", "Revenue lost rate", "Revenue", "stored", ("rrl_usd", "gross_rr_usd")),
-    Block("nrra", "Net revenue added rate", "Revenue", "stored", ("nrra_usd", "gross_rr_usd")),
+    Block("rra", "Revenue added rate", "Revenue", "stored", ("rra_usd", "prior_book_usd")),
+    Block("rrl", "Revenue lost rate", "Revenue", "stored", ("rrl_usd", "prior_book_usd")),
+    Block("nrra", "Net revenue added rate", "Revenue", "stored", ("nrra_usd", "prior_book_usd")),
     Block("gross_rr_usd", "Recurring revenue book (USD)", "Revenue", "sum", summary=True),
     Block("rr_after_mko_mfo_usd", "Book at net fees (USD)", "Revenue", "sum"),
     Block("rr_discount_pct", "Discount share of the book", "Revenue", "rate_lf"),
-    Block("xrrl_pct", "Move-in revenue churn rate", "Revenue", "ratio", ("xrrl_usd", "gross_rr_usd")),
+    Block("xrrl_pct", "Move-in revenue churn rate", "Revenue", "ratio", ("xrrl_usd", "prior_book_usd")),
     Block("churns_excl_transfers", "Churns", "Occupancy", "sum", summary=True),
     Block("net_adds", "Net adds", "Occupancy", "sum"),
     Block("occupied_kitchens", "Occupied units", "Occupancy", "sum"),
@@ -113,14 +113,6 @@ CATALOG = {
 }
 
 
-def registry(spark: SparkSession) -> DataFrame:
-    """The panel blocks as a small DataFrame (one row per block, in order)."""
-    rows = [(i, b.field, b.label, b.section, b.kind, b.feeders[0] if b.feeders else None,
-             b.feeders[1] if len(b.feeders) > 1 else None, b.summary) for i, b in enumerate(BLOCKS)]
-    return spark.createDataFrame(rows, "block_order int, metric string, label string, section string, kind string, "
-                                       "feeder_1 string, feeder_2 string, summary boolean")
-
-
 def bridge_long(bridge: DataFrame, metrics, keys=("month_end", "country")) -> DataFrame:
     """(keys..., metric, value) of the listed bridge columns, as doubles; NULLs kept."""
     ms = list(dict.fromkeys(metrics))
@@ -132,7 +124,30 @@ def _fields():
     out = []
     for b in BLOCKS:
         out += [b.field, *b.feeders]
-    return out + ["gross_rr_usd", "cws", "kitchens_all_facilities"]
+    return out + ["cw_lf_usd", "cws"]
+
+
+def panel_source(spark: SparkSession, base_dir: str, cfg: Config | None) -> DataFrame:
+    """The country table with the book of the previous month, the base of the revenue
+    rates (a window over one market's months)."""
+    w = Window.partitionBy("country").orderBy("month_end")
+    return country_bridge(spark, base_dir, cfg).withColumn("prior_book_usd", F.lag("gross_rr_usd").over(w))
+
+
+LAYOUT = ("block_order int, line int, section string, metric string, label string, row_type string, kind string, "
+          "feeder_1 string, feeder_2 string, summary boolean")
+
+
+def layout(spark: SparkSession) -> DataFrame:
+    """The panel's lines in order: each block's headline, then its feeder rows. Feeders
+    are amounts, so their region row is the sum of the markets."""
+    rows = []
+    for i, b in enumerate(BLOCKS):
+        f1, f2 = (*b.feeders, None, None)[:2]
+        rows.append((i, 0, b.section, b.field, b.label, "headline", b.kind, f1, f2, b.summary))
+        rows += [(i, n, b.section, f, f"{b.label}: {f}", "feeder", "sum", None, None, b.summary)
+                 for n, f in enumerate(b.feeders, 1)]
+    return spark.createDataFrame(rows, LAYOUT)
 
 
 def region_values(long: DataFrame, spark: SparkSession, cfg: Config) -> DataFrame:
@@ -141,9 +156,10 @@ def region_values(long: DataFrame, spark: SparkSession, cfg: Config) -> DataFram
     tot = F.col("country") == cfg.total_label
     mk = long.filter(~tot)
     wide = mk.groupBy("month_end", "country").pivot("metric", list(dict.fromkeys(_fields()))).agg(F.first("value"))
-    reg = registry(spark)
-    per = (mk.join(F.broadcast(reg.select("metric", "kind", "feeder_1", "feeder_2")), "metric")
-           .join(wide.select("month_end", "country", F.col("gross_rr_usd").alias("_w_lf"), F.col("cws").alias("_w_cw")),
+    # A metric that is both a headline and a feeder follows its headline's rule.
+    rules = layout(spark).groupBy("metric").agg(F.min_by(F.struct("kind", "feeder_1", "feeder_2"), "line").alias("r")).select("metric", "r.*")
+    per = (mk.join(F.broadcast(rules), "metric")
+           .join(wide.select("month_end", "country", F.col("cw_lf_usd").alias("_w_lf"), F.col("cws").alias("_w_cw")),
                  ["month_end", "country"], "left"))
     # Feeder values per market row, looked up from the long frame.
     f1 = mk.select("month_end", "country", F.col("metric").alias("feeder_1"), F.col("value").alias("_f1"))
@@ -155,7 +171,7 @@ def region_values(long: DataFrame, spark: SparkSession, cfg: Config) -> DataFram
         F.sum(v * F.col("_w_cw")).alias("_vcw"), F.sum(F.when(v.isNotNull(), F.col("_w_cw"))).alias("_cw"),
         F.sum("_f1").alias("_s1"), F.sum("_f2").alias("_s2"))
     k = F.col("kind")
-    fallback = (F.when(k == "sum", F.col("_sum")).when(k == "rate_lf", ratio("_vlf", "_lf"))
+    fallback = (F.when(k == "sum", F.col("_sum")).when(k == "rate_lf", F.coalesce(ratio("_vlf", "_lf"), ratio("_vcw", "_cw")))
                 .when(k == "rate_cw", ratio("_vcw", "_cw")).when(k.isin("ratio", "area"), ratio("_s1", "_s2")))
     stored = long.filter(tot).select("month_end", "metric", F.col("value").alias("stored"))
     out = agg.join(stored, ["month_end", "metric"], "left")
@@ -166,9 +182,9 @@ def region_values(long: DataFrame, spark: SparkSession, cfg: Config) -> DataFram
 @one_run
 def weighted_region_value(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Fallback region totals for the blocks whose kind asks for one: rates
-    weighted by the book or by wins, ratios and area rates from summed feeders."""
+    weighted by the licence fee of wins or by wins, ratios and area rates from summed feeders."""
     c = inputs(spark, base_dir, cfg).cfg
-    long = bridge_long(country_bridge(spark, base_dir, cfg), _fields())
+    long = bridge_long(panel_source(spark, base_dir, cfg), _fields())
     rv = region_values(long, spark, c)
     return rv.filter(F.col("kind").isin("rate_lf", "rate_cw", "ratio", "area")).select(
         "month_end", "metric", "kind", "stored", F.col("fallback").alias("weighted_value"))
@@ -232,13 +248,14 @@ def reporting_window(spark: SparkSession, base_dir: str, cfg: Config | None = No
 def country_panel(spark: SparkSession, base_dir: str, cfg: Config | None = None, view: str = "full",
                   start: date | None = None) -> DataFrame:
     """The report panel: ordered metric-by-market rows with months across (one
-    column per month, ``m_YYYY_MM``), market rows masked before launch, a region
-    row per metric, and the summary or virtual-line views when asked."""
+    column per month, ``m_YYYY_MM``), each headline followed by its feeder rows,
+    market rows masked before launch, the region row of each line first, and the
+    summary or virtual-line views when asked."""
     c = inputs(spark, base_dir, cfg).cfg
-    br = country_bridge(spark, base_dir, cfg)
+    br = panel_source(spark, base_dir, cfg)
     months = window_months(c, start)
     long = bridge_long(br.filter(F.col("month_end").between(F.lit(months[0]), F.lit(months[-1]))), _fields())
-    reg = registry(spark)
+    reg = layout(spark)
     if view == "summary":
         reg = reg.filter("summary")
     elif view == "cr":
@@ -249,10 +266,11 @@ def country_panel(spark: SparkSession, base_dir: str, cfg: Config | None = None,
     rows = mk.unionByName(rv).join(F.broadcast(reg), "metric", "inner")
     rows = rows.withColumn("month_key", F.date_format("month_end", "'m_'yyyy_MM"))
     keys = [d.strftime("m_%Y_%m") for d in months]
-    g = (rows.groupBy("section", "block_order", "metric", "label", "country").pivot("month_key", keys)
+    g = (rows.groupBy("block_order", "line", "section", "metric", "label", "row_type", "country").pivot("month_key", keys)
          .agg(F.first("value")))
     return g.withColumn("is_region", F.col("country") == c.total_label).select(
-        "block_order", "section", "metric", "label", "country", "is_region", *keys)
+        "block_order", "line", "section", "metric", "label", "row_type", "country", "is_region", *keys).orderBy(
+        "block_order", "line", F.desc("is_region"), "country")
 
 
 @one_run
@@ -261,7 +279,7 @@ def ratio_breakdown(spark: SparkSession, base_dir: str, cfg: Config | None = Non
     """Each ratio block's headline with its two feeder rows per market and month,
     and, when asked, the headline recomputed as feeder one over feeder two (0 on
     a zero denominator)."""
-    br = country_bridge(spark, base_dir, cfg)
+    br = panel_source(spark, base_dir, cfg)
     blocks = [b for b in BLOCKS if len(b.feeders) == 2]
     parts = []
     for b in blocks:
@@ -314,8 +332,10 @@ def describe_metrics(spark: SparkSession, base_dir: str, cfg: Config | None = No
                     "d.formula", F.coalesce(F.col("d.source"), F.lit("none")).alias("source")))
 
 
-SCORECARD_KPIS = ("cws", "approved_deals", "tcv_usd", "rra_usd", "nrra_usd", "occupancy", "live_sold_rate",
-                  "sales_team_size", "ae_cw_productivity")
+# Team size, then approvals, wins and contract value per head, for the team and for its reps; then the SDRs.
+SCORECARD_KPIS = ("sales_team_size", "sales_team_approved_productivity", "sales_team_cw_productivity",
+                  "sales_team_tcv_productivity", "aes", "ae_approved_productivity", "ae_cw_productivity",
+                  "ae_tcv_productivity", "sdrs")
 
 
 def _roster_names(spark, base_dir, cfg):
@@ -333,7 +353,9 @@ def scorecard(spark: SparkSession, base_dir: str, cfg: Config | None = None) ->
     win = reporting_window(spark, base_dir, cfg)
     kpi_m = win.filter("is_kpi").select(F.col("month_end").alias("_km"))
     prior_m = win.filter("is_prior_kpi").select(F.col("month_end").alias("_pm"))
-    br = country_bridge(spark, base_dir, cfg)
+    br = country_bridge(spark, base_dir, cfg).withColumns({
+        "sales_team_approved_productivity": ratio("approved_deals", "sales_team_size"),
+        "ae_approved_productivity": ratio("approved_deals", "aes")})
     lg = bridge_long(br, SCORECARD_KPIS)
     cur = lg.join(F.broadcast(kpi_m), F.col("month_end") == F.col("_km"), "inner")
     prev = lg.join(F.broadcast(prior_m), F.col("month_end") == F.col("_pm"), "inner").select(

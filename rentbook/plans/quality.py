@@ -4,8 +4,8 @@ that records findings, locks unseen keys, then fails when anything was found.
 
 The baseline is a Parquet folder keyed by (month_end, country, metric). It is
 only ever appended to (new keys), never updated, so a locked value stays the
-reference for later runs. Findings are DataFrames; raising is left to the
-caller of ``qa_sentinel`` (after locking, so a failing run still locks).
+reference for later runs. A sentinel run keeps its findings in a table and locks
+new keys before it fails, so a failing run loses neither.
 """
 
 from __future__ import annotations
@@ -104,11 +104,12 @@ def lock_baseline(spark: SparkSession, current: DataFrame, path: str) -> DataFra
 
 
 @one_run
-def qa_sentinel(spark: SparkSession, base_dir: str, baseline_path: str, cfg: Config | None = None,
-                bridge: DataFrame | None = None, fail: bool = False) -> DataFrame:
-    """One QA run over the country bridge: record drift and flat-line findings,
-    lock unseen keys, then (when ``fail``) raise if any finding exists.
-    Returns the findings."""
+def qa_sentinel(spark: SparkSession, base_dir: str, baseline_path: str, findings_path: str, cfg: Config | None = None,
+                bridge: DataFrame | None = None) -> DataFrame:
+    """One QA run over the country bridge (the published table when given as ``bridge``,
+    else built anew): append drift and flat-line findings to the table at
+    ``findings_path``, lock unseen keys, and only then raise ``QAFailed`` if anything
+    was found. Returns the (empty) findings of a clean run."""
     from rentbook.plans.bridges import country_bridge
     from rentbook.session import checkpoint_dir
     c = inputs(spark, base_dir, cfg).cfg
@@ -116,8 +117,10 @@ def qa_sentinel(spark: SparkSession, base_dir: str, baseline_path: str, cfg: Con
     br = bridge if bridge is not None else country_bridge(spark, base_dir, cfg)
     cur = closed_long(br, c).checkpoint(eager=True)
     findings = drift_check(cur, read_baseline(spark, baseline_path), c).unionByName(flatline_long(cur, c))
-    findings = findings.checkpoint(eager=True)
+    findings = findings.withColumn("checked_at", F.current_timestamp()).checkpoint(eager=True)
+    findings.write.mode("append").parquet(findings_path)
     lock_baseline(spark, cur, baseline_path)
-    if fail and findings.limit(1).count() > 0:
-        raise QAFailed(f"bridge QA found {findings.count()} findings")
+    found = findings.count()
+    if found:
+        raise QAFailed(f"bridge QA found {found} findings, kept in {findings_path}")
     return findings

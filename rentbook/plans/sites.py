@@ -80,7 +80,7 @@ def site_flow_measures(spark, base_dir, cfg) -> DataFrame:
     dur_ok = add & F.col("term_months").isNotNull() & (F.col("term_months") <= c.max_term_facility) & (lf > 0)
     churn_q = F.col("won") & F.col("churn_date").isNotNull() & mt & ct
     gap = F.datediff("access_date", "won_date")
-    gap_ok = win & (gap >= 0)
+    gap_ok = win & tw & (gap >= 0)
     ev = flows.events(b.withColumn("lf", lf), ["site"], [
         (F.when(win | add, F.col("win_month")),
          {"cws": win.cast("long"), "rra": F.when(add, F.col("lf")).otherwise(0.0),

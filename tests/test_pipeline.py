@@ -77,3 +77,40 @@ def test_go_live_conflicts_are_reported_only_when_the_set_changes(spark, sf0001)
     first = mart.report_go_live_conflicts(spark, sf0001, state)
     assert first is not None
     assert mart.report_go_live_conflicts(spark, sf0001, state) is None
+
+
+def test_a_failing_check_keeps_its_findings_and_locks_first(spark, sf0001):
+    import pytest
+    root = tempfile.mkdtemp(prefix="rentbook-qa-")
+    baseline, findings = os.path.join(root, "baseline"), os.path.join(root, "findings")
+    months = "explode(sequence(date'2026-01-01', date'2026-06-01', interval 1 month))"
+    metrics = quality.RATE_METRICS + quality.MONEY_METRICS + quality.COUNT_METRICS
+    # Made up for the test: six closed months whose occupancy never moves.
+    bridge = spark.range(1).selectExpr(f"{months} as m").selectExpr(
+        "last_day(m) as month_end", "'Aldoria' as country",
+        *[f"{'0.5D' if x == 'occupancy' else 'month(m) * 1000D'} as {x}" for x in metrics])
+    with pytest.raises(quality.QAFailed):
+        quality.qa_sentinel(spark, sf0001, baseline, findings, bridge=bridge)
+    kept = spark.read.parquet(findings).collect()
+    assert [(r["check"], r["metric"], r["current_value"]) for r in kept] == [("flatline", "occupancy", 0.5)]
+    assert quality.read_baseline(spark, baseline).count() == 6 * len(metrics)
+
+
+def test_panel_lines_are_ordered_and_feeders_follow_their_headline(spark, sf0001):
+    from rentbook.plans import panels
+    rows = panels.country_panel(spark, sf0001).select("block_order", "line", "metric", "country").collect()
+    assert [(r[0], r[1]) for r in rows] == sorted((r[0], r[1]) for r in rows)
+    blocks = {}
+    for r in rows:
+        blocks.setdefault(r["block_order"], {})[r["line"]] = r["metric"]
+    assert [tuple(blocks[i][n] for n in sorted(blocks[i])) for i in range(len(panels.BLOCKS))] == [
+        (b.field, *b.feeders) for b in panels.BLOCKS]
+
+
+def test_months_without_a_feed_row_show_fresh_revenue(spark, sf0001):
+    from rentbook.plans import flows, mart
+    k = ["month_end", "country"]
+    lacking = flows.fresh_rr_flows(spark, sf0001).join(mart.mart_slice(spark, sf0001), k, "left_anti").where("rrl_usd > 0")
+    shown = bridges.country_bridge(spark, sf0001).select(*k, F.col("rrl_usd").alias("shown"))
+    rows = lacking.join(shown, k).collect()
+    assert rows and all(abs(r["shown"] - r["rrl_usd"]) < 1e-6 * r["rrl_usd"] for r in rows)
