@@ -24,9 +24,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts lines that many documents share; documents with nothing left go, and
-    ``n_chars`` follows the text."""
-    left = without_shared_lines(docs).where("trim(text) != '' or n_dropped = 0")
+    """Cuts lines that many documents share from all but the first of them, so that one of
+    many copies stays; documents with nothing left go, and ``n_chars`` follows the text."""
+    left = without_shared_lines(docs, keep_first=True).where("trim(text) != '' or n_dropped = 0")
     if "n_chars" in docs.columns:
         left = left.selectExpr("*", "length(text) as __n_chars").drop("n_chars").withColumnRenamed("__n_chars", "n_chars")
         left = left.withColumn("n_chars", left.n_chars.cast(docs.schema["n_chars"].dataType))

@@ -147,15 +147,17 @@ def without_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, mi
     columns of these names.
 
     With ``keep_first`` the document with the smallest ``doc_id`` keeps the first such
-    line. A null text counts as one empty line and comes out empty; a text whose
+    line; if none of them has an id, a document picked by its content does. A null text counts as one empty line and comes out empty; a text whose
     lines all go comes out empty. Each row counts as a document, repeated or not."""
     suspects = saved(suspected_lines(docs, seen_twice(docs, min_chars, filter_bits), min_chars))
-    common = suspects.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")).where(
+    common = suspects.groupBy("line").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("first_id"), F.min("row_key").alias("first_key")).where(
         F.col("n") >= min_documents).drop("n")
     cut = suspects.join(common, "line")
     if keep_first:
-        cut = cut.withColumn("at", F.when(F.col("doc_id") == F.col("first_id"), F.expr("slice(at, 2, size(at))"))
-                             .otherwise(F.col("at")))
+        first = F.coalesce(F.col("doc_id") == F.col("first_id"),
+                           F.col("first_id").isNull() & (F.col("row_key") == F.col("first_key")))
+        cut = cut.withColumn("at", F.when(first, F.expr("slice(at, 2, size(at))")).otherwise(F.col("at")))
     cut = cut.groupBy("row_key").agg(F.flatten(F.collect_list("at")).alias("cut"))
     cut = cut.select(F.col("row_key").alias("__row_key"), F.col("cut").alias("__cut"))
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)

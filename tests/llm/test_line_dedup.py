@@ -45,6 +45,12 @@ def test_first_occurrence_can_stay(spark):
         (0, 1, ""), (2, 1, "c\na"), (5, 2, "b"), (9, 0, ""), (9, 0, "")]
 
 
+def test_first_occurrence_stays_without_ids(spark):
+    docs = spark.createDataFrame([(None, "a\nb"), (None, "a\nc"), (None, "a\nd")], "doc_id long, text string")
+    got = without_shared_lines(docs, 2, keep_first=True, filter_bits=1 << 17).collect()
+    assert sorted(r.n_dropped for r in got) == [0, 1, 1]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert without_shared_lines(docs, filter_bits=1 << 17).count() == 0
