@@ -8,16 +8,19 @@ are drawn, so the sample has the target shares in expectation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentbook.llm.texts import documents, saved
 
 MARGINS = ("source", "lang", "topic")
-#: Largest number of values of a column with a target of their own. The other values
-#: share one, so the table of combinations stays small enough to be broadcast.
-MAX_VALUES = 200
+#: Combinations up to which factors are found in memory and broadcast. More of them stay
+#: distributed, with the same result.
+MEMORY_CELLS = 200_000
 #: Without given targets, shares are raised to this power: below 1 it flattens the mix.
 TEMPER = 0.8
 #: Largest factor in the standard mix. It keeps two thirds of all tokens; values too rare
@@ -29,7 +32,6 @@ TOPICS = {
     "contact": ("@", "http://", "https://"),
     "tables": (" | ", "\t"),
 }
-OTHER = "(other)"
 
 
 def topic_of(text="text"):
@@ -61,39 +63,70 @@ def rake(cells: list[np.ndarray], tokens: np.ndarray, targets: list[np.ndarray],
     return factors
 
 
+def _factors_in_memory(cells: DataFrame, targets: dict[str, dict[str, float]], max_factor: float) -> DataFrame:
+    table = cells.toArrow().combine_chunks()
+    tokens = table["tokens"].to_numpy().astype(float)
+    numbers, wanted = [], []
+    for m in MARGINS:
+        column = pa.concat_arrays(table[m].chunks).dictionary_encode(null_encoding="encode")
+        number = column.indices.to_numpy()
+        given = targets.get(m)
+        share = (np.array([given.get(v, 0.0) for v in column.dictionary.to_pylist()]) if given
+                 else np.bincount(number, tokens) ** TEMPER)
+        numbers.append(number)
+        wanted.append(share / share.sum())
+    factors = rake(numbers, tokens, wanted, max_factor)
+    return cells.sparkSession.createDataFrame(table.drop_columns("tokens").append_column("factor", pa.array(factors)))
+
+
+def _factors_distributed(cells: DataFrame, targets: dict[str, dict[str, float]], max_factor: float,
+                         rounds: int = 100, tolerance: float = 1e-6) -> DataFrame:
+    """As ``rake``, with the cells and the values of every margin in Spark tables."""
+    spark = cells.sparkSession
+    total = cells.agg(F.sum("tokens")).first()[0]
+    wanted = {}
+    for m in MARGINS:
+        share = cells.groupBy(F.col(m).alias("value")).agg((F.sum("tokens") ** TEMPER).alias("share"))
+        if given := targets.get(m):
+            rows = spark.createDataFrame([(v, float(x)) for v, x in given.items()], "name string, given double")
+            share = share.join(rows, F.expr("value <=> name"), "left").select(
+                "value", F.coalesce("given", F.lit(0.0)).alias("share"))
+        share = saved(share)
+        n, whole = share.agg(F.count("*"), F.sum("share")).first()
+        wanted[m] = share.withColumn("share", F.col("share") * total / whole), n <= MEMORY_CELLS
+    cells = cells.withColumn("factor", F.lit(1.0))
+    for _ in range(rounds):
+        cells = cells.withColumn("before", F.col("factor"))
+        for m, (share, small) in wanted.items():
+            now = cells.groupBy(F.col(m).alias("name")).agg(F.sum(F.col("factor") * F.col("tokens")).alias("now"))
+            step = share.join(now, F.expr("value <=> name")).select(
+                "value", F.when(F.col("now") > 0, F.col("share") / F.col("now")).otherwise(1.0).alias("step"))
+            cells = saved(cells.join(F.broadcast(step) if small else step, F.expr(f"{m} <=> value"))
+                          .withColumn("factor", F.least(F.col("factor") * F.col("step"), F.lit(float(max_factor))))
+                          .drop("value", "step"))
+        if cells.agg(F.max(F.abs(F.col("factor") - F.col("before")))).first()[0] < tolerance:
+            break
+    return cells.select(*MARGINS, "factor")
+
+
 def with_probability(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None,
                      max_factor: float = np.inf) -> DataFrame:
     """``docs`` (with ``source``, ``lang`` and ``text``) with ``topic``, ``tokens`` (a
     fourth of the characters, at least one) and ``probability``, which replace columns
     of these names. ``targets`` gives shares by column and value; a column without
-    targets gets its own shares, tempered. A null value is a value like any other."""
+    targets gets its own shares, tempered. Every value has a target of its own, also a
+    null one (None in ``targets``); those that given targets leave out are not drawn."""
     named = docs.withColumns({"topic": topic_of(), "tokens": (F.coalesce(F.length("text"), F.lit(0)) / 4 + 1).cast("long")})
-    keys = [f"__{m}" for m in MARGINS]
-    shares = {}
-    counted = saved(named.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")))
-    for m in MARGINS:
-        rows = counted.groupBy(m).agg(F.sum("tokens").alias("t")).where(F.col(m).isNotNull()).orderBy(
-            F.desc("t"), m).limit(MAX_VALUES).collect()
-        shares[m] = [r[m] for r in rows]
-    own = {k: F.when(F.col(m).isin(shares[m]), F.col(m)).otherwise(F.lit(OTHER)) for k, m in zip(keys, MARGINS)}
-    cells = counted.withColumns(own).groupBy(*keys).agg(F.sum("tokens").alias("tokens")).collect()
-    if not cells:
+    cells = saved(named.groupBy(*[F.col(m).cast("string").alias(m) for m in MARGINS]).agg(F.sum("tokens").alias("tokens")))
+    n = cells.count()
+    if not n:
         return named.withColumn("probability", F.lit(1.0))
-    tokens = np.array([c.tokens for c in cells], float)
-    numbers, wanted = [], []
-    for k, m in zip(keys, MARGINS):
-        values = sorted({c[k] for c in cells})
-        number = np.array([values.index(c[k]) for c in cells])
-        natural = np.bincount(number, tokens) ** TEMPER
-        given = (targets or {}).get(m)
-        share = np.array([given.get(v, 0.0) for v in values]) if given else natural
-        numbers.append(number)
-        wanted.append(share / share.sum())
-    factors = rake(numbers, tokens, wanted, max_factor)
-    table = docs.sparkSession.createDataFrame(
-        [(*[c[k] for k in keys], float(f)) for c, f in zip(cells, factors / factors.max())],
-        ", ".join(f"{k} string" for k in keys) + ", probability double")
-    return named.drop("probability").withColumns(own).join(F.broadcast(table), keys).drop(*keys)
+    small = n <= MEMORY_CELLS
+    factors = (_factors_in_memory if small else _factors_distributed)(cells, targets or {}, max_factor)
+    largest = factors.agg(F.max("factor")).first()[0]
+    table = factors.select(*[F.col(m).alias(f"__{m}") for m in MARGINS], (F.col("factor") / largest).alias("probability"))
+    same = reduce(lambda a, b: a & b, [F.col(m).eqNullSafe(F.col(f"__{m}")) for m in MARGINS])
+    return named.drop("probability").join(F.broadcast(table) if small else table, same).drop(*[f"__{m}" for m in MARGINS])
 
 
 def drawn(seed: int = 1):

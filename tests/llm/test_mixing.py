@@ -2,6 +2,9 @@
 
 import numpy as np
 
+import pytest
+
+from rentbook.llm import mixing
 from rentbook.llm.mixing import mixed, rake, with_probability
 
 
@@ -36,6 +39,22 @@ def test_sample_has_the_target_shares(spark):
     assert abs(np.mean([r.lang == "de" for r in rows]) - 0.4) < 0.04
 
 
+@pytest.mark.parametrize("memory_cells", [mixing.MEMORY_CELLS, 0])
+def test_every_value_has_its_own_share(spark, monkeypatch, memory_cells):
+    monkeypatch.setattr(mixing, "MEMORY_CELLS", memory_cells)
+    rows = [(i, "word " * (1 + i % 7), f"site{i % 300}" if i % 301 else None, "en" if i // 300 % 2 else "de") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    sources = {r[2] for r in rows}
+    wanted = {s: 1.0 + (s is None) + (s == "site7") for s in sources}
+    got = with_probability(docs, {"source": wanted}).collect()
+    drawn = dict.fromkeys(sources, 0.0)
+    for r in got:
+        drawn[r.source] += r.tokens * r.probability
+    whole = sum(drawn.values())
+    assert len(got) == len(rows) and len(sources) == 301
+    assert all(abs(drawn[s] / whole * sum(wanted.values()) / wanted[s] - 1) < 1e-3 for s in sources)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None), (1, None, None, None), (None, "", "a", ""), (3, "x" * 100000, "b", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
