@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentbook.llm.labelled import held_out, training_documents
+from rentbook.llm.near_duplicates import with_fingerprint
 from rentbook.llm.texts import documents, saved, text_slices
 from rentbook.sources.tables import read_table
 
@@ -207,16 +208,15 @@ def _top_margins(model: ToxicityModel):
 
 def _word_counts(rows: DataFrame) -> DataFrame:
     """``word``, ``toxic`` and ``clean``: training documents of each kind that hold it.
-    Of near copies, which mostly share the least hash of their words, one counts."""
+    Of copies, which have the same fingerprint, the one with the smallest id counts."""
 
     @F.arrow_udf("array<string>")
     def distinct_words(texts: pa.Array) -> pa.Array:
         return pa.array([sorted({w[:WORD_LETTERS] for w in map(letters, text_tokens(t.decode())) if len(w) > 2})
                          for run in text_slices(texts) for t in run], pa.list_(pa.string()))
 
-    least = F.array_min(F.transform("words", lambda w: F.xxhash64(w)))
-    once = rows.select("label", distinct_words("text").alias("words")).withColumn(
-        "least", least).dropDuplicates(["label", "least"])
+    once = (with_fingerprint(rows).select("label", "simhash", "doc_id", distinct_words("text").alias("words"))
+            .groupBy("label", "simhash").agg(F.min_by("words", "doc_id").alias("words")))
     return (once.select("label", F.explode("words").alias("word")).groupBy("word")
             .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
 

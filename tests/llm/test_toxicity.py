@@ -52,6 +52,14 @@ def test_held_out_documents(spark, data_root):
     assert np.mean([r.predicted for r in rows if r.toxic == 0]) < 0.02
 
 
+def test_only_copies_count_once(spark):
+    texts = [f"the {w} came by with a {w}let today" for w in ("fox", "cat", "owl", "hen", "cow", "ant")]  # made up
+    rows = [(i, t, 1) for i, t in enumerate(texts + texts[:3])]
+    counts = {r.word: r.toxic for r in toxicity._word_counts(
+        spark.createDataFrame(rows, "doc_id long, text string, label int")).collect()}
+    assert counts["the"] == 6 and counts["fox"] == counts["ant"] == 1
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 1), (None, "", 2), (1, None, 1)], "doc_id long, text string, toxicity int")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
