@@ -7,11 +7,11 @@ in which a linear machine is trained. As the kernel is a sum over gapped triples
 trained machine equals one table with a weight per triple: a word is scored with table
 look-ups, and new documents need no kernel evaluation.
 
-Documents carry the labels, not words. A word counts as toxic for training when the
-documents that hold it are toxic far more often than chance allows for the number of
-words compared; words of clean documents are the other class, among them, in a second
-fit, those that the first machine finds most toxic. The two most toxic words of a
-document give its score.
+Documents carry the labels, not words. A word counts as toxic for training when it is
+far more frequent in toxic documents than in clean ones, and more than chance allows for
+the number of words compared; words of clean documents are the other class, among them,
+in a second fit, those that the first machine finds most toxic. The two most toxic words
+of a document give its score.
 """
 
 from __future__ import annotations
@@ -206,21 +206,43 @@ def _top_margins(model: ToxicityModel):
     return top
 
 
-def _word_counts(rows: DataFrame) -> DataFrame:
-    """``word``, ``toxic`` and ``clean``: training documents of each kind that hold it.
-    Of copies, which have the same fingerprint, the one with the smallest id counts."""
+def _distinct_documents(rows: DataFrame) -> DataFrame:
+    """``label`` and distinct ``words`` of training documents. Of copies, which have the
+    same fingerprint, the one with the smallest id stays."""
 
     @F.arrow_udf("array<string>")
     def distinct_words(texts: pa.Array) -> pa.Array:
         return pa.array([sorted({w[:WORD_LETTERS] for w in map(letters, text_tokens(t.decode())) if len(w) > 2})
                          for run in text_slices(texts) for t in run], pa.list_(pa.string()))
 
-    once = (with_fingerprint(rows).select("label", "simhash", "doc_id", distinct_words("text").alias("words"))
+    return (with_fingerprint(rows).select("label", "simhash", "doc_id", distinct_words("text").alias("words"))
             .groupBy("label", "simhash").agg(F.min_by("words", "doc_id").alias("words")))
+
+
+def _word_counts(once: DataFrame) -> DataFrame:
+    """``word``, ``toxic`` and ``clean``: documents of each kind that hold it."""
     return (once.select("label", F.explode("words").alias("word")).groupBy("word")
             .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
 
 
+def _toxic_rate(toxic: int, clean: int):
+    """Rate of a word in toxic documents against the sum of its rates in both kinds, of
+    which there are ``toxic`` and ``clean``: a half for a word that tells nothing."""
+    rate = F.col("toxic") / toxic
+    return rate / (rate + F.col("clean") / clean)
+
+
+def toxic_words(words: DataFrame, toxic: int, clean: int) -> dict[str, int]:
+    """Words at least nine times as frequent in toxic documents as in clean ones, beyond
+    what chance allows, with the number of toxic documents that hold them."""
+    compared = words.where(F.col("toxic") + F.col("clean") >= 3)
+    share, base = F.col("toxic") / (F.col("toxic") + F.col("clean")), toxic / (toxic + clean)
+    evidence = F.col("toxic") * F.log(share / base) + F.when(
+        F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - base))).otherwise(0.0)
+    chosen = compared.where((_toxic_rate(toxic, clean) > 0.9) & (evidence > np.log(compared.count() + 1) - 1))
+    return {r.word: r.toxic for r in chosen.orderBy(evidence.desc(), "word").limit(TRAINING_WORDS).collect()}
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Fits ``labels.toxic`` of up to ``limit`` documents that are not held out. Without
     labels of both kinds every document gets the same low score."""
@@ -228,13 +250,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUM
     n, toxic_share = rows.agg(F.count("*"), F.avg("label")).first()
     if not n or not 0 < toxic_share < 1:
         return ToxicityModel()
-    words = saved(_word_counts(rows))
-    share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
-    evidence = F.col("toxic") * F.log(share / toxic_share)
-    compared = words.where(F.col("toxic") + F.col("clean") >= 3)
-    toxic = {r.word: r.toxic for r in compared.where((share > 0.9) & (evidence > np.log(compared.count() + 1) - 1))
-             .orderBy(evidence.desc(), "word").limit(TRAINING_WORDS).collect()}
-    plain = words.where(share < 0.5)
+    once = saved(_distinct_documents(rows))
+    words = saved(_word_counts(once))
+    kinds = once.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
+    toxic = toxic_words(words, *kinds)
+    plain = words.where(_toxic_rate(*kinds) < 0.5)
     frequent = plain.orderBy(F.desc("clean"), "word").limit(TRAINING_WORDS // 2)
     others = plain.orderBy(F.xxhash64("word"), "word").limit(TRAINING_WORDS // 2)
     clean = [r.word for r in frequent.union(others).collect()]

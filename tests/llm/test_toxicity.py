@@ -55,11 +55,18 @@ def test_held_out_documents(spark, data_root):
 def test_only_copies_count_once(spark):
     texts = [f"the {w} came by with a {w}let today" for w in ("fox", "cat", "owl", "hen", "cow", "ant")]  # made up
     rows = [(i, t, 1) for i, t in enumerate(texts + texts[:3])]
-    counts = {r.word: r.toxic for r in toxicity._word_counts(
-        spark.createDataFrame(rows, "doc_id long, text string, label int")).collect()}
+    counts = {r.word: r.toxic for r in toxicity._word_counts(toxicity._distinct_documents(
+        spark.createDataFrame(rows, "doc_id long, text string, label int"))).collect()}
     assert counts["the"] == 6 and counts["fox"] == counts["ant"] == 1
 
 
+def test_words_are_chosen_by_rate(spark):
+    counts = [("blockhead", 50, 10), ("river", 2, 190), ("the", 200, 19800), ("rare", 1, 3)]  # made up
+    counts += [(f"word{i}", 0, 50) for i in range(5000)]
+    words = spark.createDataFrame(counts, "word string, toxic long, clean long")
+    assert toxicity.toxic_words(words, 200, 19800) == {"blockhead": 50}
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 1), (None, "", 2), (1, None, 1)], "doc_id long, text string, toxicity int")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
