@@ -94,6 +94,12 @@ def _files(spark: SparkSession, base_dir: str) -> frozenset:
     return frozenset(files)
 
 
+def forget_plans() -> None:
+    """Drops the plans and results kept from earlier calls, so that the next call of a job
+    works from the tables alone."""
+    _RUNS.clear()
+
+
 def inputs(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> Inputs:
     cfg = cfg or DEFAULT
     key = (base_dir, cfg)

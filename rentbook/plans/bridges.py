@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from rentbook.config import Config
 from rentbook.functions.columns import is_won, norm, not_true, ratio
+from rentbook.operators.temporal import expand_active
 from rentbook.plans import book, capacity, conform, flows, mart, team
 from rentbook.plans.base import inputs, memoized, one_run
 from rentbook.plans.common import by_market, market_grid
@@ -187,7 +188,8 @@ def _cr_churns(spark, base_dir, cfg=None) -> DataFrame:
 def _site_capacity(spark, base_dir, cfg) -> DataFrame:
     """Per month, market and site: declared capacity while live, and counted units before go-live."""
     k = ["month_end", "country", "facility_id"]
-    live = capacity.counted_accounts(spark, base_dir, cfg).select(
+    accounts = capacity.counted_accounts(spark, base_dir, cfg)
+    live = expand_active(accounts, "_start", "inactive_date", inputs(spark, base_dir, cfg).cfg).select(
         *k, F.coalesce("declared_kitchens", F.lit(0)).alias("live_k"), F.lit(0).alias("non_live_k"))
     coming = capacity.units_before_go_live(spark, base_dir, cfg).select(*k, F.lit(0).alias("live_k"), F.lit(1).alias("non_live_k"))
     return live.unionByName(coming).groupBy(*k).agg(F.sum("live_k").alias("live_k"), F.sum("non_live_k").alias("non_live_k"))

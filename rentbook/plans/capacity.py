@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rentbook.config import Config
 from rentbook.functions.columns import blank, is_won, norm, not_true, ratio
+from rentbook.operators.stocks import changes, running_stock, span
 from rentbook.operators.temporal import expand_active, expand_from
 from rentbook.plans.base import inputs, memoized
 from rentbook.plans.common import by_market, cfg_of, full_join
@@ -27,22 +28,22 @@ from rentbook.plans.sql_common import DB_ONLY, FX_CTE, MONTHS_CTE, TOTAL_SQL, UN
 
 
 def counted_accounts(spark, base_dir, cfg=None) -> DataFrame:
-    """Undeleted site accounts of known markets, repeated for each month end at which
-    they are live; a partial go-live counts as live."""
+    """Undeleted site accounts of known markets with ``_start``, the day they go live; a
+    partial go-live counts as live."""
     inp = inputs(spark, base_dir, cfg)
-    c = inp.cfg
     a = inp.table("accounts").filter((F.col("is_facility") == F.lit(True)) & (F.col("is_deleted") == F.lit(False)))
-    a = in_markets(a, "country", markets(spark, base_dir, cfg), c.broadcast_max_rows)
-    a = a.withColumn("_start", F.least("go_live_date", "partial_go_live_date"))
-    return expand_active(a, "_start", "inactive_date", c)
+    a = in_markets(a, "country", markets(spark, base_dir, cfg), inp.cfg.broadcast_max_rows)
+    return a.withColumn("_start", F.least("go_live_date", "partial_go_live_date"))
 
 
 @memoized
 def declared_capacity(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Declared unit capacity (TKN) of live site accounts per market and month end."""
-    c = cfg_of(spark, base_dir, cfg)
-    ex = counted_accounts(spark, base_dir, cfg)
-    return by_market(ex, [F.coalesce(F.sum("declared_kitchens"), F.lit(0)).cast("long").alias("total_kitchens_tkn")], c)
+    kept = ["accounts", "total_kitchens_tkn"]
+    live = span(F.col("_start"), F.col("inactive_date"), {
+        "accounts": F.lit(1), "total_kitchens_tkn": F.coalesce("declared_kitchens", F.lit(0))})
+    changed = changes(counted_accounts(spark, base_dir, cfg), "country", kept, live)
+    return running_stock(changed, "country", kept, cfg_of(spark, base_dir, cfg)).drop("accounts")
 
 
 def awaiting_access(spark, base_dir, cfg=None) -> DataFrame:
@@ -54,19 +55,19 @@ def awaiting_access(spark, base_dir, cfg=None) -> DataFrame:
     return d.groupBy("kitchen_id").agg(F.max("access_date").alias("awaiting_until"))
 
 
+def units(spark, base_dir, cfg=None, include_bp: bool = False) -> DataFrame:
+    """Counted units with the normalized status and the awaiting-move-in date."""
+    u = kitchen_universe(spark, base_dir, cfg)
+    if not include_bp:
+        u = u.filter(~F.col("is_bp"))
+    return u.join(awaiting_access(spark, base_dir, cfg), "kitchen_id", "left").withColumn("st", norm("status"))
+
+
 def unit_months(spark, base_dir, cfg=None, include_bp: bool = False) -> DataFrame:
-    """Counted units repeated for each month end from their creation month on,
-    with the normalized status and the awaiting-move-in date."""
+    """Counted units repeated for each month end from their creation month on."""
     inp = inputs(spark, base_dir, cfg)
-
-    def build():
-        u = kitchen_universe(spark, base_dir, cfg)
-        if not include_bp:
-            u = u.filter(~F.col("is_bp"))
-        u = (u.join(awaiting_access(spark, base_dir, cfg), "kitchen_id", "left")
-             .withColumn("st", norm("status")))
-        return expand_from(u, "created_date", inp.cfg)
-    return inp.memo(f"unit_months:{include_bp}", build)
+    return inp.memo(f"unit_months:{include_bp}", lambda: expand_from(
+        units(spark, base_dir, cfg, include_bp), "created_date", inp.cfg))
 
 
 def occupied_now(m="month_end"):
@@ -78,24 +79,43 @@ def awaiting_now(m="month_end"):
     return (F.col("st") == "vacant") & F.coalesce(F.col("awaiting_until") > F.col(m), F.lit(False))
 
 
-def with_net_sold(grid: DataFrame, deals: DataFrame, win_cond, cfg: Config) -> DataFrame:
-    """``grid`` (one row per kitchen_id and month_end) with ``net_sold``: the
-    unit's deals counted as won by m outnumber its deals churned by m.
+def awaiting_span():
+    """First and last day on which a vacant unit awaits the move-in of a deal; the last is
+    not counted."""
+    awaits = (F.col("st") == "vacant") & F.col("awaiting_until").isNotNull()
+    return F.when(awaits, F.col("created_date")), F.col("awaiting_until")
+
 
-    Events are reduced to (unit, month) deltas, those before the grid's first
-    month fold into it, and a running sum over each unit's months gives the
-    counts (a range frame, so events and grid rows of one month are summed
-    together)."""
-    first = F.lit(cfg.spine_start)
+def sold_events(deals: DataFrame, win_cond, cfg: Config) -> DataFrame:
+    """(kitchen_id, month_end, _w, _c): a unit's deals won and churned per month."""
     d = deals.filter(F.col("kitchen_id").isNotNull())
     ev = d.select("kitchen_id", F.explode(F.array(
-        F.struct(F.when(win_cond & F.col("won_date").isNotNull(), F.last_day("won_date")).alias("m"),
+        F.struct(F.when(win_cond & F.col("won_date").isNotNull(), F.last_day("won_date")).alias("month_end"),
                  F.lit(1).alias("w"), F.lit(0).alias("c")),
-        F.struct(F.last_day("churn_date").alias("m"), F.lit(0).alias("w"), F.lit(1).alias("c")))).alias("e"))
-    ev = (ev.select("kitchen_id", "e.*").filter(F.col("m").isNotNull() & (F.col("m") <= F.lit(cfg.spine_end)))
-          .withColumn("m", F.greatest(F.col("m"), first))
-          .groupBy("kitchen_id", F.col("m").alias("month_end")).agg(F.sum("w").alias("_w"), F.sum("c").alias("_c")))
-    ev = ev.join(grid.select("kitchen_id").distinct(), "kitchen_id", "left_semi")
+        F.struct(F.last_day("churn_date").alias("month_end"), F.lit(0).alias("w"), F.lit(1).alias("c")))).alias("e"))
+    ev = ev.select("kitchen_id", "e.*").filter(F.col("month_end") <= F.lit(cfg.spine_end))
+    return ev.groupBy("kitchen_id", F.greatest("month_end", F.lit(cfg.spine_start)).alias("month_end")).agg(
+        F.sum("w").alias("_w"), F.sum("c").alias("_c"))
+
+
+def sold_changes(found: DataFrame, deals: DataFrame, win_cond, cfg: Config) -> DataFrame:
+    """``found`` units repeated for each month in which they become net sold (``change`` 1)
+    or stop being so (-1). A unit is net sold while its deals won so far outnumber those
+    churned so far; a window over its few events finds the months."""
+    so_far = Window.partitionBy("kitchen_id").orderBy("month_end")
+    ev = sold_events(deals, win_cond, cfg).withColumn(
+        "sold", (F.sum("_w").over(so_far) > F.sum("_c").over(so_far)).cast("int"))
+    ev = ev.withColumn("change", F.col("sold") - F.lag("sold", 1, 0).over(so_far)).where("change != 0")
+    return found.join(ev.select("kitchen_id", "month_end", "change"), "kitchen_id")
+
+
+def with_net_sold(grid: DataFrame, deals: DataFrame, win_cond, cfg: Config) -> DataFrame:
+    """``grid`` (one row per kitchen_id and month_end) with ``net_sold``: the
+    unit's deals counted as won by m outnumber its deals churned by m.
+
+    A running sum over each unit's months and events gives the counts (a range
+    frame, so events and grid rows of one month are summed together)."""
+    ev = sold_events(deals, win_cond, cfg).join(grid.select("kitchen_id").distinct(), "kitchen_id", "left_semi")
     g = grid.withColumn("_g", F.lit(True)).withColumn("_w", F.lit(0)).withColumn("_c", F.lit(0))
     u = g.unionByName(ev.withColumn("_g", F.lit(False)), allowMissingColumns=True)
     w = Window.partitionBy("kitchen_id").orderBy("month_end").rangeBetween(Window.unboundedPreceding,
@@ -117,10 +137,13 @@ def net_sold_unit_months(spark, base_dir, cfg=None) -> DataFrame:
 def status_occupancy(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Units existing at each month end and how many count as occupied by current
     status or by a signed deal awaiting move-in."""
-    c = cfg_of(spark, base_dir, cfg)
-    u = unit_months(spark, base_dir, cfg).select("month_end", "country", occupied_now().alias("occ"))
-    g = by_market(u, [F.count("*").alias("total_kitchens"),
-                      F.count_if(F.coalesce(F.col("occ"), F.lit(False))).alias("occupied_kitchens")], c)
+    created, st, one = F.col("created_date"), F.col("st"), F.lit(1)
+    kept = ["total_kitchens", "occupied_kitchens"]
+    changed = changes(units(spark, base_dir, cfg), "country", kept, [
+        *span(created, None, {"total_kitchens": one}),
+        *span(F.when(st.isin("occupied", "churning"), created), None, {"occupied_kitchens": one}),
+        *span(*awaiting_span(), {"occupied_kitchens": one})])
+    g = running_stock(changed, "country", kept, cfg_of(spark, base_dir, cfg))
     return g.withColumn("occupancy", ratio("occupied_kitchens", "total_kitchens"))
 
 
@@ -355,23 +378,28 @@ def footprint(spark: SparkSession, base_dir: str, cfg: Config | None = None) ->
     c = inp.cfg
     f = inp.table("facilities").filter(F.coalesce(F.upper(F.trim("facility_type")), F.lit("")) != "BP")
     f = in_markets(f, "country", markets(spark, base_dir, cfg), c.broadcast_max_rows)
-    s0, s1 = c.spine_start.replace(day=1), c.spine_end.replace(day=1)
-    fm = (f.select("country", "go_live_date", F.explode(F.sequence(F.lit(s0), F.lit(s1), F.expr("INTERVAL 1 MONTH")))
-                   .alias("ms")).select(F.last_day("ms").alias("month_end"), "country", "go_live_date"))
-    sites = by_market(fm, [F.count("*").alias("all_facilities"),
-                           F.count_if(F.col("go_live_date") <= F.col("month_end")).alias("live_facilities")], c)
+    one, change = F.lit(1), F.col("change")
+    sites = running_stock(changes(f, "country", ["all_facilities", "live_facilities"], [
+        *span(F.lit(c.spine_start), None, {"all_facilities": one}),
+        *span(F.col("go_live_date"), None, {"live_facilities": one})]), "country", ["all_facilities", "live_facilities"], c)
     sites = sites.withColumn("non_live_facilities", F.col("all_facilities") - F.col("live_facilities"))
-    go = sites_dim(spark, base_dir, cfg).select(F.col("facility_id").alias("_s_fid"), "site_go_live")
-    um = net_sold_unit_months(spark, base_dir, cfg)
-    um = um.join(go, F.col("facility_id") == F.col("_s_fid"), "left")
-    live = F.coalesce(F.col("site_go_live") <= F.col("month_end"), F.lit(False))
-    x = um.select("month_end", "country", "net_sold", live.alias("live"),
-                  (F.col("net_sold") | awaiting_now()).alias("nsa"))
-    units = by_market(x, [F.count("*").alias("units"), F.count_if("live").alias("live_units"),
-                          F.count_if(F.col("net_sold") & F.col("live")).alias("sold_kitchens_live"),
-                          F.count_if("net_sold").alias("sold_kitchens_all"),
-                          F.count_if("nsa").alias("net_sold_approved_inc")], c)
-    j = full_join(sites, units)
+    go = sites_dim(spark, base_dir, cfg).select("facility_id", "site_go_live")
+    found = units(spark, base_dir, cfg).join(go, "facility_id", "left").where("created_date is not null")
+    created, live_from = F.col("created_date"), F.when(F.col("site_go_live").isNotNull(), F.greatest("site_go_live", "created_date"))
+    kept = ["units", "live_units", "sold_kitchens_live", "sold_kitchens_all", "net_sold_approved_inc"]
+    standing = changes(found, "country", kept, [
+        *span(created, None, {"units": one}), *span(live_from, None, {"live_units": one}),
+        *span(*awaiting_span(), {"net_sold_approved_inc": one})])
+    # A unit that is net sold while it awaits a move-in counts once: its change takes effect when the wait ends.
+    sold = sold_changes(found, deal_base_wide(spark, base_dir, cfg), F.col("won"), c)
+    at = F.greatest(F.col("month_end"), created)
+    waiting, until = awaiting_span()
+    after_wait = F.when(waiting.isNotNull(), F.greatest(at, until)).otherwise(at)
+    moving = changes(sold, "country", kept, [
+        *span(at, None, {"sold_kitchens_all": change}), *span(after_wait, None, {"net_sold_approved_inc": change}),
+        *span(F.when(live_from.isNotNull(), F.greatest(at, live_from)), None, {"sold_kitchens_live": change})])
+    stock = running_stock(standing.unionByName(moving), "country", kept, c)
+    j = full_join(sites, stock)
     return j.select("month_end", "country", "all_facilities", "live_facilities", "non_live_facilities",
                     "sold_kitchens_live", ratio("sold_kitchens_live", "live_units").alias("sold_rate_live"),
                     "sold_kitchens_all", ratio("sold_kitchens_all", "units").alias("sold_rate_all"),

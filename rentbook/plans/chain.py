@@ -68,7 +68,7 @@ def bridge_patch_merge(spark: SparkSession, base_dir: str, cfg: Config | None =
                          keep_if_null=("approved_deals",))
 
 
-STATE_SCHEMA = T.StructType([T.StructField("step", T.StringType()), T.StructField("rows", T.LongType()),
+STATE_SCHEMA = T.StructType([T.StructField("run", T.StringType()), T.StructField("step", T.StringType()), T.StructField("rows", T.LongType()),
                              T.StructField("seconds", T.DoubleType()), T.StructField("finished_at", T.TimestampType())])
 
 
@@ -84,7 +84,7 @@ def _chain_steps(spark, base_dir, cfg):
 
 
 def finished_steps(spark: SparkSession, out_root: str) -> DataFrame:
-    """The steps a chain run under ``out_root`` has finished (empty when none)."""
+    """The steps that chain runs under ``out_root`` have finished (empty when none)."""
     state = os.path.join(out_root, "_chain_state")
     found = read_if_written(lambda: spark.read.schema(STATE_SCHEMA).parquet(state))
     return spark.createDataFrame([], STATE_SCHEMA) if found is None else found
@@ -94,22 +94,30 @@ def finished_steps(spark: SparkSession, out_root: str) -> DataFrame:
 def refresh_chain(spark: SparkSession, base_dir: str, out_root: str, cfg: Config | None = None,
                   stop_after: str | None = None) -> DataFrame:
     """Rebuild the published tables in order (site copy, country table, site
-    table, rep table, approvals by site, panel), each written under
-    ``out_root``. A step is recorded as finished only after its table is
-    written; a rerun skips finished steps, so a stopped chain resumes from the
-    first unfinished one. ``stop_after`` ends the run after that step.
+    table, rep table, approvals by site, panel), each written as the newest
+    version of its table under ``out_root``. A step is recorded as finished only
+    after its table is written.
+
+    When the newest run under ``out_root`` was stopped, this call resumes it from
+    its first unfinished step. Otherwise it starts a new run, which rebuilds every
+    table from the current data. ``stop_after`` ends the run after that step.
     Returns one row per step with its status."""
     state = os.path.join(out_root, "_chain_state")
-    done = {r["step"] for r in finished_steps(spark, out_root).select("step").collect()}
+    steps = _chain_steps(spark, base_dir, cfg)
+    newest = finished_steps(spark, out_root).groupBy("run").agg(F.collect_set("step").alias("steps")).orderBy(
+        F.desc("run")).first()
+    stopped = newest is not None and any(step not in newest.steps for step, _ in steps)
+    run, done = (newest.run, newest.steps) if stopped else (f"{time.time_ns():020d}", [])
     report = []
-    for i, (step, build) in enumerate(_chain_steps(spark, base_dir, cfg)):
+    for i, (step, build) in enumerate(steps):
         if step in done:
             report.append((i, step, "skipped", None))
             continue
         t0 = time.perf_counter()
         path = os.path.join(out_root, step)
         rows = spark.read.parquet(replace_table(build(), path)).count()
-        spark.createDataFrame([(step, rows, time.perf_counter() - t0)], "step string, rows bigint, seconds double") \
+        spark.createDataFrame([(run, step, rows, time.perf_counter() - t0)],
+                              "run string, step string, rows bigint, seconds double") \
             .withColumn("finished_at", F.current_timestamp()).write.mode("append").parquet(state)
         report.append((i, step, "done", rows))
         if stop_after == step:

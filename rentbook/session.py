@@ -36,16 +36,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Only when a local session names none is a fresh scratch folder created and
     registered; on a cluster the executors could not share it, so that is an error.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        if not spark.sparkContext.master.startswith("local"):
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
+        return configured
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        d = tempfile.mkdtemp(prefix="rentbook-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="rentbook-ckpt-"))
+    return context.getCheckpointDir()
 
 
 def session_time_zone(spark: SparkSession) -> str:

@@ -1,12 +1,17 @@
 """Properties of the assembled tables, QA locking and the rebuild chain."""
 
 import os
+import shutil
+import subprocess
+import sys
 import tempfile
 
 from pyspark.sql import functions as F
 
-from rentbook.plans import bridges, chain, quality
+from rentbook.plans import bridges, chain, flows, quality
 from rentbook.plans.base import inputs
+from rentbook.sources.tables import read_current
+from tests.test_streaming import flows_counted
 
 
 def test_bridge_shape_and_sums(spark, sf0001):
@@ -67,10 +72,42 @@ def test_chain_resumes_after_a_stop(spark, sf0001):
     second = {r["step"]: r["status"] for r in chain.refresh_chain(spark, sf0001, root).collect()}
     assert second["site_dimension"] == "skipped" and second["country_bridge"] == "skipped"
     assert second["country_panel"] == "done"
-    from rentbook.sources.tables import read_current
     assert read_current(spark, os.path.join(root, "site_bridge")).count() > 0
 
 
+def test_a_finished_chain_runs_again_on_changed_deals(spark, sf0001, monkeypatch):
+    root = tempfile.mkdtemp(prefix="rentbook-chain-")
+    tables, out = os.path.join(root, "tables"), os.path.join(root, "out")
+    shutil.copytree(sf0001, tables, ignore=shutil.ignore_patterns("deals.parquet"))
+    deals = spark.read.parquet(os.path.join(sf0001, "deals.parquet"))
+    os.chmod(tables, 0o755)
+    deals.write.parquet(os.path.join(tables, "deals.parquet"))
+    monkeypatch.setattr(chain, "_chain_steps", lambda *args: [
+        ("wins", lambda: flows.closed_wins(*args)), ("approvals", lambda: flows.approved_tcv_by_facility(*args))])
+    steps = {}
+
+    def run(**kwargs):
+        steps.update((r["step"], r["status"]) for r in chain.refresh_chain(spark, tables, out, **kwargs).collect())
+        return read_current(spark, os.path.join(out, "wins")).agg(F.sum("cws")).first()[0]
+    first = run()
+    won = deals.join(flows_counted(spark, sf0001), "deal_id", "left_semi").limit(5)
+    won.withColumn("deal_id", -F.col("deal_id")).write.mode("append").parquet(os.path.join(tables, "deals.parquet"))
+    # a new run publishes the changed deals; stopped after its first table, it resumes with the second
+    assert run(stop_after="wins") == first + 2 * 5 and steps["wins"] == "done"
+    run()
+    assert steps == {"wins": "skipped", "approvals": "done"}
+    assert spark.read.parquet(os.path.join(out, "wins", "_versions")).count() == 2
+
+
+def test_a_session_without_a_checkpoint_folder_builds_the_country_table(sf0001):
+    job = ("import sys; from rentbook.session import build_session; from rentbook.plans.bridges import country_bridge\n"
+           "print('rows', country_bridge(build_session('local[4]', 4), sys.argv[1]).count())")
+    env = os.environ | {"SPARK_CONF_DIR": tempfile.mkdtemp(prefix="rentbook-conf-")}
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = subprocess.run([sys.executable, "-c", job, sf0001], env=env, cwd=root, capture_output=True, text=True, timeout=900)
+    assert int(out.stdout.split("rows")[-1]) > 0, out.stderr[-3000:]
+
+
 def test_go_live_conflicts_are_reported_only_when_the_set_changes(spark, sf0001):
     from rentbook.plans import mart
     state = os.path.join(tempfile.mkdtemp(prefix="rentbook-golive-"), "state")
