@@ -84,7 +84,7 @@ def memoized(fn):
     return wrapper
 
 
-def _files(spark: SparkSession, base_dir: str) -> frozenset:
+def input_files(spark: SparkSession, base_dir: str) -> frozenset:
     """Path, size and time of change of every file under ``base_dir``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(base_dir)
     found, files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True), set()
@@ -105,7 +105,7 @@ def inputs(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> Inp
     key = (base_dir, cfg)
     hit = _RUNS.get(key)
     if hit is None or hit.spark is not spark or key not in _CHECKED:
-        files = _files(spark, base_dir)
+        files = input_files(spark, base_dir)
         if hit is None or hit.spark is not spark or hit.files != files:
             hit = _RUNS[key] = Inputs(spark, base_dir, cfg)
             hit.files = files

@@ -73,6 +73,25 @@ def read_current(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return r.load(os.path.join(path, f"v{v}"))
 
 
+def write_months(df: DataFrame, path: str, month: str = "month_end") -> None:
+    """Replace those months of the table at ``path`` that ``df`` holds, and leave the others.
+
+    The months go to a new version folder, and then the table's ``_months`` log names the
+    version of each; nothing is overwritten."""
+    version = f"{time.time_ns():020d}"
+    target = os.path.join(path, f"v{version}")
+    # One task per month keeps a month's rows in few files; adaptive execution splits large months.
+    df.withColumn("_month", F.col(month)).repartition("_month").write.partitionBy("_month").parquet(target)
+    df.sparkSession.read.parquet(target).select(F.col("_month").cast("string").alias("month"), F.lit(version).alias("version")) \
+        .distinct().coalesce(1).write.mode("append").parquet(os.path.join(path, "_months"))
+
+
+def read_months(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of every month of a table written with ``write_months``."""
+    newest = spark.read.parquet(os.path.join(path, "_months")).groupBy("month").agg(F.max("version").alias("v")).collect()
+    return spark.read.parquet(*sorted(os.path.join(path, f"v{r.v}", f"_month={r.month}") for r in newest))
+
+
 def read_if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
     """What ``read`` gives, or None when its path does not exist yet. Other errors are
     raised, so a storage fault is never taken for an empty table."""

@@ -1,57 +1,92 @@
 """Monthly win counts kept current as deal files land in a folder.
 
-Deal files (the deals table layout) are read with the file stream source. Every
-trigger appends a narrow row per landed deal to a table of deal versions: when the
-deal last changed, and the month and market it counts for, if any. The newest
-version of each deal decides, however late a file lands, so changed deals move,
-repeated files change nothing, and a trigger that runs twice is harmless. The
-counts are written as the newest version of a table that the job owns.
+Deal files (the deals table layout) are read with the file stream source. Spark's state
+store holds the newest version of every deal: when it last changed, and the month and
+market it counts for, if any. A trigger reads only the files that are new. For each deal
+in them it compares the newest landed version with the stored one and passes on what
+changes in the counts, so changed deals move, and late or repeated files change nothing.
+The changes are added to the published counts.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rentbook.config import Config
 from rentbook.functions.columns import is_delivery, is_won, not_true
 from rentbook.plans.base import inputs
 from rentbook.plans.conform import kitchen_universe
-from rentbook.sources.tables import append_table, read_current, write_version
+from rentbook.sources.tables import append_table, read_if_written, write_version
+
+
+#: Stands for "no month" and "no time of change", so that both columns stay integers.
+NEVER = -(1 << 31)
 
 
 def deal_versions(deals: DataFrame, units: DataFrame) -> DataFrame:
-    """``deal_id``, ``modified_at``, ``month_end`` and ``country`` of landed deals; the month
-    is null unless the deal is a signed Delivery deal, not a member transfer, on one of
-    the counted ``units``."""
+    """``deal_id``, ``changed`` (microseconds), ``month`` (days) and ``country`` of landed deals;
+    the month is ``NEVER`` unless the deal is a signed Delivery deal, not a member transfer, on
+    one of the counted ``units``."""
     counts = is_delivery("product") & is_won("stage") & not_true("member_transfer") & F.col("_k").isNotNull()
     joined = deals.join(units.select(F.col("kitchen_id").alias("_k")).distinct(), F.col("kitchen_id") == F.col("_k"), "left")
-    return joined.select("deal_id", "modified_at", F.when(counts, F.last_day("won_date")).alias("month_end"), "country")
+    month = F.when(counts, F.unix_date(F.last_day("won_date")))
+    return joined.select("deal_id", F.coalesce(F.unix_micros("modified_at"), F.lit(NEVER)).alias("changed"),
+                         F.coalesce(month, F.lit(NEVER)).alias("month"), "country")
+
 
+def count_changes(_key: tuple, landed: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What the newest landed version of one deal changes in the counts, given the stored one."""
+    def age(version: tuple) -> tuple:
+        changed, month, country = version
+        return changed, month, country is not None, country or ""
+    old = state.get if state.exists else None
+    new = max((v for rows in landed for v in rows[["changed", "month", "country"]].itertuples(index=False, name=None)), key=age)
+    if old is None or age(new) > age(old):
+        state.update(new)
+        rows = [(v[1], v[2], n) for v, n in ((old, -1), (new, 1)) if v and v[1] != NEVER]
+        if len(rows) == 1 or (rows and rows[0][:2] != rows[1][:2]):
+            yield pd.DataFrame(rows, columns=["month", "country", "change"])
 
-def count_wins(versions: DataFrame) -> DataFrame:
-    """Wins per month and market over the newest version of each deal."""
-    newest = versions.groupBy("deal_id").agg(
-        F.max_by(F.struct("month_end", "country"), F.struct("modified_at", "month_end", "country")).alias("v"))
-    return newest.select("v.*").where("month_end is not null").groupBy("month_end", "country").agg(F.count("*").alias("cws"))
+
+def _published(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
+    """The counts after the last batch, or after the last one before batch ``before``."""
+    log = read_if_written(lambda: spark.read.parquet(os.path.join(out_dir, "batches")))
+    if log is not None and before is not None:
+        log = log.where(F.col("batch") < before)
+    newest = log.orderBy(F.desc("batch"), F.desc("folder")).first() if log is not None else None
+    return spark.read.parquet(newest.folder) if newest else None
 
 
 def run_closed_wins(spark: SparkSession, landing_dir: str, base_dir: str, out_dir: str, checkpoint_location: str,
                     cfg: Config | None = None) -> DataFrame:
-    """Process every deal file that has landed (available-now trigger) and return the
-    complete counts. ``out_dir`` holds the deal versions and the published counts, and
-    belongs to the same stream as ``checkpoint_location``."""
-    versions, counts = os.path.join(out_dir, "deal_versions"), os.path.join(out_dir, "counts")
+    """Process every deal file that has landed since the last run (available-now trigger) and
+    return the complete counts. ``out_dir`` holds the published counts and belongs to the same
+    stream as ``checkpoint_location``, which holds the deals' state.
+
+    A batch that runs again after a failure adds to the counts before it, not to its own."""
     units = kitchen_universe(spark, base_dir, cfg).filter(~F.col("is_bp"))
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        append_table(deal_versions(batch, units), versions)
-        write_version(count_wins(batch.sparkSession.read.parquet(versions)), counts)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        counts = batch.select(F.date_from_unix_date("month").alias("month_end"), "country", F.col("change").alias("cws"))
+        before = _published(session, out_dir, batch_id)
+        counts = counts if before is None else counts.unionByName(before)
+        counts = counts.groupBy("month_end", "country").agg(F.sum("cws").alias("cws")).where("cws != 0")
+        folder = write_version(counts, os.path.join(out_dir, "counts"))
+        append_table(session.createDataFrame([(batch_id, folder)], "batch long, folder string"), os.path.join(out_dir, "batches"))
 
-    q = (spark.readStream.schema(inputs(spark, base_dir, cfg).table("deals").schema).parquet(landing_dir)
-         .writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_location)
-         .trigger(availableNow=True).start())
+    landed = spark.readStream.schema(inputs(spark, base_dir, cfg).table("deals").schema).parquet(landing_dir)
+    changes = deal_versions(landed, units).groupBy("deal_id").applyInPandasWithState(
+        count_changes, "month int, country string, change long", "changed long, month int, country string",
+        "update", GroupStateTimeout.NoTimeout)
+    q = (changes.writeStream.outputMode("update").foreachBatch(publish)
+         .option("checkpointLocation", checkpoint_location).trigger(availableNow=True).start())
     q.awaitTermination()
-    return read_current(spark, counts)
+    found = _published(spark, out_dir)
+    return found if found is not None else spark.createDataFrame([], "month_end date, country string, cws long")

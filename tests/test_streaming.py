@@ -1,12 +1,13 @@
 import os
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from rentbook.plans import flows
 from rentbook.plans.base import inputs
 from rentbook.plans.conform import kitchen_universe
-from rentbook.streaming.wins import deal_versions, run_closed_wins
+from rentbook.streaming.wins import NEVER, count_changes, deal_versions, run_closed_wins
 
 
 def test_streamed_win_counts_equal_the_batch_job(spark, sf001):
@@ -43,6 +44,23 @@ def test_the_newest_version_of_a_deal_counts(spark, sf001):
     assert counts == [0, 3, 3]
 
 
+class Stored:
+    """The state of one deal, as Spark hands it over."""
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_changes_of_one_deal():
+    state, seen = Stored(), []
+    for landed in ([(5, 100, "A"), (3, 90, "A")], [(4, 80, "B")], [(5, 100, "A")], [(7, 100, "B")], [(8, NEVER, None)],
+                   [(9, NEVER, None)]):
+        rows = pd.DataFrame(landed, columns=["changed", "month", "country"])
+        seen.append([tuple(r) for out in count_changes((1,), iter([rows]), state) for r in out.itertuples(index=False)])
+    assert seen == [[(100, "A", 1)], [], [], [(100, "A", -1), (100, "B", 1)], [(100, "B", -1)], []]
+
+
 def flows_counted(spark, base):
     units = kitchen_universe(spark, base).filter(~F.col("is_bp"))
-    return deal_versions(inputs(spark, base).table("deals"), units).where("month_end is not null").select("deal_id")
+    return deal_versions(inputs(spark, base).table("deals"), units).where(F.col("month") != NEVER).select("deal_id")
