@@ -4,15 +4,15 @@ The book holds, for every month end m and unit, the one signed Delivery deal
 occupying it (access <= m < churn): the latest move-in, then the latest win,
 then the largest deal id. Deals are expanded to their occupied months with
 ``explode(sequence)`` (linear in deal-months, no range join), and the pick is
-a ``max(struct(...))`` aggregation per (month, unit). The aggregation is
-partial on the map side, so a hot unit key (all deals without a unit form a
-single unit) is reduced before the shuffle instead of landing whole in one
-task.
+the largest order number per (month, unit). The aggregation is partial on the
+map side, so a hot unit key (all deals without a unit form a single unit) is
+reduced before the shuffle instead of landing whole in one task. The fields of
+the kept deals are joined back afterwards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentbook.config import Config
@@ -40,18 +40,28 @@ def move_ins(spark, base_dir, cfg=None) -> DataFrame:
         for f in BOOK_FIELDS])
 
 
-def _kept(candidates: DataFrame, fields=BOOK_FIELDS) -> DataFrame:
-    """The one occupant kept per month end and unit."""
-    kept = candidates.groupBy("month_end", "kitchen_id").agg(F.max(F.struct("access_date", "won_date", *fields)).alias("k"))
-    return kept.select("month_end", "kitchen_id", "k.*")
+def _order() -> Column:
+    """Latest move-in, then latest win, then largest deal id, as one number. Its width is
+    fixed, so the pick is a hash aggregation; a struct would need every row sorted."""
+    days = F.unix_date("access_date").cast("long") * 10_000_000 + F.coalesce(F.unix_date("won_date") + 1_000_000, F.lit(0))
+    return days.cast("decimal(17,0)") * F.expr("cast(100000000000000000000 as decimal(21,0))") + (
+        F.col("deal_id").cast("decimal(20,0)") + F.expr("9223372036854775808"))
+
+
+def _kept(candidates: DataFrame, deals: DataFrame) -> DataFrame:
+    """The one occupant kept per month end and unit, with the columns of ``deals``. Only
+    the unit, the month and the order of each candidate are shuffled for the pick."""
+    kept = candidates.groupBy("month_end", "kitchen_id").agg(F.max("_order").alias("_order"))
+    return kept.join(deals.withColumn("_order", _order()).drop("kitchen_id"), "_order").drop("_order", "churn_date")
 
 
 @memoized
 def occupied_book(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """(month_end, kitchen_id, access_date, won_date, deal fields...) of the kept occupant."""
     inp = inputs(spark, base_dir, cfg)
-    return inp.memo("occupied_book", lambda: _kept(
-        expand_active(move_ins(spark, base_dir, cfg), "access_date", "churn_date", inp.cfg)))
+    d = move_ins(spark, base_dir, cfg)
+    narrow = d.select("kitchen_id", "access_date", "churn_date", _order().alias("_order"))
+    return inp.memo("occupied_book", lambda: _kept(expand_active(narrow, "access_date", "churn_date", inp.cfg), d))
 
 
 def occupied_book_at(spark, base_dir, cfg, months: DataFrame, fields: tuple[str, ...]) -> DataFrame:
@@ -60,9 +70,10 @@ def occupied_book_at(spark, base_dir, cfg, months: DataFrame, fields: tuple[str,
     months is one small value, bounded by the calendar, that every task reads."""
     listed = months.agg(F.collect_set(months.columns[0])).scalar()
     d = move_ins(spark, base_dir, cfg).select("kitchen_id", "access_date", "won_date", "churn_date", *fields)
-    d = d.withColumn("_all", listed).withColumn("month_end", F.explode(F.filter("_all", lambda m: (
-        F.col("access_date") <= m) & (F.col("churn_date").isNull() | (F.col("churn_date") > m)))))
-    return _kept(d.drop("_all"), fields)
+    narrow = d.select("kitchen_id", "access_date", "churn_date", _order().alias("_order"), listed.alias("_all"))
+    narrow = narrow.select("kitchen_id", "_order", F.explode(F.filter("_all", lambda m: (F.col("access_date") <= m) & (
+        F.col("churn_date").isNull() | (F.col("churn_date") > m)))).alias("month_end"))
+    return _kept(narrow, d)
 
 
 @memoized
