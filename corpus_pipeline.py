@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentbook.llm.encoding import encoded
 from rentbook.llm.line_dedup import without_shared_lines
-from rentbook.llm.mixing import MAX_FACTOR, mixed
+from rentbook.llm.mixing import mixed
 from rentbook.llm.near_duplicates import one_of_each_group
 from rentbook.llm.quality import good_documents
 from rentbook.llm.texts import saved
@@ -40,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draws documents so that sources, languages and topics have their target shares."""
-    return mixed(docs, max_factor=MAX_FACTOR)
+    return mixed(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,19 +24,21 @@ from pyspark.sql import DataFrame
 class Layout:
     """Field paths of a record, and how they become turns. ``turns`` pairs a role with
     the field of its text; in a layout with ``each`` the items of that list have the
-    fields ``role`` and ``text`` instead. ``renamed`` gives canonical names of roles."""
+    fields ``role`` and ``text`` instead. ``renamed`` gives canonical names of roles, and
+    fields in ``optional`` make no turn when they are empty."""
     paths: tuple[str, ...]
     turns: tuple[tuple[str, str], ...] = ()
     each: str = ""
     role: str = ""
     text: str = ""
     renamed: dict[str, str] = field(default_factory=dict, hash=False)
+    optional: tuple[str, ...] = ()
 
     def read(self, record: dict) -> list[tuple[str, str]]:
         if self.text:
             items = record[self.each] if self.each else [record]
             return [(self.renamed.get(i[self.role], i[self.role]) or "", i[self.text] or "") for i in items or []]
-        return [(role, record[name] or "") for role, name in self.turns if record[name] or len(self.turns) == 1]
+        return [(role, record[name] or "") for role, name in self.turns if record[name] or name not in self.optional]
 
 
 HUMAN = {"human": "user", "gpt": "assistant"}
@@ -45,7 +47,8 @@ LAYOUTS = (
     Layout(("prompt",), (("user", "prompt"),)),
     Layout(("response",), (("assistant", "response"),)),
     Layout(("prompt", "response"), (("user", "prompt"), ("assistant", "response"))),
-    Layout(("input", "instruction", "output"), (("system", "instruction"), ("user", "input"), ("assistant", "output"))),
+    Layout(("input", "instruction", "output"), (("system", "instruction"), ("user", "input"), ("assistant", "output")),
+           optional=("input",)),
     Layout(("messages[].content", "messages[].role"), each="messages", role="role", text="content"),
     Layout(("conversations[].from", "conversations[].value"), each="conversations", role="from", text="value", renamed=HUMAN),
 )
@@ -70,16 +73,16 @@ MAPPINGS = {fingerprint(layout.paths): layout for layout in LAYOUTS}
 def canonical_turns(records: DataFrame, mappings: dict[int, Layout] = MAPPINGS) -> DataFrame:
     """Turns of ``records`` (``conv_id``, ``turn`` and ``record``, a JSON object):
     ``conv_id``, ``turn``, ``part`` (number within the record), ``role`` and ``text``.
-    A null text is empty. A null record has no turns; an unknown layout is an error that
-    names its field paths, as guessing would lose text."""
+    A null text is empty. A null record has no turns, nor has one that holds nothing but
+    empty lists; an unknown layout is an error that names its field paths, as guessing
+    would lose text."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                record = json.loads(row["record"]) if row["record"] else {}
-                if record:
-                    paths = field_paths(record)
+                record = json.loads(row["record"] or "null") or []
+                if paths := field_paths(record):
                     layout = mappings.get(fingerprint(paths))
                     if layout is None:
                         raise ValueError(f"no mapping for records with the fields {sorted(paths)}")
@@ -95,7 +98,8 @@ def canonical_turns(records: DataFrame, mappings: dict[int, Layout] = MAPPINGS)
 
 #: A turn is written as OPEN role MIDDLE text CLOSE.
 OPEN, MIDDLE, CLOSE = "[INST]", "[/INST]", "</s>"
-_CONTROL = re.compile(r"(\\*)(<s>|</s>|\[INST\]|\[/INST\]|\Z)")
+# Backslashes are taken as a whole run, from its start only, so long runs cost no more than others.
+_CONTROL = re.compile(r"(?<!\\)(\\*+)(<s>|</s>|\[INST\]|\[/INST\]|\Z)")
 #: Longest formatted piece in characters; longer conversations continue in the next part.
 PART_CHARS = 1 << 24
 

@@ -23,9 +23,11 @@ MARGINS = ("source", "lang", "topic")
 MEMORY_CELLS = 200_000
 #: Without given targets, shares are raised to this power: below 1 it flattens the mix.
 TEMPER = 0.8
-#: Largest factor in the standard mix. It keeps two thirds of all tokens; values too rare
-#: to reach their target without repeating documents are kept whole instead.
-MAX_FACTOR = 1.5
+#: Without given targets, no value's share grows by more than about this factor: documents
+#: are never repeated, so a rare value could only grow by leaving out most of the others.
+MAX_GROWTH = 1.15
+#: Raking ends when no factor moves by more than the tolerance, or after so many rounds.
+TOLERANCE, ROUNDS = 1e-6, 200
 #: Topics by the marks that tell them, tried in this order; others are general.
 TOPICS = {
     "legal": ("License", "license", "Copyright", "copyright"),
@@ -45,25 +47,23 @@ def topic_of(text="text"):
     return topic
 
 
-def rake(cells: list[np.ndarray], tokens: np.ndarray, targets: list[np.ndarray], max_factor: float = np.inf,
-         rounds: int = 500, tolerance: float = 1e-9) -> np.ndarray:
+def rake(cells: list[np.ndarray], tokens: np.ndarray, targets: list[np.ndarray]) -> np.ndarray:
     """Factors of cells such that the weighted tokens have the target shares. ``cells``
-    holds the value number of every cell in each margin, ``targets`` a share per value.
-    With ``max_factor`` no factor is larger, and the targets are met as far as it allows."""
+    holds the value number of every cell in each margin, ``targets`` a share per value."""
     factors = np.ones(len(tokens))
     total = tokens.sum()
-    for _ in range(rounds):
+    for _ in range(ROUNDS):
         before = factors
         for value, target in zip(cells, targets):
             now = np.bincount(value, factors * tokens, len(target))
             step = np.divide(target * total, now, out=np.ones(len(target)), where=now > 0)
-            factors = np.minimum(factors * step[value], max_factor)
-        if np.abs(factors - before).max(initial=0) < tolerance:
+            factors = factors * step[value]
+        if np.abs(factors - before).max(initial=0) < TOLERANCE:
             break
     return factors
 
 
-def _factors_in_memory(cells: DataFrame, targets: dict[str, dict[str, float]], max_factor: float) -> DataFrame:
+def _factors_in_memory(cells: DataFrame, targets: dict[str, dict[str, float]]) -> DataFrame:
     table = cells.toArrow().combine_chunks()
     tokens = table["tokens"].to_numpy().astype(float)
     numbers, wanted = [], []
@@ -71,22 +71,26 @@ def _factors_in_memory(cells: DataFrame, targets: dict[str, dict[str, float]], m
         column = pa.concat_arrays(table[m].chunks).dictionary_encode(null_encoding="encode")
         number = column.indices.to_numpy()
         given = targets.get(m)
-        share = (np.array([given.get(v, 0.0) for v in column.dictionary.to_pylist()]) if given
-                 else np.bincount(number, tokens) ** TEMPER)
+        if given:
+            share = np.array([given.get(v, 0.0) for v in column.dictionary.to_pylist()])
+        else:
+            own = np.bincount(number, tokens) / tokens.sum()
+            share = np.minimum(own ** TEMPER / (own ** TEMPER).sum(), own * MAX_GROWTH)
         numbers.append(number)
         wanted.append(share / share.sum())
-    factors = rake(numbers, tokens, wanted, max_factor)
+    factors = rake(numbers, tokens, wanted)
     return cells.sparkSession.createDataFrame(table.drop_columns("tokens").append_column("factor", pa.array(factors)))
 
 
-def _factors_distributed(cells: DataFrame, targets: dict[str, dict[str, float]], max_factor: float,
-                         rounds: int = 100, tolerance: float = 1e-6) -> DataFrame:
+def _factors_distributed(cells: DataFrame, targets: dict[str, dict[str, float]]) -> DataFrame:
     """As ``rake``, with the cells and the values of every margin in Spark tables."""
     spark = cells.sparkSession
     total = cells.agg(F.sum("tokens")).first()[0]
     wanted = {}
     for m in MARGINS:
-        share = cells.groupBy(F.col(m).alias("value")).agg((F.sum("tokens") ** TEMPER).alias("share"))
+        own = saved(cells.groupBy(F.col(m).alias("value")).agg((F.sum("tokens") / total).alias("own")))
+        tempered = own.agg(F.sum(F.col("own") ** TEMPER)).first()[0]
+        share = own.select("value", F.least(F.col("own") ** TEMPER / tempered, F.col("own") * MAX_GROWTH).alias("share"))
         if given := targets.get(m):
             rows = spark.createDataFrame([(v, float(x)) for v, x in given.items()], "name string, given double")
             share = share.join(rows, F.expr("value <=> name"), "left").select(
@@ -95,26 +99,25 @@ def _factors_distributed(cells: DataFrame, targets: dict[str, dict[str, float]],
         n, whole = share.agg(F.count("*"), F.sum("share")).first()
         wanted[m] = share.withColumn("share", F.col("share") * total / whole), n <= MEMORY_CELLS
     cells = cells.withColumn("factor", F.lit(1.0))
-    for _ in range(rounds):
+    for _ in range(ROUNDS):
         cells = cells.withColumn("before", F.col("factor"))
         for m, (share, small) in wanted.items():
             now = cells.groupBy(F.col(m).alias("name")).agg(F.sum(F.col("factor") * F.col("tokens")).alias("now"))
             step = share.join(now, F.expr("value <=> name")).select(
                 "value", F.when(F.col("now") > 0, F.col("share") / F.col("now")).otherwise(1.0).alias("step"))
             cells = saved(cells.join(F.broadcast(step) if small else step, F.expr(f"{m} <=> value"))
-                          .withColumn("factor", F.least(F.col("factor") * F.col("step"), F.lit(float(max_factor))))
+                          .withColumn("factor", F.col("factor") * F.col("step"))
                           .drop("value", "step"))
-        if cells.agg(F.max(F.abs(F.col("factor") - F.col("before")))).first()[0] < tolerance:
+        if cells.agg(F.max(F.abs(F.col("factor") - F.col("before")))).first()[0] < TOLERANCE:
             break
     return cells.select(*MARGINS, "factor")
 
 
-def with_probability(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None,
-                     max_factor: float = np.inf) -> DataFrame:
+def with_probability(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """``docs`` (with ``source``, ``lang`` and ``text``) with ``topic``, ``tokens`` (a
     fourth of the characters, at least one) and ``probability``, which replace columns
     of these names. ``targets`` gives shares by column and value; a column without
-    targets gets its own shares, tempered. Every value has a target of its own, also a
+    targets gets its own shares, tempered within ``MAX_GROWTH``. Every value has a target of its own, also a
     null one (None in ``targets``); those that given targets leave out are not drawn."""
     named = docs.withColumns({"topic": topic_of(), "tokens": (F.coalesce(F.length("text"), F.lit(0)) / 4 + 1).cast("long")})
     cells = saved(named.groupBy(*[F.col(m).cast("string").alias(m) for m in MARGINS]).agg(F.sum("tokens").alias("tokens")))
@@ -122,7 +125,7 @@ def with_probability(docs: DataFrame, targets: dict[str, dict[str, float]] | Non
     if not n:
         return named.withColumn("probability", F.lit(1.0))
     small = n <= MEMORY_CELLS
-    factors = (_factors_in_memory if small else _factors_distributed)(cells, targets or {}, max_factor)
+    factors = (_factors_in_memory if small else _factors_distributed)(cells, targets or {})
     largest = factors.agg(F.max("factor")).first()[0]
     table = factors.select(*[F.col(m).alias(f"__{m}") for m in MARGINS], (F.col("factor") / largest).alias("probability"))
     same = reduce(lambda a, b: a & b, [F.col(m).eqNullSafe(F.col(f"__{m}")) for m in MARGINS])
@@ -134,14 +137,14 @@ def drawn(seed: int = 1):
     return F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / F.lit(2.0 ** 53) < F.col("probability")
 
 
-def mixed(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, max_factor: float = np.inf) -> DataFrame:
+def mixed(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """The drawn rows of ``docs``, with its columns as they were."""
     extra = {c: f"__own_{c}" for c in ("topic", "tokens", "probability") if c in docs.columns}
-    kept = with_probability(docs.withColumnsRenamed(extra), targets, max_factor).where(drawn())
+    kept = with_probability(docs.withColumnsRenamed(extra), targets).where(drawn())
     return kept.drop("topic", "tokens", "probability").withColumnsRenamed({v: k for k, v in extra.items()}).select(docs.columns)
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability and draw of every document."""
-    docs = with_probability(documents(spark, base_dir, "doc_id", "text", "source", "lang"), max_factor=MAX_FACTOR)
+    docs = with_probability(documents(spark, base_dir, "doc_id", "text", "source", "lang"))
     return docs.select("doc_id", *MARGINS, "tokens", "probability", drawn().alias("chosen"))

@@ -125,29 +125,37 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return links.union(_surrounding_links(crowded) if max_bits == 2 else _one_bit_links(crowded))
 
 
+def _grouped(docs: DataFrame, max_bits: int, shingle_words: int) -> DataFrame:
+    """``doc_id``, ``text_hash`` and ``simhash`` of every row, with the ``root`` of its group
+    (a fingerprint) and the group's smallest id as ``component_id``."""
+    prints = with_fingerprint(docs.select("doc_id", "text"), shingle_words)
+    prints = saved(prints.select("doc_id", F.xxhash64("text").alias("text_hash"), "simhash"))
+    distinct = prints.groupBy("simhash").agg(F.min("doc_id").alias("first_id"))
+    roots = connected_components(fingerprint_links(distinct.select("simhash"), max_bits))
+    placed = distinct.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left").withColumn(
+        "root", F.coalesce("root", "simhash"))
+    smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return prints.join(placed.join(smallest, "root").select("simhash", "root", "component_id"), "simhash")
+
+
 def near_duplicate_groups(docs: DataFrame, max_bits: int = MAX_BITS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``simhash`` and ``component_id``, the
     smallest ``doc_id`` that links reach from the document (itself included).
 
     Equal fingerprints are linked, also those of texts without words. A row without
     ``doc_id`` links others but cannot name a group. An empty table gives no rows."""
-    prints = saved(with_fingerprint(docs.select("doc_id", "text"), shingle_words).select("doc_id", "simhash"))
-    distinct = prints.groupBy("simhash").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(fingerprint_links(distinct.select("simhash"), max_bits))
-    placed = distinct.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left").withColumn(
-        "root", F.coalesce("root", "simhash"))
-    smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(smallest, "root").select("simhash", "component_id")
-    return prints.join(named, "simhash").select("doc_id", "simhash", "component_id")
+    return _grouped(docs, max_bits, shingle_words).select("doc_id", "simhash", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, max_bits: int = MAX_BITS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` without near copies: of each group the document with the smallest id
-    stays, once. Rows without ``doc_id`` cannot be told apart and all stay."""
-    groups = near_duplicate_groups(docs.where("doc_id is not null"), max_bits, shingle_words)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    unnamed = docs.where("doc_id is null")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).union(unnamed)
+    stays, once. Documents with one id but unlike texts are in different groups, so both
+    stay. Rows without ``doc_id`` cannot be told apart and all stay."""
+    groups = _grouped(docs.where("doc_id is not null"), max_bits, shingle_words)
+    first = groups.where("doc_id = component_id").groupBy("root", "doc_id").agg(F.min("text_hash").alias("__text"))
+    keys = first.select("doc_id", "__text").distinct()
+    named = docs.where("doc_id is not null").withColumn("__text", F.xxhash64("text")).join(keys, ["doc_id", "__text"], "left_semi")
+    return named.dropDuplicates(["doc_id", "__text"]).select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

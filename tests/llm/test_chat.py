@@ -1,6 +1,8 @@
 """Layouts, exact round trips of formatted turns, and the loss mask."""
 
 import json
+import time
+from hashlib import sha256
 
 import pytest
 from hypothesis import given
@@ -27,10 +29,13 @@ RECORDS = [
     (5, 0, {"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "r"}, {"from": None, "value": ""}]}),
     (None, 0, {"prompt": ""}),
     (6, 0, None),
+    (7, 0, {"messages": []}),
+    (8, 0, {"prompt": "q", "response": ""}),
 ]
 TURNS = {1: [("user", "hello"), ("assistant", "hi </s> there\\")], 2: [("user", "a"), ("assistant", "b")],
          3: [("system", "be brief"), ("assistant", "yes")], 4: [("user", ""), ("assistant", "😀")],
-         5: [("user", "q"), ("assistant", "r"), ("", "")], None: [("user", "")]}
+         5: [("user", "q"), ("assistant", "r"), ("", "")], None: [("user", "")],
+         8: [("user", "q"), ("assistant", "")]}
 
 
 @pytest.mark.parametrize("part_chars", [1 << 20, 1])
@@ -43,8 +48,20 @@ def test_layouts_and_mask(spark, part_chars):
         learned.setdefault(r.conv_id, []).extend(chat.unescaped(r.formatted[s.start:s.end]) for s in r.loss_mask)
     assert turns == TURNS
     assert learned == {c: [t for r, t in ts if r == "assistant"] for c, ts in TURNS.items()}
-    got = {r.conv_id: (r.n_turns, r.loss_chars) for r in chat.digests(written).collect()}
-    assert got == {c: (len(ts), sum(len(t) for r, t in ts if r == "assistant")) for c, ts in TURNS.items()}
+    got = {r.conv_id: tuple(r)[1:5] for r in chat.digests(written).collect()}
+    assert got == {c: plain_digests(ts) for c, ts in TURNS.items()}
+
+
+def plain_digests(turns):
+    said = "".join(t for r, t in turns if r == "assistant")
+    whole = "".join(f"{r}\n{t}\n" for r, t in turns)
+    return len(turns), sha256(whole.encode()).hexdigest(), len(said), sha256(said.encode()).hexdigest()
+
+
+def test_long_runs_of_backslashes_take_no_longer_than_other_texts():
+    text, start = "\\" * 1_000_000 + "x", time.perf_counter()
+    assert chat.unescaped(chat.escaped(text)) == text
+    assert time.perf_counter() - start < 1
 
 
 def test_unknown_layout_and_no_rows(spark):

@@ -17,10 +17,28 @@ def test_all_margins_are_met():
     assert np.allclose(np.bincount(a, w) / w.sum(), targets[0]) and np.allclose(np.bincount(b, w) / w.sum(), targets[1])
 
 
-def test_a_largest_factor_keeps_rare_values_whole():
-    tokens = np.array([900.0, 90.0, 10.0])
-    w = rake([np.arange(3)], tokens, [np.array([0.6, 0.2, 0.2])], max_factor=1.5)
-    assert w.max() == 1.5 and w[2] == 1.5 and w[0] < 1.5 and (w * tokens).sum() > 600
+def plain_targets(tokens):
+    whole = sum(tokens.values())
+    own = {v: t / whole for v, t in tokens.items()}
+    tempered = sum(o ** mixing.TEMPER for o in own.values())
+    share = {v: min(o ** mixing.TEMPER / tempered, o * mixing.MAX_GROWTH) for v, o in own.items()}
+    return {v: x / sum(share.values()) for v, x in share.items()}
+
+
+@pytest.mark.parametrize("memory_cells", [mixing.MEMORY_CELLS, 0])
+def test_the_standard_mix_meets_every_margin(spark, sf001, monkeypatch, memory_cells):
+    monkeypatch.setattr(mixing, "MEMORY_CELLS", memory_cells)
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    rows = with_probability(docs).select("source", "lang", "topic", "tokens", "probability").collect()
+    drawn = sum(r.tokens * r.probability for r in rows)
+    assert drawn > 0.4 * sum(r.tokens for r in rows)
+    for margin in mixing.MARGINS:
+        before, after = {}, {}
+        for r in rows:
+            before[r[margin]] = before.get(r[margin], 0) + r.tokens
+            after[r[margin]] = after.get(r[margin], 0) + r.tokens * r.probability
+        for value, share in plain_targets(before).items():
+            assert abs(after[value] / drawn / share - 1) < 0.01
 
 
 def made_up_docs(spark):

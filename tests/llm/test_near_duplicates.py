@@ -91,6 +91,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0, r.simhash) for r in left.collect()) == [(0, "n"), (1, "y"), (2, "z")]
 
 
+def test_unlike_texts_with_one_id_both_stay(spark):
+    boats, rain = "the boats came back before noon and nobody saw them", "rain fell on the hills all week long"
+    rows = [(1, boats), (1, rain), (1, rain), (2, boats), (3, rain)]
+    left = near_duplicates.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == [(1, rain), (1, boats)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicate_groups(docs).count() == 0
