@@ -23,6 +23,21 @@ def ratio_to_previous(df: DataFrame, value: str, base: str, keys: list[str], ord
                          .otherwise(F.col(value).cast("double") / prev))
 
 
+def fill_down(df: DataFrame, keys: list[str], order: str, column: str, out: str, block_rows: int = 100_000) -> DataFrame:
+    """``column`` with NULLs replaced by the last value above them within ``keys``, as ``out``.
+
+    Rows are dealt into blocks of ``block_rows`` steps of ``order`` (a row number), so that a
+    long group is filled by many tasks. A block starts with the last value of the blocks
+    before it, which a table of one row per block tells."""
+    rows = df.withColumn("_block", F.floor(F.col(order) / block_rows))
+    above = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    ends = rows.groupBy(*keys, "_block").agg(F.max_by(column, F.when(F.col(column).isNotNull(), F.col(order))).alias("_end"))
+    starts = ends.select(*keys, "_block", F.last("_end", ignorenulls=True).over(earlier).alias("_start"))
+    filled = rows.withColumn(out, F.last(column, ignorenulls=True).over(above)).join(starts, [*keys, "_block"])
+    return filled.withColumn(out, F.coalesce(out, "_start")).drop("_block", "_start")
+
+
 def last_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int) -> DataFrame:
     """The first ``n`` rows of each key by ``order`` (Spark plans a partial
     per-task limit before the shuffle)."""

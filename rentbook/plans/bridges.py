@@ -186,13 +186,20 @@ def _cr_churns(spark, base_dir, cfg=None) -> DataFrame:
 
 
 def _site_capacity(spark, base_dir, cfg) -> DataFrame:
-    """Per month, market and site: declared capacity while live, and counted units before go-live."""
+    """Per month, market and site: declared capacity while live, and counted units before
+    go-live. A site that has neither in a month shows its recognized unit count as live."""
     k = ["month_end", "country", "facility_id"]
     accounts = capacity.counted_accounts(spark, base_dir, cfg)
     live = expand_active(accounts, "_start", "inactive_date", inputs(spark, base_dir, cfg).cfg).select(
         *k, F.coalesce("declared_kitchens", F.lit(0)).alias("live_k"), F.lit(0).alias("non_live_k"))
     coming = capacity.units_before_go_live(spark, base_dir, cfg).select(*k, F.lit(0).alias("live_k"), F.lit(1).alias("non_live_k"))
-    return live.unionByName(coming).groupBy(*k).agg(F.sum("live_k").alias("live_k"), F.sum("non_live_k").alias("non_live_k"))
+    sites = conform.site_types(spark, base_dir, cfg).select("facility_id", F.col("site_country").alias("country"))
+    feed = site_recognized_metrics(spark, base_dir, cfg).where("all_kitchens > 0").join(sites, "facility_id").select(
+        *k, F.round("all_kitchens").cast("long").alias("feed_k"))
+    return live.unionByName(coming).unionByName(feed, allowMissingColumns=True).groupBy(*k).agg(
+        F.sum("live_k").alias("live_k"), F.sum("non_live_k").alias("non_live_k"), F.max("feed_k").alias("feed_k")).select(
+        *k, F.when(F.coalesce(F.col("live_k") + F.col("non_live_k"), F.lit(0)) == 0, F.coalesce("feed_k", F.lit(0)))
+        .otherwise(F.col("live_k")).cast("long").alias("live_k"), F.coalesce("non_live_k", F.lit(0)).alias("non_live_k"))
 
 
 def _market_capacity(spark, base_dir, cfg, sites: DataFrame) -> DataFrame:
@@ -220,8 +227,8 @@ def _waterfall(spark, base_dir, cfg=None) -> DataFrame:
 def capacity_waterfall(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """Unit capacity per month, market and site: the declared capacity of live sites,
     the counted units of sites that are not live yet, and both together. Market rows
-    (site NULL) sum their sites; a market without sites in a month shows the
-    recognized unit count as live."""
+    (site NULL) sum their sites. A site, or a market without sites, that has no such
+    figure in a month shows its recognized unit count as live."""
     sites = _site_capacity(spark, base_dir, cfg)
     rows = sites.withColumn("site", F.col("facility_id").cast("string")).drop("facility_id").unionByName(
         _market_capacity(spark, base_dir, cfg, sites).withColumn("site", F.lit(None).cast("string")))

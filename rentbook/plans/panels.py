@@ -20,6 +20,7 @@ from rentbook.config import Config
 from rentbook.functions.columns import ratio
 from rentbook.plans.base import inputs, one_run
 from rentbook.plans.bridges import country_bridge, facility_bridge
+from rentbook.plans.flows import approved_tcv_by_facility
 from rentbook.plans.team import rep_productivity_table
 
 
@@ -412,7 +413,7 @@ def rep_panel(spark: SparkSession, base_dir: str, cfg: Config | None = None, sta
                     F.when(before, F.lit(None)).otherwise(active.cast("int")).alias("present"))
 
 
-SITE_METRICS = ("cws", "rra_usd", "rrl_usd", "occupancy", "total_kitchens", "live_sold_rate", "xrrl_pct")
+SITE_METRICS = ("cws", "rra_usd", "rrl_usd", "occupancy", "total_kitchens", "live_sold_rate", "xrrl_pct", "approved_tcv_usd")
 
 
 @one_run
@@ -421,13 +422,15 @@ def facility_panel(spark: SparkSession, base_dir: str, cfg: Config | None = None
     """One panel per market: the market headline row over its site rows, per
     metric and month. Sites are kept when they show activity in the window or
     hold a live account; quick-commerce sites are dropped; months before a
-    market's first active month are dropped. Some metrics are market-only
-    (approvals), shown on the headline row alone."""
+    market's first active month are dropped. Sites show the contract value of their
+    approved deals; the number of approvals is shown on the headline row alone."""
     c = inputs(spark, base_dir, cfg).cfg
     months = window_months(c, start)
     m0, m1 = months[0], months[-1]
     fb = facility_bridge(spark, base_dir, cfg).filter(F.col("month_end").between(F.lit(m0), F.lit(m1)))
     fb = fb.filter(F.coalesce(F.upper(F.trim("facility_type")), F.lit("")) != "QC")
+    approved = approved_tcv_by_facility(spark, base_dir, cfg).withColumnRenamed("facility", "facility_name")
+    fb = fb.join(approved, ["month_end", "country", "facility_name"], "left").fillna(0.0, subset=["approved_tcv_usd"])
     fl = bridge_long(fb.withColumn("is_live_account", F.col("is_live_account").cast("int")),
                      SITE_METRICS + ("is_live_account",), keys=("month_end", "country", "facility_name"))
     site_w = Window.partitionBy("country", "facility_name")
