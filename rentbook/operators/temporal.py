@@ -19,10 +19,14 @@ are dropped before ``sequence`` (which fails on reversed bounds).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from rentbook.config import Config
 from rentbook.functions.columns import c
@@ -99,3 +103,40 @@ def running_counts(df: DataFrame, keys: list[str], month_col: str, measures: dic
                  .agg(*[F.sum(v).alias(k) for k, v in measures.items()]))
     expanded = expand_from(per_month, "_m", cfg, out)
     return expanded.groupBy(*keys, out).agg(*[F.sum(k).alias(k) for k in measures])
+
+
+def latest_covering(events: DataFrame, ranges: DataFrame, key: str, name: str, day: str) -> DataFrame:
+    """Every event (``key``, ``name``, ``day``) once, with the ``value`` of the range of its key
+    that covers the day (both ends included, NULL end: open) and starts last; of ranges that
+    start on one day the larger value wins. NULL when no range covers the day.
+
+    Events and ranges (``key``, ``start_date``, ``end_date``, ``value``) are merged in the order
+    of their days as they stream by, so a long history is not repeated for each event. Only
+    ranges that can still win are held: each ends before the one that started earlier."""
+    value_type = ranges.schema["value"].dataType
+    schema = T.StructType([events.schema[key], events.schema[name], events.schema[day], T.StructField("value", value_type)])
+    merged = ranges.select(key, F.col("start_date").alias("_day"), F.lit(None).cast("string").alias(name), "end_date", "value").union(
+        events.select(key, day, F.coalesce(name, F.lit("")), F.lit(None).cast("date"), F.lit(None).cast(value_type)))
+    # a range has no name, so it comes before the events of its first day
+    order = [key, "_day", name, "value"]
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out_schema, now, held, last = to_arrow_schema(schema), None, [], None
+        for batch in batches:
+            out = []
+            for k, date_, event, end, value in zip(*[c.to_pylist() for c in batch.columns]):
+                if k != now:
+                    now, held = k, []
+                if event is None:
+                    while held and (end is None or (held[-1][0] is not None and held[-1][0] <= end)):
+                        held.pop()
+                    held.append((end, value))
+                elif (k, event, date_) != last:
+                    last = (k, event, date_)
+                    while held and held[-1][0] is not None and held[-1][0] < date_:
+                        held.pop()
+                    out.append((k, event, date_, held[-1][1] if held else None))
+            columns = zip(*out) if out else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, out_schema)], schema=out_schema)
+
+    return merged.repartition(key).sortWithinPartitions(*order).mapInArrow(merge, schema)

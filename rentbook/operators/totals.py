@@ -22,9 +22,17 @@ def with_total(df: DataFrame, keys: list[str], grain: str, aggs: list[Column],
     return g.select(*out, *rest)
 
 
-def sum_total(df: DataFrame, keys: list[str], grain: str, measures: list[str],
-              label: str = "TOTAL") -> DataFrame:
-    """Append total rows that sum already-aggregated per-grain rows (additive measures only)."""
-    tot = df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-    tot = tot.withColumn(grain, F.lit(label))
-    return df.select(*keys, grain, *measures).unionByName(tot.select(*keys, grain, *measures))
+def distinct_with_total(df: DataFrame, keys: list[str], grain: str, ids: dict[str, Column], label: str = "TOTAL") -> DataFrame:
+    """Exact counts of distinct integer ids by (keys, grain) and by keys alone, in one pass.
+
+    Ids are set as bits in one bitmap per 32,768 numbers. Bitmaps of several grain values
+    merge exactly, so the total comes from them, and no input row is repeated for it."""
+    rows = df.select(*keys, grain, *[i.cast("long").alias(name) for name, i in ids.items()])
+    # the ids of a row differ by column, and each finds its own bitmap
+    found = rows.select(*keys, grain, F.explode(F.array(*[
+        F.struct(F.lit(n).alias("n"), F.col(name).alias("id")) for n, name in enumerate(ids)])).alias("_i")).where("_i.id is not null")
+    maps = found.groupBy(*keys, grain, F.col("_i.n").alias("_n"), F.bitmap_bucket_number("_i.id").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_i.id")).alias("_bits"))
+    counts = with_total(maps, [*keys, "_n", "_bucket"], grain, [F.bitmap_count(F.bitmap_or_agg("_bits")).alias("_count")], label)
+    return counts.groupBy(*keys, grain).agg(*[
+        F.sum(F.when(F.col("_n") == n, F.col("_count")).otherwise(0)).alias(name) for n, name in enumerate(ids)])

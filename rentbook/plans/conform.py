@@ -11,7 +11,7 @@ from rentbook.config import Config
 from rentbook.functions.columns import (blank, contains_any, is_delivery, is_true, is_won,
                                         month_end, not_true)
 from rentbook.operators.fx import FxTables, with_rates
-from rentbook.operators.temporal import expand_active, expand_from
+from rentbook.operators.temporal import expand_active, expand_from, latest_covering
 from rentbook.plans.base import inputs, memoized
 from rentbook.plans.sql_common import (DEAL_BASE_CTE, FX_CTE, MONTHS_CTE, UNIVERSE_CTE,
                                        rate_cf, rate_co, rate_cs, rates_join, with_sql)
@@ -255,13 +255,13 @@ def fee_at_event(spark: SparkSession, base_dir: str, cfg: Config | None = None)
 
 
 def value_at_event(events: DataFrame, history: DataFrame) -> DataFrame:
-    """Point-in-interval lookup on deal_id: latest covering range wins."""
-    h = history.select(F.col("deal_id").alias("_hd"), "start_date", "end_date", "recurring_revenue")
-    j = events.join(h, (F.col("deal_id") == F.col("_hd")) & (F.col("start_date") <= F.col("event_date"))
-                    & (F.col("end_date").isNull() | (F.col("event_date") <= F.col("end_date"))), "left")
-    return (j.groupBy("deal_id", "event", "event_date")
-            .agg(F.max_by("recurring_revenue", F.struct("start_date", "recurring_revenue"))
-                 .alias("recurring_revenue")))
+    """``events`` (``deal_id``, ``event``, ``event_date``) with the fee of the range in
+    ``history`` that covers the date and starts last; NULL when none does. Repeated
+    events give one row."""
+    ranges = history.where("start_date is not null and deal_id is not null").select(
+        "deal_id", "start_date", "end_date", F.col("recurring_revenue").alias("value"))
+    found = latest_covering(events, ranges, "deal_id", "event", "event_date")
+    return found.withColumnRenamed("value", "recurring_revenue")
 
 
 def open_approval_deals(spark, base_dir, cfg=None) -> DataFrame:

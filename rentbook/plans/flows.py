@@ -22,6 +22,7 @@ from rentbook.config import Config
 from rentbook.functions.columns import (SEGMENTS, TERM_BUCKETS, contains_any, is_false, is_true,
                                         is_won, not_true, ratio, term_bucket)
 from rentbook.operators.temporal import expand_active
+from rentbook.operators.totals import distinct_with_total
 from rentbook.plans.base import inputs, memoized, one_run
 from rentbook.plans.common import by_market, cfg_of, market_grid, on_grid
 from rentbook.plans.conform import (accounts_dim, deal_base_wide, deals_with_rates, in_markets, markets,
@@ -358,8 +359,9 @@ def prefix_segment_monthly(spark: SparkSession, base_dir: str, cfg: Config | Non
         (F.when(is_false("transfer_churn"), F.last_day("churn_date")), {"kind": F.lit("c")}),
     ], {"kind": F.lit("")})
     allv = occ.unionByName(flows.select("month_end", "country", "kitchen_id", "kind"))
-    g = by_market(allv, [F.count_distinct(F.when(F.col("kind") == k, F.col("kitchen_id"))).alias(n)
-                         for k, n in (("w", "wins"), ("o", "occupants"), ("c", "churns"))], c)
+    g = distinct_with_total(allv, ["month_end"], "country", {
+        n: F.when(F.col("kind") == k, F.col("kitchen_id")) for k, n in (("w", "wins"), ("o", "occupants"), ("c", "churns"))},
+        c.total_label)
     return on_grid(g, market_grid(spark, base_dir, c), ["wins", "occupants", "churns"])
 
 

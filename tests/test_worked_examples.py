@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rentbook.config import Config
 from rentbook.operators.relational import fill_down
+from rentbook.operators.totals import distinct_with_total
 from rentbook.plans import book, bridges, capacity, conform, derived, flows, mart, panels, team
 from rentbook.sources import extracts
 
@@ -153,3 +154,23 @@ def test_sites_without_capacity_show_recognized_counts(spark, tmp_path, given):
     assert rows(got.select("country", "site", "kitchens_all", "kitchens_live", "kitchens_non_live")) == sorted([
         ("A", "1", 10, 10, 0), ("A", "2", 6, 6, 0), ("A", "3", 2, 0, 2), ("A", "4", 6, 6, 0),
         ("A", None, 24, 22, 2), ("B", None, 5, 5, 0)], key=str)
+
+
+def test_fee_of_overlapping_ranges(spark):
+    d = date
+    fees = [(1, d(2024, 1, 1), None, 10), (1, d(2024, 2, 1), d(2024, 6, 30), 20), (1, d(2024, 3, 1), d(2024, 3, 31), 30),
+            (1, d(2024, 3, 1), d(2024, 3, 31), 29), (2, d(2024, 5, 1), d(2024, 5, 1), None), (2, d(2024, 1, 1), d(2024, 2, 1), 5), (3, None, None, 7)]
+    history = spark.createDataFrame(fees, "deal_id long, start_date date, end_date date, recurring_revenue int")
+    asked = {(1, d(2023, 12, 31)): None, (1, d(2024, 1, 1)): 10, (1, d(2024, 3, 1)): 30, (1, d(2024, 3, 31)): 30, (1, d(2024, 4, 1)): 20,
+             (1, d(2024, 6, 30)): 20, (1, d(2024, 7, 1)): 10, (2, d(2024, 5, 1)): None, (2, d(2024, 2, 1)): 5, (2, d(2024, 2, 2)): None,
+             (3, d(2024, 1, 1)): None}
+    events = spark.createDataFrame([(k, "churn", day) for k, day in asked] * 2, "deal_id long, event string, event_date date")
+    got = conform.value_at_event(events, history).collect()
+    assert len(got) == len(asked) and {(r.deal_id, r.event_date): r.recurring_revenue for r in got} == asked
+
+
+def test_distinct_ids_are_counted_once_in_total(spark):
+    ids = [("A", 1), ("A", 1), ("B", 1), ("B", 32_768), ("A", 32_769), ("A", -5), ("B", None), (None, 7)]
+    df = spark.createDataFrame([(JAN, m, i) for m, i in ids], "month_end date, country string, unit long")
+    got = distinct_with_total(df, ["month_end"], "country", {"units": F.col("unit"), "high": F.when(F.col("unit") > 9, F.col("unit"))})
+    assert {r.country: (r.units, r.high) for r in got.collect()} == {"A": (3, 1), "B": (2, 1), None: (1, 0), "TOTAL": (5, 2)}
