@@ -1,10 +1,8 @@
-"""Join helpers: size-checked broadcast, dense grids, point-in-interval lookups."""
+"""Joins that broadcast a side only when it is proven small."""
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,22 +16,3 @@ def broadcast_checked(df: DataFrame, max_rows: int, bound_by: DataFrame | None =
     counted."""
     n = (bound_by if bound_by is not None else df).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def dense_grid(markets: DataFrame, market_col: str, start: date, end: date,
-               out: str = "month_end") -> DataFrame:
-    """Every (month end, market) pair of the range: markets x months via explode, no join."""
-    return (markets.select(F.col(market_col).alias(market_col)).distinct()
-            .select(F.explode(F.sequence(F.lit(start.replace(day=1)), F.lit(end.replace(day=1)),
-                                         F.expr("INTERVAL 1 MONTH"))).alias("_ms"), market_col)
-            .select(F.last_day("_ms").alias(out), market_col))
-
-
-def zero_fill(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.fillna(0, subset=cols)
-
-
-def latest_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
-    """Newest row per key by the given descending order (window top-1)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")

@@ -67,11 +67,6 @@ def survivorship(frames: list[DataFrame], key: str, attributes: list[str]) -> Da
     return u.groupBy(key).agg(*aggs, F.min("_prio").alias("source"))
 
 
-def anti_join_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``left`` whose keys are absent from ``right``."""
-    return left.join(right.select(*keys).distinct(), keys, "left_anti")
-
-
 def exists_flag(left: DataFrame, right: DataFrame, keys: list[str], out: str) -> DataFrame:
     """``left`` with a boolean ``out``: whether ``right`` holds its keys."""
     r = right.select(*keys).distinct().withColumn(out, F.lit(True))

@@ -44,10 +44,6 @@ def month_spine(spark: SparkSession, start: date, end: date, name: str = "month_
             .select(F.last_day("ms").alias(name)))
 
 
-def spine_count(start: date, end: date) -> int:
-    return (end.year - start.year) * 12 + end.month - start.month + 1
-
-
 def _explode_months(df: DataFrame, first: Column, last: Column, out: str) -> DataFrame:
     return (df.withColumn("_f", first).withColumn("_l", last)
             .filter(F.col("_f").isNotNull() & (F.col("_f") <= F.col("_l")))
@@ -84,27 +80,6 @@ def expand_from(df: DataFrame, start, cfg: Config, out: str = "month_end",
     return expand_active(df, start, F.lit(None).cast("date"), cfg, out, spine_start, spine_end)
 
 
-def expand_between(df: DataFrame, start, end_exclusive, cfg: Config, out: str = "month_end") -> DataFrame:
-    """Month ends m with start <= m < end_exclusive (NULL end: open). Same as expand_active,
-    named for readability where the end is a go-live or similar boundary."""
-    return expand_active(df, start, end_exclusive, cfg, out)
-
-
-def running_counts(df: DataFrame, keys: list[str], month_col: str, measures: dict[str, Column],
-                   cfg: Config, out: str = "month_end") -> DataFrame:
-    """Cumulative sums by month: for every key and spine month end m, the sum of the
-    measures over rows whose month is on or before m.
-
-    Rows are first aggregated per (key, month), so the expansion works on at most
-    one row per key and month, whatever the fact volume. Rows before the spine
-    fold into its first month; rows after it are dropped.
-    """
-    per_month = (df.groupBy(*keys, F.last_day(c(month_col)).alias("_m"))
-                 .agg(*[F.sum(v).alias(k) for k, v in measures.items()]))
-    expanded = expand_from(per_month, "_m", cfg, out)
-    return expanded.groupBy(*keys, out).agg(*[F.sum(k).alias(k) for k in measures])
-
-
 def latest_covering(events: DataFrame, ranges: DataFrame, key: str, name: str, day: str) -> DataFrame:
     """Every event (``key``, ``name``, ``day``) once, with the ``value`` of the range of its key
     that covers the day (both ends included, NULL end: open) and starts last; of ranges that

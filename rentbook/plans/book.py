@@ -25,6 +25,7 @@ from rentbook.plans.common import by_market, cfg_of, full_join
 from rentbook.plans.conform import deal_base_wide, deals_with_rates, kitchen_universe, sites_dim
 from rentbook.plans.flows import access_rr_flows
 from rentbook.plans.sql_common import BOOK_CTE, DEAL_BASE_CTE, PRIOR_BOOK_CTE, TOTAL_SQL, with_sql
+from rentbook.sources.tables import scan_source
 
 BOOK_FIELDS = ("deal_id", "country", "closer", "closer_id", "lf_usd", "rate", "monthly_fee",
                "discounted_fee", "term_months", "account_type", "is_cpu_hybrid")
@@ -89,9 +90,7 @@ def gross_rr(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> D
 def schedule_fees(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
     """(deal_id, month_end, sched_fee): undeleted net schedule fees summed per
     deal and calendar month, before any join (every line counts)."""
-    inp = inputs(spark, base_dir, cfg)
-    rs = inp.table("revenue_schedule").filter(
-        (F.col("is_deleted") == F.lit(False)) & F.col("net_fee").isNotNull())
+    rs = scan_source(spark, base_dir, "revenue_schedule", drop_deleted=True).where("net_fee is not null")
     return (rs.groupBy("deal_id", F.last_day("start_date").alias("month_end"))
             .agg(F.sum(F.col("net_fee").cast("double")).alias("sched_fee")))
 

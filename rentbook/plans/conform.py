@@ -11,7 +11,7 @@ from rentbook.config import Config
 from rentbook.functions.columns import (blank, contains_any, is_delivery, is_true, is_won,
                                         month_end, not_true)
 from rentbook.operators.fx import FxTables, with_rates
-from rentbook.operators.temporal import expand_active, expand_from, latest_covering
+from rentbook.operators.temporal import expand_active, latest_covering
 from rentbook.plans.base import inputs, memoized
 from rentbook.plans.sql_common import (DEAL_BASE_CTE, FX_CTE, MONTHS_CTE, UNIVERSE_CTE,
                                        rate_cf, rate_co, rate_cs, rates_join, with_sql)
