@@ -48,6 +48,8 @@ class Config:
     region_label: str = "All markets"
     # Recognized revenue arrives this many months late (the current month included).
     feed_lag_months: int = 2
+    # Sites that the recognized feed lists under another name: (name in the feed, own name).
+    site_names: tuple[tuple[str, str], ...] = ()
     # Market jobs over priced deals report per site (its id as text) instead of per market.
     by_site: bool = False
     # Independent table builds (bridge families) submitted as concurrent Spark jobs.

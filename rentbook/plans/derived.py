@@ -17,6 +17,12 @@ from rentbook.plans.common import full_join
 
 TERM_FIELDS = ("cw_term_lte_6m", "cw_term_7_12m", "cw_term_13_18m", "cw_term_19_24m", "cw_term_25_36m",
                "cw_term_gt_36m")
+RENEWAL_FLOWS = ("renewal_cws", "rrr_usd")
+CHURN_COUNTS = ("churns_all", "transfers", "pre_access_churns", "non_live_churns")
+CHURN_RATES = ("churn_rate_excl_transfers", "churn_rate_incl_transfers", "pct_pre_access_of_churns",
+               "pct_non_live_of_churns", "pct_premature_churns")
+STOCKS_OF_VALUE = ("outstanding_tcv_usd", "outstanding_tcv_duration", "pct_occupants_missing_rev")
+SITE_COUNTS = ("all_facilities", "live_facilities")
 
 
 @memoized
@@ -25,9 +31,11 @@ def derive_mart(spark: SparkSession, base_dir: str, cfg: Config | None = None) -
     monthly, all-team row per market and one region row per month): wins,
     churns, net adds, occupants, units, revenue flows and their rates over the
     previous book, duration, days to move-in, revenue segment shares, 12-month
-    retention, team size and contract-length mix. Months from the lag window on
-    (the current month and the one before, by default) carry no revenue, wins or
-    churns yet and blank rates, as the upstream feed delivers them late."""
+    retention, team size and contract-length mix; renewals, the breakdown of churns,
+    outstanding contract value, revenue age, sites and day-weighted headcount follow.
+    Months from the lag window on (the current month and the one before, by default)
+    carry no revenue, wins, renewals or churns yet and blank rates, as the upstream
+    feed delivers them late."""
     c = inputs(spark, base_dir, cfg).cfg
     k = ["month_end", "country"]
     parts = [
@@ -44,6 +52,12 @@ def derive_mart(spark: SparkSession, base_dir: str, cfg: Config | None = None) -
         book.cohort_retention(spark, base_dir, cfg).select(*k, "cw_ret_12m"),
         team.roster_headcount(spark, base_dir, cfg).select(*k, "sales_team_size"),
         flows.win_mix(spark, base_dir, cfg).select(*k, *TERM_FIELDS),
+        book.renewals(spark, base_dir, cfg).select(*k, *RENEWAL_FLOWS, "rrr"),
+        book.churn_breakdown(spark, base_dir, cfg).select(*k, *CHURN_COUNTS, *CHURN_RATES),
+        book.outstanding_contract_value(spark, base_dir, cfg).select(*k, *STOCKS_OF_VALUE),
+        book.revenue_age(spark, base_dir, cfg).select(*k, "rr_age_months", "rrl_age_months"),
+        capacity.footprint(spark, base_dir, cfg).select(*k, *SITE_COUNTS),
+        team.fte_headcount(spark, base_dir, cfg).select(*k, "ae_fte"),
     ]
     j = parts[0]
     for p in parts[1:]:
@@ -76,7 +90,9 @@ def derive_mart(spark: SparkSession, base_dir: str, cfg: Config | None = None) -
         rate(F.coalesce(F.col("rr_pct_growth"), F.lit(0.0)) + F.coalesce(F.col("rr_pct_enterprise"), F.lit(0.0)))
         .alias("rev_segment_c"),
         "cw_ret_12m", F.col("sales_team_size").cast("double"),
-        *[F.when(late, F.lit(0.0)).otherwise(F.coalesce(F.col(t), F.lit(0.0))).alias(t) for t in TERM_FIELDS])
+        *[money(t).alias(t) for t in (*TERM_FIELDS, *RENEWAL_FLOWS, *CHURN_COUNTS)],
+        *[rate(F.col(r)).alias(r) for r in ("rrr", *CHURN_RATES, "rrl_age_months")],
+        *STOCKS_OF_VALUE, "rr_age_months", *SITE_COUNTS, "ae_fte")
     return out
 
 
@@ -138,14 +154,14 @@ def override_invalid(spark: SparkSession, base_dir: str, cfg: Config | None = No
     previous book). One row per site, month and metric, flagged when replaced."""
     inp = inputs(spark, base_dir, cfg)
     c = inp.cfg
+    from rentbook.plans.sites import own_site_name, site_flow_measures
     feed = inp.table("metrics_mart").filter(
         (F.col("time_granularity") == "monthly") & (F.col("location_level") == "facility"))
-    feed = feed.select(F.col("period_end_date").alias("month_end"), F.upper(F.trim("location")).alias("_name_key"),
+    feed = feed.select(F.col("period_end_date").alias("month_end"), F.upper(F.trim(own_site_name(c))).alias("_name_key"),
                        F.col("avg_days_cw_to_access").cast("double").alias("days"),
                        F.col("rra_usd").cast("double").alias("rra_usd"), F.col("rra_pct").cast("double").alias("rra"),
                        F.col("rrl_pct").cast("double").alias("rrl"), F.col("nrra_pct").cast("double").alias("nrra"))
     feed = feed.join(_site_keys(spark, base_dir, cfg), "_name_key", "inner")
-    from rentbook.plans.sites import site_flow_measures
     sf = site_flow_measures(spark, base_dir, cfg).select("month_end", "facility_id", F.col("rra_usd").alias("f_rra"),
                                                  F.col("rrl_usd").alias("f_rrl"),
                                                          F.col("avg_days_cw_to_access").alias("clean_days"))

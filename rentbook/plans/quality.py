@@ -49,13 +49,36 @@ def metric_kind(metric=None):
             .when(metric.isin(*COUNT_METRICS), "count"))
 
 
+def market_checksums(values: DataFrame) -> DataFrame:
+    """Number and checksum of all values of a month and market, in whatever order."""
+    return values.groupBy("month_end", "country").agg(
+        F.struct(F.count("*").alias("n"), F.bit_xor(F.xxhash64("metric", "value")).alias("hash")).alias("checksum"))
+
+
+def changed_markets(current: DataFrame, locked: DataFrame) -> DataFrame:
+    """(month_end, country) whose values are not all equal to the locked ones. Months are
+    compared by one checksum each, and only those that differ market by market."""
+    def of_months(markets):
+        return markets.groupBy("month_end").agg(
+            F.struct(F.count("*").alias("n"), F.bit_xor(F.xxhash64("country", "checksum")).alias("hash")).alias("checksum"))
+
+    now, then = market_checksums(current), market_checksums(locked)
+    in_changed_months = now.join(of_months(now).join(of_months(then), ["month_end", "checksum"], "left_anti"),
+                                 "month_end", "left_semi")
+    return in_changed_months.join(then, ["month_end", "country", "checksum"], "left_anti").select("month_end", "country")
+
+
 def drift_check(current: DataFrame, baseline: DataFrame, cfg: Config) -> DataFrame:
     """Closed-month values that moved since they were locked, beyond the
     tolerance of their kind: rates 0.003, money max(1000, 1% of the locked
     value), counts 0.5. A value that became NULL is not in ``current`` and so
-    is not reported."""
-    b = baseline.select("month_end", "country", "metric", F.col("value").alias("locked_value"))
-    j = current.join(b, ["month_end", "country", "metric"], "inner").withColumn("kind", metric_kind())
+    is not reported. Values are compared one by one only in months and markets
+    whose checksums differ, so unchanged history costs one aggregation."""
+    k = ["month_end", "country", "metric"]
+    changed = changed_markets(current.select(*k, "value"), baseline.select(*k, "value"))
+    b = baseline.select(*k, F.col("value").alias("locked_value"))
+    j = (current.join(changed, ["month_end", "country"], "left_semi")
+         .join(b, k, "inner").withColumn("kind", metric_kind()))
     tol = (F.when(F.col("kind") == "rate", F.lit(cfg.drift_rate_tol))
            .when(F.col("kind") == "money", F.greatest(F.lit(cfg.drift_money_abs),
                                                        F.abs(F.col("locked_value")) * cfg.drift_money_rel))

@@ -5,7 +5,7 @@ units that the delivery panels do not count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentbook.config import Config
@@ -47,14 +47,22 @@ def site_roster(spark: SparkSession, base_dir: str, cfg: Config | None = None) -
         "declared_kitchens", "facility_type")
 
 
+def own_site_name(cfg: Config) -> Column:
+    """``location`` of the recognized feed, renamed where the configuration lists that exact name."""
+    if not cfg.site_names:
+        return F.col("location")
+    renamed = F.create_map(*[F.lit(name) for pair in cfg.site_names for name in pair])
+    return F.coalesce(renamed[F.col("location")], F.col("location"))
+
+
 @memoized
 def site_recognized_metrics(spark: SparkSession, base_dir: str, cfg: Config | None = None) -> DataFrame:
-    """The recognized feed per site and month: rows whose site names differ only in
-    case or outer spaces are merged (amounts added, rates averaged) and matched to
+    """The recognized feed per site and month: sites that the configuration renames take
+    their own name, rows whose site names then differ only in case or outer spaces are merged (amounts added, rates averaged) and matched to
     the site's id; names without a site keep a NULL id."""
     inp = inputs(spark, base_dir, cfg)
     feed = inp.table("metrics_mart").where("time_granularity = 'monthly' and location_level = 'facility'")
-    feed = feed.groupBy(F.col("period_end_date").alias("month_end"), norm("location").alias("site")).agg(
+    feed = feed.groupBy(F.col("period_end_date").alias("month_end"), norm(own_site_name(inp.cfg)).alias("site")).agg(
         *[F.sum(F.col(x).cast("double")).alias(x) for x in SITE_SUMS],
         *[F.avg(F.col(x).cast("double")).alias(x) for x in SITE_MEANS])
     ids = inp.table("facilities").groupBy(norm("facility_name").alias("site")).agg(F.min("facility_id").alias("facility_id"))

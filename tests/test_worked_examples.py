@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rentbook.config import Config
 from rentbook.operators.relational import fill_down
 from rentbook.operators.totals import distinct_with_total
-from rentbook.plans import book, bridges, capacity, conform, derived, flows, mart, panels, team
+from rentbook.plans import book, bridges, capacity, conform, derived, flows, mart, panels, quality, sites, team
 from rentbook.sources import extracts
 
 JAN, FEB, MAR = date(2026, 1, 31), date(2026, 2, 28), date(2026, 3, 31)
@@ -174,3 +174,63 @@ def test_distinct_ids_are_counted_once_in_total(spark):
     df = spark.createDataFrame([(JAN, m, i) for m, i in ids], "month_end date, country string, unit long")
     got = distinct_with_total(df, ["month_end"], "country", {"units": F.col("unit"), "high": F.when(F.col("unit") > 9, F.col("unit"))})
     assert {r.country: (r.units, r.high) for r in got.collect()} == {"A": (3, 1), "B": (2, 1), None: (1, 0), "TOTAL": (5, 2)}
+
+
+def test_unchanged_markets_are_not_compared(spark):
+    schema = "month_end date, country string, metric string, value double"
+    locked = [(m, a, x, v) for m in (JAN, FEB) for a in ("A", "B") for x, v in (("rra", 0.5), ("cws", 7.0))]
+    now = [(m, a, x, v + ((m, a, x) == (FEB, "B", "cws"))) for m, a, x, v in locked] + [(MAR, "A", "cws", 1.0)]
+    now, locked = spark.createDataFrame(now, schema), spark.createDataFrame(locked, schema)
+    assert rows(quality.changed_markets(now, locked)) == [(FEB, "B"), (MAR, "A")]
+    assert rows(quality.drift_check(now, locked, CFG).select("month_end", "country", "metric", "diff")) == [(FEB, "B", "cws", 1.0)]
+    less = locked.where("metric != 'rra' or country != 'A'")
+    assert rows(quality.changed_markets(less, locked)) == [(JAN, "A"), (FEB, "A")]
+    assert quality.drift_check(less, locked, CFG).isEmpty()
+
+
+def feed_of_sites(spark, folder, feed):
+    """Writes a feed of site rows: name, then the measures that a test sets."""
+    columns = [f"cast({x} as double) as {x}" if x in feed[0] else f"cast(null as double) as {x}"
+               for x in (*sites.SITE_SUMS, *sites.SITE_MEANS)]
+    schema = ", ".join(f"{k} {'string' if k == 'location' else 'double'}" for k in feed[0])
+    spark.createDataFrame([tuple(r.values()) for r in feed], schema).selectExpr(
+        "location", "'monthly' as time_granularity", "'facility' as location_level", "date'2026-01-31' as period_end_date",
+        *columns).write.parquet(f"{folder}/metrics_mart.parquet")
+
+
+def test_renamed_sites_are_matched(spark, tmp_path):
+    feed_of_sites(spark, tmp_path, [{"location": n, "cws_no_transfer": w} for n, w in
+                                    (("Dock (1a)", 1.0), ("Dock (1b)", 2.0), ("dock ", 4.0), ("DOCK (1a)", 8.0))])
+    spark.createDataFrame([(5, "Dock")], "facility_id long, facility_name string").write.parquet(f"{tmp_path}/facilities.parquet")
+    cfg = Config(as_of=CFG.as_of, site_names=(("Dock (1a)", "Dock"), ("Dock (1b)", "Dock")))
+    got = sites.site_recognized_metrics(spark, str(tmp_path), cfg).select("site", "facility_id", "cws_no_transfer")
+    assert rows(got) == [("dock (1a)", None, 8.0), ("dock", 5, 7.0)]  # names are renamed only when they match exactly
+
+
+def test_invalid_site_figures_are_replaced(spark, tmp_path, given):
+    # The base that a rate implies is its revenue over the rate: 500 for Dock (invalid), 2,000 for Mill.
+    feed_of_sites(spark, tmp_path, [
+        {"location": "Dock", "avg_days_cw_to_access": -3.0, "rra_usd": 50.0, "rra_pct": 0.1, "rrl_pct": 0.0, "nrra_pct": 0.1},
+        {"location": "mill ", "avg_days_cw_to_access": 9.0, "rra_usd": 200.0, "rra_pct": 0.1, "rrl_pct": 0.02, "nrra_pct": 0.08}])
+    given(conform, "site_types", [(1, "Dock", "A"), (2, "Mill", "A")], "facility_id long, site_name string, site_country string")
+    given(sites, "site_flow_measures", [(FEB, 1, 9.0, 9.0, 9.0), (JAN, 1, 60.0, 20.0, 12.0)],
+          "month_end date, facility_id long, rra_usd double, rrl_usd double, avg_days_cw_to_access double")
+    given(conform, "kitchen_universe", [(10, 1), (11, 1)], "kitchen_id long, facility_id long")
+    given(book, "occupied_book", [(date(2025, 12, 31), 10, 300.0), (date(2025, 12, 31), 11, 100.0), (JAN, 10, 1.0)],
+          "month_end date, kitchen_id long, lf_usd double")
+    got = derived.override_invalid(spark, str(tmp_path), CFG).select("facility_id", "metric", "feed_value", "value", "replaced")
+    assert rows(got) == sorted([
+        (1, "avg_days_cw_to_access", -3.0, 12.0, True), (1, "rra", 0.1, 0.15, True), (1, "nrra", 0.1, 0.1, True),
+        (2, "avg_days_cw_to_access", 9.0, 9.0, False), (2, "rra", 0.1, 0.1, False), (2, "nrra", 0.08, 0.08, False)], key=str)
+
+
+def test_rebuilt_feed_blanks_late_months(spark, sf0001):
+    feed = derived.derive_mart(spark, sf0001).withColumnsRenamed({"period_end_date": "month_end"})
+    late = feed.where("month_end between '2026-10-01' and '2026-11-30'").agg(
+        F.sum("renewal_cws"), F.sum("churns_all"), F.count("rrr"), F.count("churn_rate_incl_transfers"), F.count("rr_age_months")).first()
+    assert late[:4] == (0, 0, 0, 0) and late[4] > 0
+    early = feed.where("month_end < '2026-10-01' and location_level = 'country'").withColumnRenamed("location", "country")
+    churns = book.churn_breakdown(spark, sf0001).where("month_end < '2026-10-01' and country != 'TOTAL'")
+    value = book.outstanding_contract_value(spark, sf0001).where("month_end < '2026-10-01' and country != 'TOTAL'")
+    assert early.agg(F.sum("churns_all")).first()[0] == churns.agg(F.sum("churns_all")).first()[0] > 0
+    assert early.agg(F.sum("outstanding_tcv_usd")).first()[0] == pytest.approx(value.agg(F.sum("outstanding_tcv_usd")).first()[0])
