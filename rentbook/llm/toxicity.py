@@ -1,17 +1,19 @@
-"""Toxicity scores from a string-kernel support vector machine on words.
+"""Toxicity scores from a string-kernel support vector machine on windows of words.
 
-The kernel of two words counts the letter triples they share, in order but with gaps,
+The kernel of two strings counts the letter triples they share, in order but with gaps,
 each weighted down by its length, so an insult still matches with letters inserted,
-left out or spaced apart. Landmark words span an approximate feature space (Nyström)
+left out or spaced apart. Landmark strings span an approximate feature space (Nyström)
 in which a linear machine is trained. As the kernel is a sum over gapped triples, the
-trained machine equals one table with a weight per triple: a word is scored with table
+trained machine equals one table with a weight per triple: a string is scored with table
 look-ups, and new documents need no kernel evaluation.
 
-Documents carry the labels, not words. A word counts as toxic for training when it is
-far more frequent in toxic documents than in clean ones, and more than chance allows for
-the number of words compared; words of clean documents are the other class, among them,
-in a second fit, those that the first machine finds most toxic. The two most toxic words
-of a document give its score.
+Strings are windows of one to three words of a sentence, so an insult may consist of
+words that are harmless alone. Documents carry the labels, not windows. A window counts
+as toxic for training when it is far more frequent in toxic documents than in clean
+ones, and more than chance allows for the number compared. Words of clean documents are
+the other class, among them, in later fits, the windows of clean documents that the
+machine before found most toxic. The two most toxic windows of a document that don't
+overlap give its score.
 """
 
 from __future__ import annotations
@@ -41,15 +43,24 @@ SPAN = 5
 DECAY = 0.5
 #: Longest word that is scored in one piece; longer ones are scored by their pieces.
 WORD_LETTERS = 40
-#: Word scores that a worker keeps before it starts anew.
-KEPT_WORDS = 1_000_000
+#: Most words in a window, and words that are scored in one vectorised step.
+WINDOW = 3
+BLOCK_WORDS = 50_000
 #: Letter classes: 0 fills gaps between words, 1 and 2 mark a word's start and end.
 CLASSES = 64
 STEPS = [(a, b) for b in range(2, SPAN + 1) for a in range(1, b)]
 
 
-def _classes(word: str) -> list[int]:
-    return [1, *(ord(c) - 94 if "a" <= c <= "z" else 29 + ord(c) % 35 for c in word), 2]
+#: Class of every code point; 1 and 2 stand for themselves.
+LETTER_CLASS = (29 + np.arange(0x110000) % 35).astype(np.int32)
+LETTER_CLASS[97:123] = np.arange(3, 29)
+LETTER_CLASS[[1, 2]] = 1, 2
+
+
+def _classes(window: str) -> np.ndarray:
+    """Letter classes of words that are parted by single spaces, each between its marks."""
+    marked = "\1" + window.replace(" ", "\2\1") + "\2"
+    return LETTER_CLASS[np.frombuffer(marked.encode("utf-32-le"), np.uint32)]
 
 
 def _triples(words: list[str]):
@@ -58,7 +69,7 @@ def _triples(words: list[str]):
     starts = []
     for w in words:
         starts.append(len(codes))
-        codes += _classes(w) + [0] * SPAN
+        codes += _classes(w).tolist() + [0] * SPAN
     c = np.array(codes + [0] * SPAN, np.int64)
     n = len(codes)
     for a, b in STEPS:
@@ -67,12 +78,15 @@ def _triples(words: list[str]):
         yield np.where((y > 0) & (z > 0) & (x > 0), triple, 0), DECAY ** b, starts
 
 
-def _norms(words: list[str]) -> np.ndarray:
-    """Length of a word in feature space if no triple repeats: depends on its letters only."""
-    n = np.array([len(w) + 2 for w in words])
+def _norm(n: np.ndarray) -> np.ndarray:
+    """Length in feature space of strings of ``n`` letters and marks if no triple repeats."""
     return np.sqrt(sum(DECAY ** (2 * b) * np.maximum(0, n - b) for _, b in STEPS) + 1e-9)
 
 
+def _norms(words: list[str]) -> np.ndarray:
+    return _norm(np.array([len(w) + 2 + w.count(" ") for w in words]))
+
+
 def table_scores(words: list[str], table: np.ndarray) -> np.ndarray:
     """Sum of the weights of a word's gapped triples, by its norm."""
     if not words:
@@ -118,16 +132,9 @@ class ToxicityModel:
     #: Weight of every gapped triple, and the bias.
     table: np.ndarray = field(default_factory=lambda: np.zeros(CLASSES ** 3, np.float32))
     bias: float = -1.0
-    #: Logistic weights of the two highest word margins, and their constant.
+    #: Logistic weights of the two highest window margins, and their constant.
     document: tuple[float, float, float] = (0.0, 0.0, -3.0)
 
-    def words(self, words: list[str]) -> np.ndarray:
-        """Margin of every word: above 0 toxic, clipped to one on either side."""
-        return np.clip(table_scores(words, self.table) + self.bias, -1, 1)
-
-    def documents(self, top: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(top @ np.array(self.document[:2]) + self.document[2])))
-
 
 def fit_words(toxic: dict[str, float], clean: list[str]) -> ToxicityModel:
     """Fits the machine to toxic words with their weights and to clean ones; the
@@ -168,40 +175,86 @@ def text_tokens(text: str) -> list[str]:
     return tokens
 
 
-class DocumentScorer:
-    """Highest word margins of texts, with the margins of words seen before."""
-
-    def __init__(self, model: ToxicityModel):
-        self.model = model
-        self.known: dict[str, float] = {}
-
-    def top_two(self, texts: list[bytes]) -> np.ndarray:
-        tokens = [text_tokens(t.decode()) for t in texts]
-        if len(self.known) > KEPT_WORDS:
-            self.known = {}
-        new = list(set().union(*tokens) - self.known.keys())
-        for i in range(0, len(new), 50_000):
-            part = new[i:i + 50_000]
-            pieces = [[w[k:k + WORD_LETTERS] for k in range(0, max(1, len(w)), WORD_LETTERS // 2)]
-                      for w in map(letters, part)]
-            margins = self.model.words([p for ps in pieces for p in ps])
-            starts = np.cumsum([0] + [len(ps) for ps in pieces[:-1]])
-            self.known.update(zip(part, np.maximum.reduceat(margins, starts).tolist()))
-        known = self.known
-        out = np.full((len(texts), 2), -1.0)
-        for row, words in zip(out, tokens):
-            found = np.array([-1.0, -1.0] + [known[w] for w in words])
-            row[:] = np.partition(found, -2)[:-3:-1]
-        return out
+def sentence_words(text: str) -> tuple[list[str], list[int]]:
+    """The letters of every token that has any, and the number of each one's sentence."""
+    words, sentences, n = [], [], 0
+    for token in text_tokens(text):
+        word = letters(token)
+        for k in range(0, len(word), WORD_LETTERS // 2) if len(word) > WORD_LETTERS else (0,) if word else ():
+            words.append(word[k:k + WORD_LETTERS])
+            sentences.append(n)
+        n += token[-1] in ".!?"
+    return words, sentences
+
+
+def window_margins(model: ToxicityModel, words: list[str], sentences: np.ndarray) -> np.ndarray:
+    """Margins of the windows of one, two and more words (rows) that start at every word
+    (columns); -1 where a window would leave its sentence.
+
+    Triple weights are added up once along all words. A window's sum is then a difference
+    of two such running sums, taken for every triple length."""
+    out = np.full((WINDOW, len(words)), -1.0)
+    for at in range(0, len(words), BLOCK_WORDS):
+        part = words[at:at + BLOCK_WORDS + WINDOW - 1]
+        codes = np.append(_classes(" ".join(part)), np.zeros(SPAN, np.int32))
+        starts, ends = np.flatnonzero(codes == 1), np.flatnonzero(codes == 2) + 1
+        n = len(codes) - SPAN
+        sums = [np.zeros(max(0, len(part) - k)) for k in range(WINDOW)]
+        for a, b in STEPS:
+            weights = model.table[(codes[:n] * CLASSES + codes[a:n + a]) * CLASSES + codes[b:n + b]]
+            running = np.concatenate([[0.0], np.cumsum(weights, dtype=float)]) * DECAY ** b
+            for k, total in enumerate(sums):
+                first = starts[:len(total)]
+                total += running[np.maximum(ends[k:] - b, first)] - running[first]
+        for k, total in enumerate(sums):
+            total, first = total[:BLOCK_WORDS], starts[:len(total)][:BLOCK_WORDS]
+            margin = np.clip(total / _norm(ends[k:][:len(total)] - first) + model.bias, -1, 1)
+            whole = sentences[at:at + len(total)] == sentences[at + k:at + k + len(total)]
+            out[k, at:at + len(total)] = np.where(whole, margin, -1.0)
+    return out
+
+
+def top_windows(model: ToxicityModel, texts: list[bytes]) -> list[list[tuple[float, str]]]:
+    """The two most toxic windows of every text that don't overlap, with their margins."""
+    found = [sentence_words(t.decode()) for t in texts]
+    ends = np.cumsum([len(words) for words, _ in found])
+    words = [w for ws, _ in found for w in ws]
+    # Numbered anew, so that no sentence of a text goes on in the next.
+    sentences = np.array([n for _, ns in found for n in ns], np.int64) + np.repeat(
+        np.cumsum([0] + [ns[-1] + 1 if ns else 0 for _, ns in found[:-1]]), [len(ws) for ws, _ in found])
+    margins = window_margins(model, words, sentences)
+    out = []
+    for start, end in zip([0, *ends[:-1]], ends):
+        own, top = margins[:, start:end], []
+        for _ in range(2):
+            if not own.size:
+                top.append((-1.0, ""))
+                continue
+            k, i = np.unravel_index(own.argmax(), own.shape)
+            top.append((float(own[k, i]), " ".join(words[start + i:start + i + k + 1])))
+            for width in range(WINDOW):
+                own[width, max(0, i - width):i + k + 1] = -1.0
+        out.append(top)
+    return out
 
 
 def _top_margins(model: ToxicityModel):
     @F.arrow_udf("array<double>")
     def top(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = DocumentScorer(model)
         for batch in texts:
-            rows = [scorer.top_two(run) for run in text_slices(batch)]
-            yield pa.array([r for part in rows for r in part], pa.list_(pa.float64()))
+            yield pa.array([[margin for margin, _ in top] for run in text_slices(batch) for top in top_windows(model, run)],
+                           pa.list_(pa.float64()))
+
+    return top
+
+
+def _most_toxic_windows(model: ToxicityModel):
+    @F.arrow_udf("array<struct<margin:double,word:string>>")
+    def top(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kind = pa.list_(pa.struct([("margin", pa.float64()), ("word", pa.string())]))
+        for batch in texts:
+            yield pa.array([[{"margin": m, "word": w} for m, w in top] for run in text_slices(batch)
+                            for top in top_windows(model, run)], kind)
 
     return top
 
@@ -232,14 +285,44 @@ def _toxic_rate(toxic: int, clean: int):
     return rate / (rate + F.col("clean") / clean)
 
 
-def toxic_words(words: DataFrame, toxic: int, clean: int) -> dict[str, int]:
+def _phrases(rows: DataFrame, insults: set[str]) -> DataFrame:
+    """``label`` and ``word``, a window of two or more words, once for every pair of words
+    around it: copies of a passage count once. Windows with a word of ``insults``, which
+    is toxic alone, are left out."""
+
+    @F.arrow_udf("array<string>")
+    def windows(texts: pa.Array) -> pa.Array:
+        out = []
+        for t in (t for run in text_slices(texts) for t in run):
+            words, sentences = sentence_words(t.decode())
+            ends, n = ["", *words, ""], len(words)
+            spoilt = np.cumsum([0] + [w in insults for w in words]).tolist()
+            out.append(list({f"{ends[i]}|{' '.join(words[i:i + k])}|{ends[i + k + 1]}" for k in range(2, WINDOW + 1)
+                             for i in range(n - k + 1) if sentences[i] == sentences[i + k - 1] and spoilt[i] == spoilt[i + k]}))
+        return pa.array(out, pa.list_(pa.string()))
+
+    return (rows.select("label", F.explode(windows("text")).alias("around"))
+            .select("label", "around", F.split_part("around", F.lit("|"), F.lit(2)).alias("word")))
+
+
+def phrase_counts(rows: DataFrame, insults: set[str]) -> DataFrame:
+    """``word``, ``toxic`` and ``clean`` of windows found three times or more in toxic documents."""
+    phrases = _phrases(rows, insults)
+    toxic = saved(phrases.where("label = 1").distinct().groupBy("word").agg(F.count("*").alias("toxic")).where("toxic >= 3"))
+    clean = (phrases.where("label = 0").join(toxic, "word", "left_semi").distinct()
+             .groupBy("word").agg(F.count("*").alias("clean")))
+    return toxic.join(clean, "word", "left").fillna(0, ["clean"])
+
+
+def toxic_words(words: DataFrame, toxic: int, clean: int, strictness: float = -1.0) -> dict[str, int]:
     """Words at least nine times as frequent in toxic documents as in clean ones, beyond
-    what chance allows, with the number of toxic documents that hold them."""
+    what chance allows, with the number of toxic documents that hold them. About
+    exp(-``strictness``) words are chosen by chance."""
     compared = words.where(F.col("toxic") + F.col("clean") >= 3)
     share, base = F.col("toxic") / (F.col("toxic") + F.col("clean")), toxic / (toxic + clean)
     evidence = F.col("toxic") * F.log(share / base) + F.when(
         F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - base))).otherwise(0.0)
-    chosen = compared.where((_toxic_rate(toxic, clean) > 0.9) & (evidence > np.log(compared.count() + 1) - 1))
+    chosen = compared.where((_toxic_rate(toxic, clean) > 0.9) & (evidence > np.log(compared.count() + 1) + strictness))
     return {r.word: r.toxic for r in chosen.orderBy(evidence.desc(), "word").limit(TRAINING_WORDS).collect()}
 
 
@@ -254,16 +337,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUM
     words = saved(_word_counts(once))
     kinds = once.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
     toxic = toxic_words(words, *kinds)
+    toxic |= toxic_words(saved(phrase_counts(rows, set(toxic))), *kinds, strictness=3.0)
     plain = words.where(_toxic_rate(*kinds) < 0.5)
     frequent = plain.orderBy(F.desc("clean"), "word").limit(TRAINING_WORDS // 2)
     others = plain.orderBy(F.xxhash64("word"), "word").limit(TRAINING_WORDS // 2)
     clean = [r.word for r in frequent.union(others).collect()]
     model = fit_words(toxic, list(dict.fromkeys(clean)))
-    for _ in range(2):  # again with the clean words that look most toxic so far
-        margin = _word_margins(model)
-        hard = plain.select("word", margin("word").alias("margin")).where("margin > -0.5").orderBy(
-            F.desc("margin"), "word").limit(TRAINING_WORDS // 2).collect()
-        clean = [r.word for r in hard] + clean
+    for _ in range(3):  # again with the windows of clean documents that look most toxic so far
+        hard = (rows.where("label = 0").select(F.inline(_most_toxic_windows(model)("text"))).where("margin > -0.5")
+                .groupBy("word").agg(F.max("margin").alias("margin"))
+                .orderBy(F.desc("margin"), "word").limit(TRAINING_WORDS // 2).collect())
+        clean = [r.word for r in hard if toxic.keys().isdisjoint((r.word, *r.word.split(" ")))] + clean
         model = fit_words(toxic, list(dict.fromkeys(clean)))
     tops = rows.select("label", _top_margins(model)("text").alias("top")).collect()
     x = np.column_stack([np.array([r.top for r in tops]), np.ones(len(tops))])
@@ -276,14 +360,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUM
     return model
 
 
-def _word_margins(model: ToxicityModel):
-    @F.arrow_udf("double")
-    def margins(words: pa.Array) -> pa.Array:
-        return pa.array(model.words(words.to_pylist()), pa.float64())
-
-    return margins
-
-
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``toxicity``, the probability that the whole ``text`` is toxic. A
     null or empty text holds no toxic word and scores low."""
