@@ -29,12 +29,15 @@ from pyspark.sql import functions as F
 from rentbook.llm.labelled import held_out, training_documents
 from rentbook.llm.near_duplicates import with_fingerprint
 from rentbook.llm.texts import documents, saved, text_slices
+from rentbook.operators.joins import broadcast_checked
 from rentbook.sources.tables import read_table
 
 #: Most labelled documents, and words of either class, that a model is fitted to.
 TRAINING_DOCUMENTS = 20_000
 TRAINING_WORDS = 6_000
 LANDMARKS = 800
+#: Most phrases of toxic documents that are sent to every task.
+COMPARED_PHRASES = 500_000
 THRESHOLD = 0.7
 #: Cost of an error of the word machine against the size of its weights.
 COST = 1000.0
@@ -302,14 +305,16 @@ def _phrases(rows: DataFrame, insults: set[str]) -> DataFrame:
         return pa.array(out, pa.list_(pa.string()))
 
     return (rows.select("label", F.explode(windows("text")).alias("around"))
-            .select("label", "around", F.split_part("around", F.lit("|"), F.lit(2)).alias("word")))
+            .select("label", F.xxhash64("around").alias("around"), F.split_part("around", F.lit("|"), F.lit(2)).alias("word")))
 
 
 def phrase_counts(rows: DataFrame, insults: set[str]) -> DataFrame:
     """``word``, ``toxic`` and ``clean`` of windows found three times or more in toxic documents."""
     phrases = _phrases(rows, insults)
     toxic = saved(phrases.where("label = 1").distinct().groupBy("word").agg(F.count("*").alias("toxic")).where("toxic >= 3"))
-    clean = (phrases.where("label = 0").join(toxic, "word", "left_semi").distinct()
+    # Most windows of clean documents are in no toxic one. They fall away before anything is shuffled.
+    compared = broadcast_checked(toxic.select("word"), COMPARED_PHRASES)
+    clean = (phrases.where("label = 0").join(compared, "word", "left_semi").distinct()
              .groupBy("word").agg(F.count("*").alias("clean")))
     return toxic.join(clean, "word", "left").fillna(0, ["clean"])
 
