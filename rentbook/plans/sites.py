@@ -16,7 +16,7 @@ from rentbook.plans.base import inputs, memoized
 from rentbook.plans.book import occupied_book
 from rentbook.plans.common import cfg_of
 from rentbook.plans.conform import deal_base_wide, in_markets, kitchen_universe, leasable_units, markets
-from rentbook.plans.sql_common import BOOK_CTE, FX_CTE, MONTHS_CTE, UNIVERSE_CTE, rate_co, rates_join, with_sql
+from rentbook.plans.sql_common import BOOK_CTE, FX_CTE, UNIVERSE_CTE, rate_co, rates_join, with_sql
 
 # Feed measures that add up over the rows of one site, and those averaged over them.
 SITE_SUMS = ("cws_no_transfer", "churns", "net_adds", "occupied_kitchens", "all_kitchens", "rra_usd", "rrl_usd")
