@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from rentbook.config import Config
 from rentbook.functions.columns import is_won, norm, not_true, ratio
+from rentbook.operators.joins import by_sorting
 from rentbook.operators.temporal import expand_active
 from rentbook.plans import book, capacity, conform, flows, mart, team
 from rentbook.plans.base import inputs, memoized, one_run
@@ -417,7 +418,7 @@ def _site_live_status(spark, base_dir, cfg) -> DataFrame:
     snap_u = expand_from(lu.withColumn("st", norm("status")), "site_go_live", c)
     oa = conform.open_approvals(spark, base_dir, cfg).select(F.col("kitchen_id").alias("_ok"),
                                                               F.col("month_end").alias("_om"))
-    snap_u = snap_u.join(oa, (F.col("kitchen_id") == F.col("_ok")) & (F.col("month_end") == F.col("_om")), "left")
+    snap_u = snap_u.join(by_sorting(oa), (F.col("kitchen_id") == F.col("_ok")) & (F.col("month_end") == F.col("_om")), "left")
     st = F.col("st")
     snap = snap_u.groupBy("month_end", F.col("facility_id").alias("site")).agg(
         F.count_if(st == "sold").alias("s_s"), F.count_if(st == "occupied").alias("s_o"),

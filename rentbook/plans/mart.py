@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rentbook.config import Config
 from rentbook.functions.columns import is_delivery, is_true, is_won, norm, not_true, ratio
+from rentbook.operators.joins import by_sorting
 from rentbook.operators.temporal import expand_active, expand_from
 from rentbook.plans.base import inputs, memoized, one_run
 from rentbook.plans.capacity import declared_capacity, live_sold_rates, live_units, with_net_sold
@@ -85,7 +86,7 @@ def true_sold_rate(spark: SparkSession, base_dir: str, cfg: Config | None = None
     pend = inp.table("deals").filter(F.col("approved_date").isNotNull() & F.col("kitchen_id").isNotNull())
     pend = (expand_active(pend.select("kitchen_id", "approved_date", "won_date"), "approved_date", "won_date", c)
             .select(F.col("kitchen_id").alias("_pk"), F.col("month_end").alias("_pm")).distinct())
-    um = um.join(pend, (F.col("kitchen_id") == F.col("_pk")) & (F.col("month_end") == F.col("_pm")), "left")
+    um = um.join(by_sorting(pend), (F.col("kitchen_id") == F.col("_pk")) & (F.col("month_end") == F.col("_pm")), "left")
     g = by_market(um.select("month_end", "country", (F.col("net_sold") | F.col("_pk").isNotNull()).alias("cm")),
                   [F.count_if("cm").alias("committed")], c)
     k = ["month_end", "country"]

@@ -1,6 +1,6 @@
 import pytest
 
-from rentbook.plans import capacity
+from rentbook.plans import book, capacity, mart
 from tests.compare import assert_matches
 
 MK = ["month_end", "country"]
@@ -14,3 +14,11 @@ CASES = [("declared_capacity", MK), ("status_occupancy", MK), ("space_metrics",
 def test_matches_reference_sql(spark, sf001, name, keys):
     sql = getattr(capacity, name.upper() + "_SQL")
     assert_matches(getattr(capacity, name)(spark, sf001), sql, sf001, keys)
+
+
+@pytest.mark.parametrize("job,key", [
+    (capacity.live_status_snapshot, "_ok"), (capacity.non_live_sold_rate, "_ak"), (capacity.live_status_history, "_cd"),
+    (mart.true_sold_rate, "_pk"), (book.net_rr, "deal_id"), (book.outstanding_contract_value, "_s_deal")])
+def test_what_grows_with_the_deals_is_not_broadcast(spark, sf001, job, key):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert any(key in line and "strategy=merge" in line for line in plan.splitlines() if "Join" in line)
