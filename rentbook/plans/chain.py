@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from rentbook.config import Config
 from rentbook.plans import bridges, flows, mart, panels, team
-from rentbook.plans.base import one_run
+from rentbook.plans.base import Build, one_run
 from rentbook.session import checkpoint_dir
 from rentbook.sources.extracts import export_extracts, patch_columns, replace_table
 from rentbook.sources.tables import read_if_written
@@ -46,14 +46,18 @@ def patch_source(spark: SparkSession, base_dir: str, cfg: Config | None = None)
     strict approvals, move-in revenue priced from fee history, producing-rep
     units and units per ramped rep."""
     k = ["month_end", "country"]
-    src = (flows.churns_strict(spark, base_dir, cfg)
-           .join(flows.approved_deals_strict(spark, base_dir, cfg), k, "full")
-           .join(flows.access_rr_from_history(spark, base_dir, cfg).select(*k, F.col("rrx_usd").alias("xrra_usd")), k, "full")
-           .join(team.producing_reps(spark, base_dir, cfg).select(*k, F.col("ae_kitchens").alias("ae_deals")), k, "left")
-           .join(team.ramped_headcount(spark, base_dir, cfg).select(*k, "ramped_aes"), k, "left"))
-    return src.select(*k, "churns_excl_transfers", "approved_deals", "xrra_usd", "ae_deals",
-                      F.round(F.col("ae_deals") / F.when(F.col("ramped_aes") > 0, F.col("ramped_aes")), 4)
-                      .alias("ae_cw_prod_trial"))
+    with Build(spark, base_dir, [cfg]) as build:
+        build.store_all({"segments": team.rep_segment}, spark, base_dir, cfg)
+        part = build.store_all({"churns": flows.churns_strict, "approvals": flows.approved_deals_strict,
+                                "move_ins": flows.access_rr_from_history, "reps": team.producing_reps,
+                                "ramped": team.ramped_headcount}, spark, base_dir, cfg)
+        src = (part["churns"].join(part["approvals"], k, "full")
+               .join(part["move_ins"].select(*k, F.col("rrx_usd").alias("xrra_usd")), k, "full")
+               .join(part["reps"].select(*k, F.col("ae_kitchens").alias("ae_deals")), k, "left")
+               .join(part["ramped"].select(*k, "ramped_aes"), k, "left"))
+        return build.publish(src.select(
+            *k, "churns_excl_transfers", "approved_deals", "xrra_usd", "ae_deals",
+            F.round(F.col("ae_deals") / F.when(F.col("ramped_aes") > 0, F.col("ramped_aes")), 4).alias("ae_cw_prod_trial")))
 
 
 @one_run
