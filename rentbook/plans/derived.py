@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from rentbook.config import Config
 from rentbook.functions.columns import ratio
-from rentbook.plans import book, capacity, flows, mart, team
-from rentbook.plans.base import inputs, memoized
-from rentbook.plans.common import full_join
+from rentbook.plans import book, capacity, conform, flows, mart, team
+from rentbook.plans.base import Build, inputs, memoized
+from rentbook.plans.common import folded, full_join
 
 TERM_FIELDS = ("cw_term_lte_6m", "cw_term_7_12m", "cw_term_13_18m", "cw_term_19_24m", "cw_term_25_36m",
                "cw_term_gt_36m")
@@ -37,31 +37,45 @@ def derive_mart(spark: SparkSession, base_dir: str, cfg: Config | None = None) -
     carry no revenue, wins, renewals or churns yet and blank rates, as the upstream
     feed delivers them late."""
     c = inputs(spark, base_dir, cfg).cfg
+    args = spark, base_dir, cfg
+    with Build(spark, base_dir, [cfg]) as build:
+        # What later jobs build on comes first.
+        build.store_all({"units": conform.kitchen_universe, "deals": conform.deals_with_rates}, *args)
+        build.store_all({"base": conform.deal_base_wide, "book": book.occupied_book}, *args)
+        build.store_all({"wins": flows.closed_wins, "totals": book.gross_rr}, *args)
+        part = build.store_all({job.__name__: job for job in (
+            flows.closed_wins, flows.churns_strict, book.gross_rr, capacity.status_occupancy, flows.fresh_rr_flows,
+            book.prior_book, flows.weighted_duration, flows.days_to_access, book.segment_mix, book.cohort_retention,
+            team.roster_headcount, flows.win_mix, book.renewals, book.churn_breakdown, book.outstanding_contract_value,
+            book.revenue_age, capacity.footprint, team.fte_headcount)}, *args)
+        return build.publish(_feed_rows(part, c))
+
+
+def _feed_rows(part: dict[str, DataFrame], c: Config) -> DataFrame:
+    """The feed's rows from the figures of the jobs, by name."""
     k = ["month_end", "country"]
-    parts = [
-        flows.closed_wins(spark, base_dir, cfg),
-        flows.churns_strict(spark, base_dir, cfg).select(*k, F.col("churns_excl_transfers").alias("churns")),
-        book.gross_rr(spark, base_dir, cfg).select(*k, F.col("occupants").alias("occupied_kitchens")),
-        capacity.status_occupancy(spark, base_dir, cfg).select(*k, F.col("total_kitchens").alias("all_kitchens")),
-        flows.fresh_rr_flows(spark, base_dir, cfg).select(*k, "rra_usd", "rrl_usd"),
-        book.prior_book(spark, base_dir, cfg).select(*k, "prior_book_usd"),
-        flows.weighted_duration(spark, base_dir, cfg),
-        flows.days_to_access(spark, base_dir, cfg).select(*k, "avg_days_cw_to_access"),
-        book.segment_mix(spark, base_dir, cfg).select(*k, "rr_pct_startups", "rr_pct_independents", "rr_pct_growth",
-                                                      "rr_pct_enterprise"),
-        book.cohort_retention(spark, base_dir, cfg).select(*k, "cw_ret_12m"),
-        team.roster_headcount(spark, base_dir, cfg).select(*k, "sales_team_size"),
-        flows.win_mix(spark, base_dir, cfg).select(*k, *TERM_FIELDS),
-        book.renewals(spark, base_dir, cfg).select(*k, *RENEWAL_FLOWS, "rrr"),
-        book.churn_breakdown(spark, base_dir, cfg).select(*k, *CHURN_COUNTS, *CHURN_RATES),
-        book.outstanding_contract_value(spark, base_dir, cfg).select(*k, *STOCKS_OF_VALUE),
-        book.revenue_age(spark, base_dir, cfg).select(*k, "rr_age_months", "rrl_age_months"),
-        capacity.footprint(spark, base_dir, cfg).select(*k, *SITE_COUNTS),
-        team.fte_headcount(spark, base_dir, cfg).select(*k, "ae_fte"),
-    ]
-    j = parts[0]
-    for p in parts[1:]:
-        j = full_join(j, p)
+    parts = {
+        "wins": part["closed_wins"],
+        "churns": part["churns_strict"].select(*k, F.col("churns_excl_transfers").alias("churns")),
+        "occupants": part["gross_rr"].select(*k, F.col("occupants").alias("occupied_kitchens")),
+        "units": part["status_occupancy"].select(*k, F.col("total_kitchens").alias("all_kitchens")),
+        "flows": part["fresh_rr_flows"].select(*k, "rra_usd", "rrl_usd"),
+        "before": part["prior_book"].select(*k, "prior_book_usd"),
+        "length": part["weighted_duration"],
+        "days": part["days_to_access"].select(*k, "avg_days_cw_to_access"),
+        "segments": part["segment_mix"].select(*k, "rr_pct_startups", "rr_pct_independents", "rr_pct_growth", "rr_pct_enterprise"),
+        "retention": part["cohort_retention"].select(*k, "cw_ret_12m"),
+        "team": part["roster_headcount"].select(*k, "sales_team_size"),
+        "terms": part["win_mix"].select(*k, *TERM_FIELDS),
+        "renewals": part["renewals"].select(*k, *RENEWAL_FLOWS, "rrr"),
+        "breakdown": part["churn_breakdown"].select(*k, *CHURN_COUNTS, *CHURN_RATES),
+        "value": part["outstanding_contract_value"].select(*k, *STOCKS_OF_VALUE),
+        "age": part["revenue_age"].select(*k, "rr_age_months", "rrl_age_months"),
+        "sites": part["footprint"].select(*k, *SITE_COUNTS),
+        "reps": part["fte_headcount"].select(*k, "ae_fte"),
+    }
+    j = folded(parts, k).select(*k, *[F.col(f"{name}__{f.name}").cast(f.dataType).alias(f.name)
+                                      for name, p in parts.items() for f in p.schema.fields if f.name not in k])
     j = j.filter(F.col("month_end").between(F.lit(c.spine_start), F.lit(c.spine_end)) & F.col("country").isNotNull())
     late = F.col("month_end") >= F.add_months(F.lit(c.current_month_start), -(c.feed_lag_months - 1))
 
@@ -73,7 +87,7 @@ def derive_mart(spark: SparkSession, base_dir: str, cfg: Config | None = None) -
     rra = ratio("rra_usd", "prior_book_usd")
     rrl = ratio("rrl_usd", "prior_book_usd")
     region = F.col("country") == c.total_label
-    out = j.select(
+    return j.select(
         F.trunc("month_end", "MM").alias("period_start_date"), F.col("month_end").alias("period_end_date"),
         F.lit("monthly").alias("time_granularity"),
         F.when(region, "region").otherwise("country").alias("location_level"),
@@ -93,7 +107,6 @@ def derive_mart(spark: SparkSession, base_dir: str, cfg: Config | None = None) -
         *[money(t).alias(t) for t in (*TERM_FIELDS, *RENEWAL_FLOWS, *CHURN_COUNTS)],
         *[rate(F.col(r)).alias(r) for r in ("rrr", *CHURN_RATES, "rrl_age_months")],
         *STOCKS_OF_VALUE, "rr_age_months", *SITE_COUNTS, "ae_fte")
-    return out
 
 
 @memoized
