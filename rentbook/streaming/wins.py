@@ -2,7 +2,9 @@
 
 Deal files (the deals table layout) are read with the file stream source. Spark's state
 store holds the newest version of every deal: when it last changed, and the month and
-market it counts for, if any. A trigger reads only the files that are new. For each deal
+market it counts for, if any. Deals with neighbouring ids share an entry of the store, since
+handing over an entry costs far more than comparing a deal. A trigger reads only the files
+that are new. For each deal
 in them it compares the newest landed version with the stored one and passes on what
 changes in the counts, so changed deals move, and late or repeated files change nothing.
 The changes are added to the published counts.
@@ -11,6 +13,7 @@ The changes are added to the published counts.
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,6 +30,8 @@ from rentbook.sources.tables import append_table, read_if_written, write_version
 
 #: Stands for "no month" and "no time of change", so that both columns stay integers.
 NEVER = -(1 << 31)
+#: An entry of the state store holds the deals whose ids differ in these last bits alone.
+PLACE_BITS = 8
 
 
 def deal_versions(deals: DataFrame, units: DataFrame) -> DataFrame:
@@ -41,17 +46,29 @@ def deal_versions(deals: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def count_changes(_key: tuple, landed: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the newest landed version of one deal changes in the counts, given the stored one."""
+    """What the newest landed versions of some deals change in the counts, given the stored ones.
+    ``place`` tells the deals apart; rows without it are versions of one deal."""
     def age(version: tuple) -> tuple:
         changed, month, country = version
         return changed, month, country is not None, country or ""
-    old = state.get if state.exists else None
-    new = max((v for rows in landed for v in rows[["changed", "month", "country"]].itertuples(index=False, name=None)), key=age)
-    if old is None or age(new) > age(old):
-        state.update(new)
-        rows = [(v[1], v[2], n) for v, n in ((old, -1), (new, 1)) if v and v[1] != NEVER]
-        if len(rows) == 1 or (rows and rows[0][:2] != rows[1][:2]):
-            yield pd.DataFrame(rows, columns=["month", "country", "change"])
+    stored = {place: tuple(version) for place, *version in zip(*state.get)} if state.exists else {}
+    newest = dict(stored)
+    for rows in landed:
+        places = rows["place"] if "place" in rows else [0] * len(rows)
+        for place, *version in zip(places, rows["changed"], rows["month"], rows["country"]):
+            if place not in newest or age(version) > age(newest[place]):
+                newest[place] = tuple(version)
+    changes = Counter()
+    for place, new in newest.items():
+        old = stored.get(place)
+        if new != old:
+            for version, n in ((old, -1), (new, 1)):
+                if version and version[1] != NEVER:
+                    changes[version[1:]] += n
+    if newest != stored:
+        state.update(tuple(map(list, zip(*((place, *version) for place, version in newest.items())))))
+    if any(changes.values()):
+        yield pd.DataFrame([(*of, n) for of, n in changes.items() if n], columns=["month", "country", "change"])
 
 
 def _published(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
@@ -82,9 +99,12 @@ def run_closed_wins(spark: SparkSession, landing_dir: str, base_dir: str, out_di
         append_table(session.createDataFrame([(batch_id, folder)], "batch long, folder string"), os.path.join(out_dir, "batches"))
 
     landed = spark.readStream.schema(inputs(spark, base_dir, cfg).table("deals").schema).parquet(landing_dir)
-    changes = deal_versions(landed, units).groupBy("deal_id").applyInPandasWithState(
-        count_changes, "month int, country string, change long", "changed long, month int, country string",
-        "update", GroupStateTimeout.NoTimeout)
+    place = F.coalesce(F.col("deal_id").bitwiseAND((1 << PLACE_BITS) - 1), F.lit(0)).cast("int")
+    changes = (deal_versions(landed, units).withColumns({"entry": F.shiftright("deal_id", PLACE_BITS), "place": place})
+               .groupBy("entry").applyInPandasWithState(
+                   count_changes, "month int, country string, change long",
+                   "place array<int>, changed array<long>, month array<int>, country array<string>",
+                   "update", GroupStateTimeout.NoTimeout))
     q = (changes.writeStream.outputMode("update").foreachBatch(publish)
          .option("checkpointLocation", checkpoint_location).trigger(availableNow=True).start())
     q.awaitTermination()

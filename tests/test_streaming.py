@@ -64,3 +64,11 @@ def test_changes_of_one_deal():
 def flows_counted(spark, base):
     units = kitchen_universe(spark, base).filter(~F.col("is_bp"))
     return deal_versions(inputs(spark, base).table("deals"), units).where(F.col("month") != NEVER).select("deal_id")
+
+
+def test_deals_with_neighbouring_ids_are_told_apart():
+    state, seen = Stored(), []
+    for landed in ([(0, 5, 100, "A"), (1, 5, 100, "A"), (7, 5, NEVER, None)], [(1, 6, 90, "B"), (0, 4, 90, "B"), (7, 6, 90, "B")]):
+        rows = pd.DataFrame(landed, columns=["place", "changed", "month", "country"])
+        seen.append([tuple(r) for out in count_changes((0,), iter([rows]), state) for r in out.itertuples(index=False)])
+    assert seen == [[(100, "A", 2)], [(100, "A", -1), (90, "B", 2)]]
