@@ -22,3 +22,9 @@ def test_matches_reference_sql(spark, sf001, name, keys):
 def test_what_grows_with_the_deals_is_not_broadcast(spark, sf001, job, key):
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert any(key in line and "strategy=merge" in line for line in plan.splitlines() if "Join" in line)
+
+
+def test_contract_ranges_move_before_they_are_repeated_by_month(spark, sf001):
+    plan = capacity.contract_unit_months(spark, sf001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    repeated = next(i for i, line in enumerate(plan) if "Generate explode(sequence" in line)
+    assert not any("Exchange" in line for line in plan[:repeated])
