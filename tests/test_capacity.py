@@ -28,3 +28,9 @@ def test_contract_ranges_move_before_they_are_repeated_by_month(spark, sf001):
     plan = capacity.contract_unit_months(spark, sf001)._jdf.queryExecution().executedPlan().toString().splitlines()
     repeated = next(i for i, line in enumerate(plan) if "Generate explode(sequence" in line)
     assert not any("Exchange" in line for line in plan[:repeated])
+
+
+def test_rows_repeated_by_month_stay_in_all_partitions(spark, sf001):
+    """Partitions that are small before the repetition are not merged, or one task would sort the months of many."""
+    plan = capacity.contract_unit_months(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
