@@ -26,8 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentbook.config import Config
-from rentbook.functions.columns import is_won, norm, not_true, ratio
-from rentbook.operators.joins import by_sorting
+from rentbook.functions.columns import is_won, not_true, ratio
 from rentbook.operators.temporal import expand_active
 from rentbook.plans import book, capacity, conform, flows, mart, team
 from rentbook.plans.base import Build, inputs, memoized, one_run
@@ -176,7 +175,7 @@ def country_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = None
     with Build(spark, base_dir, [cfg]) as build:
         # What later jobs build on comes first.
         build.store_all({"ku": conform.kitchen_universe, "dr": conform.deals_with_rates, "oa": conform.open_approvals}, *args)
-        build.store_all({"db": conform.deal_base_wide, "cm": capacity.contract_unit_months, "bk": book.occupied_book}, *args)
+        build.store_all({"db": conform.deal_base_wide, "cm": capacity.contract_unit_months, "bk": book.occupants}, *args)
         fam = build.store_all({
             "ms": mart.mart_rows, "ad": flows.approved_deals, "fr": flows.fresh_rr_flows, "ax": flows.access_rr_flows,
             "cv": flows.contract_value, "cw": flows.closed_wins, "crf": flows.cloud_retail_flows,
@@ -299,7 +298,7 @@ def _site_stocks(spark, base_dir, cfg) -> DataFrame:
     """Per (month, site): units, occupied by today's status, areas, net sold."""
     c = inputs(spark, base_dir, cfg).cfg
     base = conform.deal_base_wide(spark, base_dir, cfg, include_bp=True)
-    um = capacity.with_net_sold(capacity.unit_months(spark, base_dir, cfg, include_bp=True), base, F.col("won"), c)
+    um = capacity.with_net_sold(capacity.units(spark, base_dir, cfg, include_bp=True), F.col("created_date"), base, F.col("won"), c)
     occ = F.coalesce(capacity.occupied_now(), F.lit(False))
     sq = F.col("size_sqm")
     return um.groupBy("month_end", "facility_id").agg(
@@ -318,15 +317,10 @@ def _site_live_status(spark, base_dir, cfg) -> DataFrame:
     hist = (capacity.contract_unit_months(spark, base_dir, cfg).join(site, F.col("kitchen_id") == F.col("_k"))
             .groupBy("month_end", "site").agg(F.count("*").alias("h_c"), F.count_if("accessed").alias("h_a"),
                                               F.count_if("churning").alias("h_ch")))
-    from rentbook.operators.temporal import expand_from
-    snap_u = expand_from(lu.withColumn("st", norm("status")), "site_go_live", c)
-    oa = conform.open_approvals(spark, base_dir, cfg).select(F.col("kitchen_id").alias("_ok"),
-                                                              F.col("month_end").alias("_om"))
-    snap_u = snap_u.join(by_sorting(oa), (F.col("kitchen_id") == F.col("_ok")) & (F.col("month_end") == F.col("_om")), "left")
     st = F.col("st")
-    snap = snap_u.groupBy("month_end", F.col("facility_id").alias("site")).agg(
+    snap = capacity.live_unit_months(spark, base_dir, cfg).groupBy("month_end", F.col("facility_id").alias("site")).agg(
         F.count_if(st == "sold").alias("s_s"), F.count_if(st == "occupied").alias("s_o"),
-        F.count_if(st == "churning").alias("s_c"), F.count_if((st == "vacant") & F.col("_ok").isNotNull()).alias("s_v"))
+        F.count_if(st == "churning").alias("s_c"), F.count_if(st == "vacant, approved").alias("s_v"))
     vacant = (capacity.vacant_approved_units(spark, base_dir, cfg)
               .groupBy("month_end", F.col("facility_id").alias("site")).agg(F.count("*").alias("h_v")))
     j = snap.join(hist, ["month_end", "site"], "full").join(vacant, ["month_end", "site"], "left")
@@ -401,7 +395,7 @@ def facility_bridge(spark: SparkSession, base_dir: str, cfg: Config | None = Non
             build.store_all({"ku": conform.kitchen_universe, "dr": conform.deals_with_rates}, *args)
         build.store(partial(conform.open_approvals, *own), partial(capacity.contract_unit_months, *own),
                     partial(conform.deal_base_wide, *own, include_bp=True), partial(conform.deal_base_wide, *site),
-                    partial(book.occupied_book, *site))
+                    partial(book.occupants, *site))
         build.store(partial(book.gross_rr, *site))
         jobs = {"fl": partial(site_flow_measures, *own), "st": partial(_site_stocks, *own), "ap": partial(_site_approvals, *own),
                 "ns": partial(capacity.net_sold_rate, *own), "lv": partial(_site_live_status, *own),

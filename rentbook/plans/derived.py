@@ -41,7 +41,7 @@ def derive_mart(spark: SparkSession, base_dir: str, cfg: Config | None = None) -
     with Build(spark, base_dir, [cfg]) as build:
         # What later jobs build on comes first.
         build.store_all({"units": conform.kitchen_universe, "deals": conform.deals_with_rates}, *args)
-        build.store_all({"base": conform.deal_base_wide, "book": book.occupied_book}, *args)
+        build.store_all({"base": conform.deal_base_wide, "book": book.occupants}, *args)
         build.store_all({"wins": flows.closed_wins, "totals": book.gross_rr}, *args)
         part = build.store_all({job.__name__: job for job in (
             flows.closed_wins, flows.churns_strict, book.gross_rr, capacity.status_occupancy, flows.fresh_rr_flows,

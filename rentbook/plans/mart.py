@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rentbook.config import Config
 from rentbook.functions.columns import is_delivery, is_true, is_won, norm, not_true, ratio
 from rentbook.operators.joins import by_sorting
-from rentbook.operators.temporal import expand_active, expand_from
+from rentbook.operators.temporal import active_bits, has_bit
 from rentbook.plans.base import inputs, memoized, one_run
 from rentbook.plans.capacity import declared_capacity, live_sold_rates, live_units, with_net_sold
 from rentbook.plans.common import by_market, cfg_of
@@ -81,13 +81,13 @@ def true_sold_rate(spark: SparkSession, base_dir: str, cfg: Config | None = None
     u = live_units(spark, base_dir, cfg).filter(~F.col("is_bp")).select("kitchen_id", "country", "created_date",
                                                                           "site_go_live")
     both = F.col("created_date").isNotNull() & F.col("site_go_live").isNotNull()
-    um = expand_from(u, F.when(both, F.greatest("created_date", "site_go_live")), c)
-    um = with_net_sold(um, inp.table("deals"), is_won("stage"), c)
+    # A unit's months with a pending approval are a few numbers, which meet the unit before it is repeated by month.
     pend = inp.table("deals").filter(F.col("approved_date").isNotNull() & F.col("kitchen_id").isNotNull())
-    pend = (expand_active(pend.select("kitchen_id", "approved_date", "won_date"), "approved_date", "won_date", c)
-            .select(F.col("kitchen_id").alias("_pk"), F.col("month_end").alias("_pm")).distinct())
-    um = um.join(by_sorting(pend), (F.col("kitchen_id") == F.col("_pk")) & (F.col("month_end") == F.col("_pm")), "left")
-    g = by_market(um.select("month_end", "country", (F.col("net_sold") | F.col("_pk").isNotNull()).alias("cm")),
+    pend = pend.select(F.col("kitchen_id").alias("_pk"), *active_bits("approved_date", "won_date", c))
+    pend = pend.groupBy("_pk").agg(*[F.bit_or(x).alias(x) for x in pend.columns[1:]])
+    u = u.join(by_sorting(pend), F.col("kitchen_id") == F.col("_pk"), "left")
+    um = with_net_sold(u, F.when(both, F.greatest("created_date", "site_go_live")), inp.table("deals"), is_won("stage"), c)
+    g = by_market(um.select("month_end", "country", (F.col("net_sold") | has_bit("month_end", c)).alias("cm")),
                   [F.count_if("cm").alias("committed")], c)
     k = ["month_end", "country"]
     j = mart_slice(spark, base_dir, cfg).select(*k, "all_kitchens").join(g, k, "left")

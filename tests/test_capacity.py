@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from rentbook.plans import book, capacity, mart
@@ -30,6 +32,16 @@ def test_contract_ranges_move_before_they_are_repeated_by_month(spark, sf001):
     assert not any("Exchange" in line for line in plan[:repeated])
 
 
+@pytest.mark.parametrize("job", [
+    capacity.space_metrics, capacity.net_sold_rate, capacity.non_live_sold_rate, capacity.live_status_snapshot, mart.true_sold_rate,
+    book.net_rr, book.outstanding_contract_value])
+def test_rows_repeated_by_month_are_not_joined(spark, sf001, job):
+    """Every join keyed by unit or deal comes before the rows are repeated by month."""
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joins = [line for line in plan if line.lstrip(" :+-").startswith("Join ")]
+    assert joins and not any(re.search("(kitchen|deal)_id|_[po]k#", line) and re.search(r"(month_end|_[po]m)#\d+ = ", line) for line in joins)
+
+
 def test_rows_repeated_by_month_stay_in_all_partitions(spark, sf001):
     """Partitions that are small before the repetition are not merged, or one task would sort the months of many."""
     plan = capacity.contract_unit_months(spark, sf001)._jdf.queryExecution().executedPlan().toString()
